@@ -17,7 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tomo.bookstore import Bookstore
 from tomo.operators import lookup_by_key
 from tomo.plans import catalog, commerce, load, ratings, reports, sales, staging
-from tomo.session import scratch_path
+from tomo.schemas import STORE_SCHEMAS
+from tomo.session import pin, scratch_path
+from tomo.streaming import (
+    BatchSink,
+    start_basket_stream,
+    start_campaign_stream,
+    start_feed_stream,
+    start_rating_stream,
+)
 
 DEFAULT_AUTHOR = "Tomás Ibarzábal Rey"
 DEFAULT_PUBLISHER = "Casa Alborada"
@@ -334,3 +342,55 @@ def title_score_matches(spark: SparkSession, root: str, title: str = DEFAULT_TIT
 
 def ratings_per_score(spark: SparkSession, root: str) -> DataFrame:
     return ratings.ratings_per_score(_store(spark, root).scores)
+
+
+# -- streams -----------------------------------------------------------------
+
+def request_files(root: str, name: str) -> str:
+    """The stream source of one request table of a delivery folder."""
+    return f"{root}/{name}.[p]arquet"
+
+
+
+def _stream_folders(spark: SparkSession, out_root: str | None, name: str) -> tuple[str, str]:
+    out = out_root or scratch_path(spark, name)
+    return f"{out}/sink", f"{out}/checkpoint"
+
+
+def rating_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the rating stream over every request file present, then return the
+    accepted ratings."""
+    s = _store(spark, root)
+    books, editions = pin(s.books), pin(s.editions)
+    sink, checkpoint = _stream_folders(spark, out_root, "rating-stream")
+    start_rating_stream(spark, request_files(root, "rating_requests"), books, editions,
+                        sink, checkpoint).awaitTermination()
+    return BatchSink(spark, sink).read("scores", STORE_SCHEMAS["scores"])
+
+
+def sales_feed_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    s = _store(spark, root)
+    editions, users, discounts = pin(s.editions), pin(s.users), pin(s.discounts)
+    sink, checkpoint = _stream_folders(spark, out_root, "feed-stream")
+    start_feed_stream(spark, request_files(root, "feed_lines"), editions, users, discounts,
+                      s.sales_extent[1], sink, checkpoint).awaitTermination()
+    return BatchSink(spark, sink).read("sales", STORE_SCHEMAS["sales"])
+
+
+def basket_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    s = _store(spark, root)
+    users, editions = pin(s.users), pin(s.editions)
+    max_invoice, max_id = s.sales_extent
+    sink, checkpoint = _stream_folders(spark, out_root, "basket-stream")
+    start_basket_stream(spark, request_files(root, "basket_requests"), users, editions,
+                        max_invoice, max_id, sink, checkpoint).awaitTermination()
+    return BatchSink(spark, sink).read("sales", STORE_SCHEMAS["sales"])
+
+
+def campaign_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    s = _store(spark, root)
+    editions = pin(s.editions)
+    sink, checkpoint = _stream_folders(spark, out_root, "campaign-stream")
+    start_campaign_stream(spark, request_files(root, "discount_requests"), editions,
+                          sink, checkpoint).awaitTermination()
+    return BatchSink(spark, sink).read("discounts", STORE_SCHEMAS["discounts"])
