@@ -49,21 +49,41 @@ class Bookstore:
     def authors(self) -> DataFrame:
         return catalog.build_authors(self.staged_books)
 
+    @cached_property
+    def book_groups(self) -> DataFrame:
+        return catalog.book_groups(self.staged_books)
+
     @cached_property
     def books_by_isbn(self) -> DataFrame:
-        return catalog.build_books_by_isbn(self.staged_books)
+        return catalog.build_books_by_isbn(self.staged_books, self.book_groups)
 
     @cached_property
     def books(self) -> DataFrame:
         return catalog.build_books(self.staged_books, self.books_by_isbn)
 
+    @cached_property
+    def relation_keys(self) -> DataFrame:
+        """(book_key, author_name) links; no ids needed."""
+        return catalog.relation_keys(self.staged_books, self.book_groups)
+
+    @cached_property
+    def relation_pairs(self) -> DataFrame:
+        """(book_id, author_id) links without their own ids."""
+        return catalog.relation_pairs(self.relation_keys, self.authors, self.books_by_isbn)
+
     @cached_property
     def relations(self) -> DataFrame:
-        return catalog.build_relations(self.staged_books, self.authors, self.books)
+        return catalog.build_relations(self.relation_pairs)
+
+    @cached_property
+    def edition_facts(self) -> DataFrame:
+        """Editions keyed by book_key instead of book id: what every report that
+        does not show a book id needs."""
+        return catalog.edition_facts(self.staged_books, self.staged_prices, self.book_groups)
 
     @cached_property
     def editions(self) -> DataFrame:
-        return catalog.build_editions(self.staged_books, self.staged_prices, self.books)
+        return catalog.build_editions(self.edition_facts, self.books_by_isbn)
 
     # -- users and sales -----------------------------------------------------
     @cached_property
@@ -97,21 +117,27 @@ class Bookstore:
     # -- writes --------------------------------------------------------------
     @cached_property
     def campaigns(self) -> tuple[DataFrame, DataFrame]:
-        return commerce.discount_campaigns(self.raw.discount_requests, self.editions)
+        return commerce.discount_campaigns(self.raw.discount_requests, self.edition_facts)
 
     @property
     def discounts(self) -> DataFrame:
         return self.campaigns[0]
 
+    @cached_property
+    def discount_periods(self) -> DataFrame:
+        """Discount rows without ids, for reports on their periods."""
+        return commerce.discount_campaigns(self.raw.discount_requests, self.edition_facts,
+                                           start=None)[0]
+
     @cached_property
     def feed(self) -> tuple[DataFrame, DataFrame]:
         """Feed sales numbered after the loaded sales, and rejected lines."""
-        return commerce.sales_feed_pricing(self.raw.feed_lines, self.editions, self.users,
+        return commerce.sales_feed_pricing(self.raw.feed_lines, self.edition_facts, self.users,
                                            self.discounts, self.sales_extent[1])
 
     @cached_property
     def feed_unnumbered(self) -> DataFrame:
-        return commerce.sales_feed_pricing(self.raw.feed_lines, self.editions, self.users,
+        return commerce.sales_feed_pricing(self.raw.feed_lines, self.edition_facts, self.users,
                                            self.discounts, None)[0]
 
     @cached_property
@@ -128,7 +154,7 @@ class Bookstore:
         row = feed.agg(F.max("invoiceid").alias("inv"), F.max("id").alias("id")).first()
         max_invoice = max(max_invoice, int(row["inv"] or 0))
         max_id = max(max_id, int(row["id"] or 0))
-        return commerce.basket_purchases(self.raw.basket_requests, self.users, self.editions,
+        return commerce.basket_purchases(self.raw.basket_requests, self.users, self.edition_facts,
                                          max_invoice, max_id)
 
     @cached_property

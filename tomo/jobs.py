@@ -96,7 +96,7 @@ def unpriced_sale_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_book_isbns(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return catalog.unmatched_book_isbns(s.staged_books, s.staged_prices, s.editions)
+    return catalog.unmatched_book_isbns(s.staged_books, s.staged_prices, s.edition_facts)
 
 
 def price_list_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,12 +109,12 @@ def duplicate_title_date_books(spark: SparkSession, root: str) -> DataFrame:
 
 def author_catalogue(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return catalog.author_catalogue(s.authors, s.relations, s.editions)
+    return catalog.author_catalogue(s.authors, s.relation_keys, s.edition_facts)
 
 
 def coauthor_groups(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return catalog.coauthor_groups(s.authors, s.relations)
+    return catalog.coauthor_groups(s.authors, s.relation_pairs)
 
 
 def edition_lookup(spark: SparkSession, root: str,
@@ -146,38 +146,37 @@ def check_constraints(spark: SparkSession, root: str, out_root: str | None = Non
 
 def author_books(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
-    return reports.author_books(s.authors, s.relations, s.books, author)
+    return reports.author_books(s.relation_keys, s.books_by_isbn, author)
 
 
 def title_editions(spark: SparkSession, root: str, title: str = DEFAULT_TITLE) -> DataFrame:
     s = _store(spark, root)
-    return reports.title_editions(s.books, s.editions, title)
+    return reports.title_editions(s.book_groups, s.edition_facts, title)
 
 
 def author_units_sold(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
-    return reports.author_units_sold(s.priced_sales, s.editions,
-                                     reports.author_books(s.authors, s.relations, s.books, author))
+    return reports.author_units_sold(
+        s.priced_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def author_discounted_units(spark: SparkSession, root: str,
                             author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
     return reports.author_discounted_units(
-        s.sales_with_feed, s.editions,
-        reports.author_books(s.authors, s.relations, s.books, author))
+        s.sales_with_feed, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def author_revenue(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
-    return reports.author_revenue(s.priced_sales, s.editions,
-                                  reports.author_books(s.authors, s.relations, s.books, author))
+    return reports.author_revenue(
+        s.priced_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def publisher_revenue(spark: SparkSession, root: str,
                       publisher: str = DEFAULT_PUBLISHER) -> DataFrame:
     s = _store(spark, root)
-    return reports.publisher_revenue(s.priced_sales, s.editions, publisher)
+    return reports.publisher_revenue(s.priced_sales, s.edition_facts, publisher)
 
 
 def registered_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -186,56 +185,56 @@ def registered_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def language_buyers(spark: SparkSession, root: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_buyers(s.priced_sales, s.editions, language)
+    return reports.language_buyers(s.priced_sales, s.edition_facts, language)
 
 
 def language_revenue(spark: SparkSession, root: str,
                      language: str = DEFAULT_LANGUAGE) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_revenue(s.priced_sales, s.editions, language)
+    return reports.language_revenue(s.priced_sales, s.edition_facts, language)
 
 
 def publisher_discount_periods(spark: SparkSession, root: str,
                                publisher: str = DEFAULT_PUBLISHER) -> DataFrame:
     s = _store(spark, root)
-    return reports.publisher_discount_periods(s.discounts, s.editions, publisher)
+    return reports.publisher_discount_periods(s.discount_periods, s.edition_facts, publisher)
 
 
 def users_without_format(spark: SparkSession, root: str,
                          pattern: str = DEFAULT_PATTERN) -> DataFrame:
     s = _store(spark, root)
-    return reports.users_without_format(s.users, s.priced_sales, s.editions, pattern)
+    return reports.users_without_format(s.users, s.priced_sales, s.edition_facts, pattern)
 
 
 def revenue_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.revenue_by_publisher(s.priced_sales, s.editions)
+    return reports.revenue_by_publisher(s.priced_sales, s.edition_facts)
 
 
 def revenue_by_author(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.revenue_by_author(s.priced_sales, s.editions, s.relations, s.authors)
+    return reports.revenue_by_author(s.priced_sales, s.edition_facts, s.relation_keys, s.authors)
 
 
 def discounted_units_by_author(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.discounted_units_by_author(s.sales_with_feed, s.editions, s.relations,
-                                              s.authors)
+    return reports.discounted_units_by_author(s.sales_with_feed, s.edition_facts,
+                                              s.relation_keys, s.authors)
 
 
 def language_summary(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_summary(s.priced_sales, s.editions)
+    return reports.language_summary(s.priced_sales, s.edition_facts)
 
 
 def language_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_buyers_approx(s.priced_sales, s.editions)
+    return reports.language_buyers_approx(s.priced_sales, s.edition_facts)
 
 
 def editions_by_title(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return catalog.editions_by_title(s.books, s.editions)
+    return catalog.editions_by_title(s.book_groups, s.edition_facts)
 
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -244,7 +243,7 @@ def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.discount_periods_by_publisher(s.discounts, s.editions)
+    return reports.discount_periods_by_publisher(s.discount_periods, s.edition_facts)
 
 
 def invoice_lookup(spark: SparkSession, root: str,
@@ -264,19 +263,19 @@ def discount_campaigns(spark: SparkSession, root: str) -> DataFrame:
 
 def campaign_rejects(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return commerce.campaign_rejects(s.raw.discount_requests, s.editions)
+    return commerce.campaign_rejects(s.raw.discount_requests, s.edition_facts)
 
 
 def basket_purchases(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     max_invoice, max_id = s.sales_extent
-    return commerce.basket_purchases(s.raw.basket_requests, s.users, s.editions,
+    return commerce.basket_purchases(s.raw.basket_requests, s.users, s.edition_facts,
                                      max_invoice, max_id)[0]
 
 
 def basket_item_rejects(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return commerce.basket_item_rejects(s.raw.basket_requests, s.users, s.editions)
+    return commerce.basket_item_rejects(s.raw.basket_requests, s.users, s.edition_facts)
 
 
 def invoice_cancellations(spark: SparkSession, root: str) -> DataFrame:
@@ -290,8 +289,8 @@ def sales_feed_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_feed_preview(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return commerce.sales_feed_preview(commerce.sales_feed_parse(s.raw.feed_lines), s.editions,
-                                       s.discounts)
+    return commerce.sales_feed_preview(commerce.sales_feed_parse(s.raw.feed_lines),
+                                       s.edition_facts, s.discounts)
 
 
 def sales_feed_pricing(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +299,7 @@ def sales_feed_pricing(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return commerce.feed_line_rejects(s.raw.feed_lines, s.editions, s.users, s.discounts)
+    return commerce.feed_line_rejects(s.raw.feed_lines, s.edition_facts, s.users, s.discounts)
 
 
 def sales_after_writes(spark: SparkSession, root: str) -> DataFrame:
@@ -328,12 +327,12 @@ def score_lookup(spark: SparkSession, root: str, score: int = DEFAULT_SCORE) ->
 
 def score_suggestions(spark: SparkSession, root: str, score: int = DEFAULT_SCORE) -> DataFrame:
     s = _store(spark, root)
-    return ratings.score_suggestions(s.scores, s.relations, s.authors, s.books, score)
+    return ratings.score_suggestions(s.scores, s.relation_pairs, s.authors, s.books, score)
 
 
 def rating_suggestions_all(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return ratings.rating_suggestions_all(s.scores, s.relations, s.authors, s.books)
+    return ratings.rating_suggestions_all(s.scores, s.relation_pairs, s.authors, s.books)
 
 
 def title_score_matches(spark: SparkSession, root: str, title: str = DEFAULT_TITLE) -> DataFrame:
@@ -370,7 +369,7 @@ def rating_stream(spark: SparkSession, root: str, out_root: str | None = None) -
 
 def sales_feed_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     s = _store(spark, root)
-    editions, users, discounts = pin(s.editions), pin(s.users), pin(s.discounts)
+    editions, users, discounts = pin(s.edition_facts), pin(s.users), pin(s.discounts)
     sink, checkpoint = _stream_folders(spark, out_root, "feed-stream")
     start_feed_stream(spark, request_files(root, "feed_lines"), editions, users, discounts,
                       s.sales_extent[1], sink, checkpoint).awaitTermination()
@@ -379,7 +378,7 @@ def sales_feed_stream(spark: SparkSession, root: str, out_root: str | None = Non
 
 def basket_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     s = _store(spark, root)
-    users, editions = pin(s.users), pin(s.editions)
+    users, editions = pin(s.users), pin(s.edition_facts)
     max_invoice, max_id = s.sales_extent
     sink, checkpoint = _stream_folders(spark, out_root, "basket-stream")
     start_basket_stream(spark, request_files(root, "basket_requests"), users, editions,
@@ -389,7 +388,7 @@ def basket_stream(spark: SparkSession, root: str, out_root: str | None = None) -
 
 def campaign_stream(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     s = _store(spark, root)
-    editions = pin(s.editions)
+    editions = pin(s.edition_facts)
     sink, checkpoint = _stream_folders(spark, out_root, "campaign-stream")
     start_campaign_stream(spark, request_files(root, "discount_requests"), editions,
                           sink, checkpoint).awaitTermination()

@@ -20,15 +20,34 @@ def build_authors(staged_books: DataFrame) -> DataFrame:
     return assign_ids(names, ["name"])
 
 
-def build_books_by_isbn(staged_books: DataFrame) -> DataFrame:
-    """Books with the ISBN group they came from: ``(id, isbn, title,
-    publication_date)``. One book per catalogue ISBN (NULL is one group) that
-    has a title; title and date are the least values, taken independently."""
-    groups = staged_books.groupBy("isbn").agg(
+def book_groups(staged_books: DataFrame) -> DataFrame:
+    """Books by natural key, before ids: ``(book_key, title, publication_date)``.
+
+    One book per catalogue ISBN (``book_key``; NULL is one group) that has a
+    title; title and date are the least values, taken independently. Book ids
+    are the rank of ``book_key`` (NULL first), so least id and least key agree.
+    """
+    return staged_books.groupBy(F.col("isbn").alias("book_key")).agg(
         F.min("book_name").alias("title"),
         F.min("publication_date").alias("publication_date"),
     ).where(F.col("title").isNotNull())
-    return assign_ids(groups, ["isbn"])
+
+
+def least_key(c: str):
+    """Aggregate: the least value of ``c`` with NULL ranking first."""
+    return F.min(F.struct(F.col(c).isNotNull().alias("present"), F.col(c).alias("key")))["key"]
+
+
+def same_key(left, right):
+    """Join condition on book keys; the NULL-ISBN book is a book too."""
+    return left.eqNullSafe(right)
+
+
+def build_books_by_isbn(staged_books: DataFrame, groups: DataFrame | None = None) -> DataFrame:
+    """Books with the ISBN group they came from: ``(id, isbn, title,
+    publication_date)``, ids in ISBN order, NULL first."""
+    groups = groups if groups is not None else book_groups(staged_books)
+    return assign_ids(groups.withColumnRenamed("book_key", "isbn"), ["isbn"])
 
 
 def build_books(staged_books: DataFrame, books_by_isbn: DataFrame | None = None) -> DataFrame:
@@ -41,16 +60,33 @@ def _dated_rows(staged_books: DataFrame) -> DataFrame:
                               & F.col("publication_date").isNotNull())
 
 
-def build_relations(staged_books: DataFrame, authors: DataFrame, books: DataFrame) -> DataFrame:
-    """Distinct (book, author) links: an author is linked to every book whose
-    title and date equal those of a catalogue row naming the author."""
+def relation_keys(staged_books: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct ``(book_key, author_name)`` links before ids: an author is
+    linked to every book whose title and date equal those of a catalogue row
+    naming the author. Rows without a name or a date link nothing."""
     rows = (_dated_rows(staged_books).where(F.col("author_name").isNotNull())
-            .select(F.col("author_name").alias("name"), F.col("book_name").alias("title"),
-                    "publication_date").distinct())
-    by_title = books.select(F.col("id").alias("book_id"), "title", "publication_date")
-    pairs = (rows.join(by_title, ["title", "publication_date"])
-             .join(authors.select(F.col("id").alias("author_id"), "name"), "name")
-             .select("book_id", "author_id").distinct())
+            .select("author_name", F.col("book_name").alias("title"), "publication_date")
+            .distinct())
+    return (rows.join(groups.select("book_key", "title", "publication_date"),
+                      ["title", "publication_date"])
+            .select("book_key", "author_name").distinct())
+
+
+def _book_ids(books_by_isbn: DataFrame) -> DataFrame:
+    return books_by_isbn.select(F.col("isbn").alias("_book_key"), F.col("id").alias("book_id"))
+
+
+def relation_pairs(keys: DataFrame, authors: DataFrame, books_by_isbn: DataFrame) -> DataFrame:
+    """Distinct ``(book_id, author_id)`` links, not yet numbered."""
+    ids = _book_ids(books_by_isbn)
+    return (keys.join(ids, same_key(keys["book_key"], ids["_book_key"]))
+            .join(authors.select(F.col("id").alias("author_id"),
+                                 F.col("name").alias("author_name")), "author_name")
+            .select("book_id", "author_id").distinct())
+
+
+def build_relations(pairs: DataFrame) -> DataFrame:
+    """The book-author bridge with ids in (book, author) order."""
     return assign_ids(pairs, ["book_id", "author_id"])
 
 
@@ -60,23 +96,32 @@ def price_groups(staged_prices: DataFrame) -> DataFrame:
                                              F.count(F.lit(1)).alias("listings"))
 
 
-def build_editions(staged_books: DataFrame, staged_prices: DataFrame,
-                   books: DataFrame) -> DataFrame:
-    """One edition per ISBN that has a price row and a catalogue row matching a
-    book by (title, date). Book, publisher, language and format are the least
-    values over the matching rows, each taken independently."""
-    first_book = (books.groupBy(F.col("title").alias("book_name"), "publication_date")
-                  .agg(F.min("id").alias("book_id")))
+def edition_facts(staged_books: DataFrame, staged_prices: DataFrame,
+                  groups: DataFrame) -> DataFrame:
+    """Editions by natural key: ``(isbn, book_key, editorial_name, language,
+    price, info)``. One edition per ISBN that has a price row and a catalogue
+    row matching a book by (title, date); the book is the least matched key,
+    publisher, language and format the least values over the matching rows,
+    each taken independently."""
+    first_book = (groups.groupBy(F.col("title").alias("book_name"), "publication_date")
+                  .agg(least_key("book_key").alias("book_key")))
     matched = (_dated_rows(staged_books).where(F.col("isbn").isNotNull())
                .join(first_book, ["book_name", "publication_date"]))
     per_isbn = matched.groupBy("isbn").agg(
-        F.min("book_id").alias("book_id"),
+        least_key("book_key").alias("book_key"),
         F.min("editorial").alias("editorial_name"),
         F.min("language").alias("language"),
         F.min("format").alias("info"),
     )
     prices = price_groups(staged_prices).select("isbn", "price")
     return per_isbn.join(prices, "isbn").select(
+        "isbn", "book_key", "editorial_name", "language", "price", "info")
+
+
+def build_editions(facts: DataFrame, books_by_isbn: DataFrame) -> DataFrame:
+    """Editions with the id of their book."""
+    ids = _book_ids(books_by_isbn)
+    return facts.join(ids, same_key(facts["book_key"], ids["_book_key"])).select(
         "isbn", "book_id", "editorial_name", "language", "price", "info")
 
 
@@ -108,26 +153,29 @@ def duplicate_title_date_books(books: DataFrame) -> DataFrame:
             .where(F.col("books") >= 2))
 
 
-def author_catalogue(authors: DataFrame, relations: DataFrame,
-                     editions: DataFrame) -> DataFrame:
+def author_catalogue(authors: DataFrame, relation_keys: DataFrame,
+                     edition_facts: DataFrame) -> DataFrame:
     """Per author: linked books, their editions and distinct languages."""
-    held = (relations.select("author_id", "book_id")
-            .join(editions.select("book_id", "isbn", "language"), "book_id", "left")
-            .groupBy("author_id")
-            .agg(F.count_distinct("book_id").alias("books"),
+    held_editions = edition_facts.select(F.col("book_key").alias("_key"), "isbn", "language")
+    held = (relation_keys
+            .join(held_editions, same_key(relation_keys["book_key"], held_editions["_key"]),
+                  "left")
+            .groupBy("author_name")
+            .agg(F.count_distinct(F.struct("book_key")).alias("books"),
                  F.count("isbn").alias("editions"),
                  F.count_distinct("language").alias("languages")))
     return (authors.select(F.col("id").alias("author_id"), "name")
-            .join(held, "author_id", "left")
+            .join(held, F.col("name") == F.col("author_name"), "left")
             .select("author_id", "name",
                     *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                       for c in ("books", "editions", "languages")]))
 
 
-def editions_by_title(books: DataFrame, editions: DataFrame) -> DataFrame:
+def editions_by_title(book_groups: DataFrame, edition_facts: DataFrame) -> DataFrame:
     """Per distinct book title: editions of all its books and their languages."""
-    return (books.select(F.col("id").alias("book_id"), "title")
-            .join(editions.select("book_id", "isbn", "language"), "book_id", "left")
+    held = edition_facts.select(F.col("book_key").alias("_key"), "isbn", "language")
+    return (book_groups.select("book_key", "title")
+            .join(held, same_key(F.col("book_key"), F.col("_key")), "left")
             .groupBy("title")
             .agg(F.count("isbn").alias("num_editions"),
                  F.count_distinct("language").alias("num_languages")))

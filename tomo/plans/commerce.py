@@ -48,14 +48,19 @@ def _campaign_elements(campaigns: DataFrame, editions: DataFrame) -> DataFrame:
 
 
 def discount_campaigns(campaigns: DataFrame, editions: DataFrame,
-                       start: int = 1) -> tuple[DataFrame, DataFrame]:
+                       start: int | None = 1) -> tuple[DataFrame, DataFrame]:
     """One discount per listed ISBN of each campaign; returns (discounts,
-    rejects). Neither the percentage range nor the date order is checked."""
+    rejects). Neither the percentage range nor the date order is checked.
+    Ids run from ``start`` in (campaign, position) order; ``start=None``
+    leaves them NULL for reports that only read the periods."""
     items = _campaign_elements(campaigns, editions)
     accepted = items.where(F.col("reason").isNull()).select(
         "campaign_id", "position", "isbn", "discount", "start_date", "end_date")
-    discounts = assign_ids(accepted, ["campaign_id", "position"], start=start).select(
-        *DISCOUNT_COLUMNS)
+    if start is None:
+        numbered = accepted.withColumn("id", F.lit(None).cast("bigint"))
+    else:
+        numbered = assign_ids(accepted, ["campaign_id", "position"], start=start)
+    discounts = numbered.select(*DISCOUNT_COLUMNS)
     return discounts, campaign_rejects_of(items)
 
 

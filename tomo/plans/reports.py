@@ -24,19 +24,32 @@ TOTAL = "decimal(22,2)"
 
 # -- building blocks ----------------------------------------------------------
 
-def author_books(authors: DataFrame, relations: DataFrame, books: DataFrame,
-                 author: str) -> DataFrame:
+def _keys(df: DataFrame) -> DataFrame:
+    return df.select(F.col("book_key").alias("_key")).distinct()
+
+
+def author_book_keys(relation_keys: DataFrame, author: str) -> DataFrame:
+    """Natural keys of the books linked to the author with exactly this name."""
+    return relation_keys.where(F.col("author_name") == author).select("book_key")
+
+
+def author_books(relation_keys: DataFrame, books_by_isbn: DataFrame, author: str) -> DataFrame:
     """Ids of the books linked to the author with exactly this name."""
-    author_ids = authors.where(F.col("name") == author).select(F.col("id").alias("author_id"))
-    linked = relations.join(author_ids, "author_id", "left_semi").select(
-        F.col("book_id").alias("id"))
-    return books.select("id").join(linked.distinct(), "id", "left_semi")
+    keys = _keys(author_book_keys(relation_keys, author))
+    return books_by_isbn.join(keys, books_by_isbn["isbn"].eqNullSafe(keys["_key"]),
+                              "left_semi").select("id")
+
+
+def editions_of_keys(edition_facts: DataFrame, book_keys: DataFrame) -> DataFrame:
+    """ISBNs of the editions of the given books (by natural key)."""
+    keys = _keys(book_keys)
+    return edition_facts.join(keys, edition_facts["book_key"].eqNullSafe(keys["_key"]),
+                              "left_semi").select("isbn")
 
 
-def editions_of_books(editions: DataFrame, book_ids: DataFrame) -> DataFrame:
-    """ISBNs of the editions of the given books."""
-    return editions.join(book_ids.select(F.col("id").alias("book_id")), "book_id",
-                         "left_semi").select("isbn")
+def author_isbns(relation_keys: DataFrame, edition_facts: DataFrame, author: str) -> DataFrame:
+    """ISBNs of every edition of the author's books."""
+    return editions_of_keys(edition_facts, author_book_keys(relation_keys, author))
 
 
 def sales_by_isbn(sales: DataFrame) -> DataFrame:
@@ -49,31 +62,28 @@ def sales_by_isbn(sales: DataFrame) -> DataFrame:
 
 # -- one-parameter reports ----------------------------------------------------
 
-def title_editions(books: DataFrame, editions: DataFrame, title: str) -> DataFrame:
+def title_editions(book_groups: DataFrame, edition_facts: DataFrame, title: str) -> DataFrame:
     """Editions and distinct languages over all books with this title."""
-    ids = books.where(F.col("title") == title).select("id")
-    chosen = editions.join(ids.select(F.col("id").alias("book_id")), "book_id", "left_semi")
+    keys = _keys(book_groups.where(F.col("title") == title))
+    chosen = edition_facts.join(keys, edition_facts["book_key"].eqNullSafe(keys["_key"]),
+                                "left_semi")
     return chosen.agg(F.count("isbn").alias("num_editions"),
                       F.count_distinct("language").alias("num_languages"))
 
 
-def author_units_sold(sales: DataFrame, editions: DataFrame, book_ids: DataFrame) -> DataFrame:
-    """Copies sold of the editions of these books; each sale once."""
-    isbns = editions_of_books(editions, book_ids)
+def author_units_sold(sales: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Copies sold of these editions; each sale once."""
     return sales.join(isbns, "isbn", "left_semi").agg(F.count(F.lit(1)).alias("sold_books"))
 
 
-def author_discounted_units(sales: DataFrame, editions: DataFrame,
-                            book_ids: DataFrame) -> DataFrame:
-    """Copies of these books sold with a discount."""
-    isbns = editions_of_books(editions, book_ids)
+def author_discounted_units(sales: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Copies of these editions sold with a discount."""
     return (sales.where(F.col("discount_id").isNotNull()).join(isbns, "isbn", "left_semi")
             .agg(F.count(F.lit(1)).alias("sold_books_discount")))
 
 
-def author_revenue(sales: DataFrame, editions: DataFrame, book_ids: DataFrame) -> DataFrame:
-    """Exact sum of sale prices of the editions of these books."""
-    isbns = editions_of_books(editions, book_ids)
+def author_revenue(sales: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Exact sum of sale prices of these editions."""
     return sales.join(isbns, "isbn", "left_semi").agg(
         F.sum("price").cast(TOTAL).alias("revenue"))
 
@@ -128,31 +138,34 @@ def revenue_by_publisher(sales: DataFrame, editions: DataFrame) -> DataFrame:
                  F.sum("revenue").cast(TOTAL).alias("revenue")))
 
 
-def _sales_by_author(sales: DataFrame, editions: DataFrame, relations: DataFrame,
+def _sales_by_author(sales: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
                      authors: DataFrame) -> DataFrame:
-    per_book = (sales_by_isbn(sales).join(editions.select("isbn", "book_id"), "isbn")
-                .groupBy("book_id")
+    per_book = (sales_by_isbn(sales).join(edition_facts.select("isbn", "book_key"), "isbn")
+                .groupBy("book_key")
                 .agg(F.sum("units").alias("units"), F.sum("discounted").alias("discounted"),
                      F.sum("revenue").alias("revenue")))
-    per_author = (per_book.join(relations.select("book_id", "author_id"), "book_id")
-                  .groupBy("author_id")
+    links = relation_keys.select(F.col("book_key").alias("_key"), "author_name")
+    per_author = (per_book.join(links, per_book["book_key"].eqNullSafe(links["_key"]))
+                  .groupBy("author_name")
                   .agg(F.sum("units").cast("bigint").alias("units"),
                        F.sum("discounted").cast("bigint").alias("discounted"),
                        F.sum("revenue").cast(TOTAL).alias("revenue")))
-    return per_author.join(authors.select(F.col("id").alias("author_id"), "name"), "author_id")
+    return per_author.join(authors.select(F.col("id").alias("author_id"),
+                                          F.col("name").alias("author_name")), "author_name"
+                           ).withColumnRenamed("author_name", "name")
 
 
-def revenue_by_author(sales: DataFrame, editions: DataFrame, relations: DataFrame,
+def revenue_by_author(sales: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
                       authors: DataFrame) -> DataFrame:
     """Copies and revenue per author; each co-author is credited in full."""
-    return _sales_by_author(sales, editions, relations, authors).select(
+    return _sales_by_author(sales, edition_facts, relation_keys, authors).select(
         "author_id", "name", "units", "revenue")
 
 
-def discounted_units_by_author(sales: DataFrame, editions: DataFrame, relations: DataFrame,
-                               authors: DataFrame) -> DataFrame:
+def discounted_units_by_author(sales: DataFrame, edition_facts: DataFrame,
+                               relation_keys: DataFrame, authors: DataFrame) -> DataFrame:
     """Copies and discounted copies per author."""
-    return _sales_by_author(sales, editions, relations, authors).select(
+    return _sales_by_author(sales, edition_facts, relation_keys, authors).select(
         "author_id", "name", "units", "discounted")
 
 
