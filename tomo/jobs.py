@@ -345,7 +345,7 @@ def ratings_per_score(spark: SparkSession, root: str) -> DataFrame:
 
 # -- streams -----------------------------------------------------------------
 
-def request_files(root: str, name: str) -> str:
+def _request_files(root: str, name: str) -> str:
     """The stream source of one request table of a delivery folder."""
     return f"{root}/{name}.[p]arquet"
 
@@ -362,7 +362,7 @@ def rating_stream(spark: SparkSession, root: str, out_root: str | None = None) -
     s = _store(spark, root)
     books, editions = pin(s.books), pin(s.editions)
     sink, checkpoint = _stream_folders(spark, out_root, "rating-stream")
-    start_rating_stream(spark, request_files(root, "rating_requests"), books, editions,
+    start_rating_stream(spark, _request_files(root, "rating_requests"), books, editions,
                         sink, checkpoint).awaitTermination()
     return BatchSink(spark, sink).read("scores", STORE_SCHEMAS["scores"])
 
@@ -371,7 +371,7 @@ def sales_feed_stream(spark: SparkSession, root: str, out_root: str | None = Non
     s = _store(spark, root)
     editions, users, discounts = pin(s.edition_facts), pin(s.users), pin(s.discounts)
     sink, checkpoint = _stream_folders(spark, out_root, "feed-stream")
-    start_feed_stream(spark, request_files(root, "feed_lines"), editions, users, discounts,
+    start_feed_stream(spark, _request_files(root, "feed_lines"), editions, users, discounts,
                       s.sales_extent[1], sink, checkpoint).awaitTermination()
     return BatchSink(spark, sink).read("sales", STORE_SCHEMAS["sales"])
 
@@ -381,7 +381,7 @@ def basket_stream(spark: SparkSession, root: str, out_root: str | None = None) -
     users, editions = pin(s.users), pin(s.edition_facts)
     max_invoice, max_id = s.sales_extent
     sink, checkpoint = _stream_folders(spark, out_root, "basket-stream")
-    start_basket_stream(spark, request_files(root, "basket_requests"), users, editions,
+    start_basket_stream(spark, _request_files(root, "basket_requests"), users, editions,
                         max_invoice, max_id, sink, checkpoint).awaitTermination()
     return BatchSink(spark, sink).read("sales", STORE_SCHEMAS["sales"])
 
@@ -390,6 +390,6 @@ def campaign_stream(spark: SparkSession, root: str, out_root: str | None = None)
     s = _store(spark, root)
     editions = pin(s.edition_facts)
     sink, checkpoint = _stream_folders(spark, out_root, "campaign-stream")
-    start_campaign_stream(spark, request_files(root, "discount_requests"), editions,
+    start_campaign_stream(spark, _request_files(root, "discount_requests"), editions,
                           sink, checkpoint).awaitTermination()
     return BatchSink(spark, sink).read("discounts", STORE_SCHEMAS["discounts"])
