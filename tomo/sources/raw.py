@@ -54,7 +54,7 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     line numbers are exact; files are spread over tasks, never one task for
     all of them.
     """
-    files = (spark.read.option("wholetext", "true").text(path)
+    files = (spark.read.text(path, wholetext=True)
              .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
                      .alias("file_name"),
                      F.col("value")))
