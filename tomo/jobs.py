@@ -393,3 +393,19 @@ def campaign_stream(spark: SparkSession, root: str, out_root: str | None = None)
     start_campaign_stream(spark, _request_files(root, "discount_requests"), editions,
                           sink, checkpoint).awaitTermination()
     return BatchSink(spark, sink).read("discounts", STORE_SCHEMAS["discounts"])
+
+
+# -- further reports -----------------------------------------------------------
+
+DEFAULT_TOP = 10
+
+
+def bestsellers_by_language(spark: SparkSession, root: str, top: int = DEFAULT_TOP) -> DataFrame:
+    """The best-selling editions of every language."""
+    s = _store(spark, root)
+    return reports.bestsellers_by_language(s.priced_sales, s.edition_facts, top)
+
+
+def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Copies, invoices, buyers and revenue per month of the loaded sales."""
+    return reports.monthly_sales(_store(spark, root).priced_sales)

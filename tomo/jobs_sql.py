@@ -245,3 +245,18 @@ FROM scores r JOIN scores m ON m.score = r.score
 WHERE r.title = {q(jobs.DEFAULT_TITLE)}""")
 RATINGS_PER_SCORE_SQL = with_store("""
 SELECT score, count(*) AS ratings, count(DISTINCT book_id) AS books FROM scores GROUP BY score""")
+
+# -- further reports -----------------------------------------------------------
+
+BESTSELLERS_BY_LANGUAGE_SQL = with_store(f"""
+SELECT language, CAST(rank AS INTEGER) AS rank, isbn, units, revenue FROM (
+  SELECT e.language, s.isbn, count(*) AS units, CAST(sum(s.price) AS DECIMAL(22,2)) AS revenue,
+         row_number() OVER (PARTITION BY e.language ORDER BY count(*) DESC, s.isbn) AS rank
+  FROM priced_sales s JOIN editions e ON e.isbn = s.isbn
+  GROUP BY e.language, s.isbn)
+WHERE rank <= {int(jobs.DEFAULT_TOP)}""")
+MONTHLY_SALES_SQL = with_store("""
+SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS units,
+       count(DISTINCT invoiceid) AS invoices, count(DISTINCT user_id) AS buyers,
+       CAST(sum(price) AS DECIMAL(22,2)) AS revenue
+FROM priced_sales GROUP BY 1""")

@@ -16,7 +16,7 @@ of nothing is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TOTAL = "decimal(22,2)"
@@ -214,3 +214,30 @@ def discount_periods_by_publisher(discounts: DataFrame, editions: DataFrame) ->
     return (discounts.join(editions.select("isbn", "editorial_name"), "isbn")
             .groupBy("editorial_name", "start_date", "end_date")
             .agg(F.count(F.lit(1)).alias("discounts")))
+
+
+def bestsellers_by_language(sales: DataFrame, editions: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` best-selling editions of every language, by copies sold
+    (ties go to the lower ISBN), with their rank and revenue.
+
+    Sales are collapsed per ISBN first; the rank filter lets Spark keep only
+    ``top`` rows per language inside each task before the shuffle, so a
+    language with millions of editions never moves them all.
+    """
+    per_isbn = sales_by_isbn(sales).join(editions.select("isbn", "language"), "isbn")
+    order = Window.partitionBy("language").orderBy(F.col("units").desc(), F.col("isbn"))
+    ranked = per_isbn.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= top).select(
+        "language", F.col("rank").cast("int").alias("rank"), "isbn",
+        F.col("units").cast("bigint").alias("units"),
+        F.col("revenue").cast(TOTAL).alias("revenue"))
+
+
+def monthly_sales(sales: DataFrame) -> DataFrame:
+    """Copies, invoices, registered buyers and revenue per calendar month of
+    sale; sales without a date form one NULL month."""
+    return (sales.groupBy(F.trunc("sale_date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("units"),
+                 F.count_distinct("invoiceid").alias("invoices"),
+                 F.count_distinct("user_id").alias("buyers"),
+                 F.sum("price").cast(TOTAL).alias("revenue")))
