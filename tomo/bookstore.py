@@ -44,6 +44,10 @@ class Bookstore:
     def usable_sales(self) -> DataFrame:
         return staging.usable_sale_rows(self.raw.sale_rows)
 
+    @cached_property
+    def usable_sales_keyed(self) -> DataFrame:
+        return staging.usable_sale_rows(self.raw.sale_rows_keyed)
+
     # -- catalogue -----------------------------------------------------------
     @cached_property
     def authors(self) -> DataFrame:
@@ -99,7 +103,7 @@ class Bookstore:
     @cached_property
     def sales(self) -> DataFrame:
         """The loaded sales with consecutive ids."""
-        return sales.build_sales(self.priced_sales)
+        return sales.build_sales(sales.priced_sales(self.usable_sales_keyed, self.staged_prices))
 
     @cached_property
     def sales_extent(self) -> tuple[int, int]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tomo.operators import assign_ids
 from tomo.schemas import SALES_COLUMNS, USERS_COLUMNS
+from tomo.sources.raw import ROW_KEY
 
 # Ordering of the sales ids; equal rows are interchangeable.
 SALES_ID_ORDER = ["invoiceid", "user_id", "isbn", "sale_date", "price"]
@@ -27,17 +28,24 @@ def priced_sales(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame
     as an inner join does. No discount, payment method 0. No ids: reports that
     only aggregate sales read this plan directly.
     """
+    extra = [c for c in usable_sales.columns if c.startswith("_")]
     return usable_sales.join(staged_prices, "isbn").select(
         "invoiceid", "user_id", "isbn", "price",
         F.lit(None).cast("bigint").alias("discount_id"),
         F.lit(DEFAULT_PAYMENT_METHOD).cast("bigint").alias("payment_method"),
-        "sale_date")
+        "sale_date", *extra)
 
 
 def build_sales(priced: DataFrame, start: int = 1) -> DataFrame:
     """Priced sales with consecutive ids in (invoice, user, isbn, date, price)
-    order, NULLs first."""
-    return assign_ids(priced, SALES_ID_ORDER, start=start).select(*SALES_COLUMNS)
+    order, NULLs first.
+
+    Exact copies of a sale are interchangeable; when the input carries a raw
+    row key it breaks their ties, so the range sort can split even a huge
+    group of copies across tasks.
+    """
+    order = SALES_ID_ORDER + [c for c in priced.columns if c == ROW_KEY]
+    return assign_ids(priced, order, start=start).select(*SALES_COLUMNS)
 
 
 def unpriced_sale_rows(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame:

@@ -109,15 +109,18 @@ def _sale_rows_typed(sale_rows: DataFrame) -> DataFrame:
 
 
 def usable_sale_rows(sale_rows: DataFrame) -> DataFrame:
-    """Raw sales with a numeric invoice and a numeric or absent user, typed."""
+    """Raw sales with a numeric invoice and a numeric or absent user, typed.
+    A ``_row_key`` tiebreaker, when the input has one, is kept."""
     typed = _sale_rows_typed(sale_rows).where(
         F.col("_invoice").isNotNull()
         & (F.col("user_id").isNull() | F.col("_user").isNotNull()))
+    extra = [c for c in sale_rows.columns if c.startswith("_")]
     return typed.select(
         F.col("_invoice").alias("invoiceid"),
         F.col("_user").alias("user_id"),
         F.rtrim("isbn").alias("isbn"),
         parse_date("sale_date").alias("sale_date"),
+        *extra,
     )
 
 

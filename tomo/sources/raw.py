@@ -14,11 +14,24 @@ from pyspark.sql import functions as F
 from tomo.schemas import RAW_LAYOUTS, REQUEST_LAYOUTS
 
 
-def read_raw_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw source already split into text columns, stored as Parquet."""
+ROW_KEY = "_row_key"
+
+
+def read_raw_table(spark: SparkSession, root: str, name: str,
+                   with_row_key: bool = False) -> DataFrame:
+    """A raw source already split into text columns, stored as Parquet.
+
+    ``with_row_key`` adds ``_row_key``, a hash of the row's file and position
+    in it: a deterministic tiebreaker that tells exact copies of a row apart.
+    It is read only when a plan uses it.
+    """
     layout = RAW_LAYOUTS[name]
     df = spark.read.parquet(f"{root}/{name}.parquet")
-    return df.select([F.col(f.name).cast("string") for f in layout.fields])
+    columns = [F.col(f.name).cast("string") for f in layout.fields]
+    if with_row_key:
+        columns.append(F.xxhash64(F.col("_metadata.file_path"),
+                                  F.col("_metadata.row_index")).alias(ROW_KEY))
+    return df.select(columns)
 
 
 def read_request_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,6 +108,11 @@ class RawTables:
     def sale_rows(self) -> DataFrame:
         return self.raw("sale_rows")
 
+    @property
+    def sale_rows_keyed(self) -> DataFrame:
+        """Sale rows with a tiebreaker that tells exact copies apart."""
+        return read_raw_table(self.spark, self.root, "sale_rows", with_row_key=True)
+
     @property
     def feed_lines(self) -> DataFrame:
         return self.requests("feed_lines")
