@@ -161,6 +161,23 @@ class Bookstore:
         return commerce.basket_purchases(self.raw.basket_requests, self.users, self.edition_facts,
                                          max_invoice, max_id)
 
+    @cached_property
+    def sales_after_writes_unnumbered(self) -> DataFrame:
+        """The same rows as ``sales_after_writes`` without row ids (invoice
+        numbers are kept, since cancellations name them); enough for totals
+        and far cheaper than numbering every sale."""
+        feed = self.feed_unnumbered
+        max_invoice = self.sales_extent[0]
+        feed_max = feed.agg(F.max("invoiceid").alias("inv")).first()["inv"]
+        max_invoice = max(max_invoice, int(feed_max or 0))
+        baskets = commerce.basket_purchases(self.raw.basket_requests, self.users,
+                                            self.edition_facts, max_invoice, None)[0]
+        grown = (self.priced_sales.withColumn("id", F.lit(None).cast("bigint"))
+                 .select(*SALES_COLUMNS)
+                 .unionByName(feed.select(*SALES_COLUMNS))
+                 .unionByName(baskets.select(*SALES_COLUMNS)))
+        return commerce.invoice_cancellations(grown, self.raw.invoice_cancels)
+
     @cached_property
     def sales_after_writes(self) -> DataFrame:
         """Loaded sales, then feed sales, then baskets, minus cancelled invoices."""

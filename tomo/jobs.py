@@ -308,7 +308,8 @@ def sales_after_writes(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_expenses_after_writes(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return sales.refresh_user_expenses(s.loaded_users, sales.user_expenses(s.sales_after_writes))
+    return sales.refresh_user_expenses(s.loaded_users,
+                                       sales.user_expenses(s.sales_after_writes_unnumbered))
 
 
 # -- ratings -----------------------------------------------------------------

@@ -96,13 +96,14 @@ def _basket_items(baskets: DataFrame, users: DataFrame, editions: DataFrame) ->
 
 
 def basket_purchases(baskets: DataFrame, users: DataFrame, editions: DataFrame,
-                     max_invoice: int, max_id: int) -> tuple[DataFrame, DataFrame]:
+                     max_invoice: int, max_id: int | None) -> tuple[DataFrame, DataFrame]:
     """Record baskets as new invoices; returns (sales rows, rejected items).
 
     Baskets with at least one recorded item take invoices ``max_invoice + 1``,
     ``+ 2``, ... in basket order; rows take ids after ``max_id`` in
-    (basket, position) order. List price, no discount, payment method 0, no
-    date. Stored user expenses are not changed.
+    (basket, position) order (``max_id=None`` leaves ids NULL, for totals that
+    do not need them). List price, no discount, payment method 0, no date.
+    Stored user expenses are not changed.
     """
     items = _basket_items(baskets, users, editions)
     accepted = items.where(F.col("reason").isNull()).select(
@@ -110,7 +111,10 @@ def basket_purchases(baskets: DataFrame, users: DataFrame, editions: DataFrame,
     invoices = assign_ids(accepted.select("basket_id").distinct(), ["basket_id"],
                           id_col="invoiceid", start=max_invoice + 1)
     rows = accepted.join(invoices, "basket_id")
-    rows = assign_ids(rows, ["basket_id", "position"], start=max_id + 1)
+    if max_id is None:
+        rows = rows.withColumn("id", F.lit(None).cast("bigint"))
+    else:
+        rows = assign_ids(rows, ["basket_id", "position"], start=max_id + 1)
     sales = rows.select(
         "id", "invoiceid", "user_id", "isbn", "price",
         F.lit(None).cast("bigint").alias("discount_id"),
