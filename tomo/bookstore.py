@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomo.functions import DEFAULT_AUTHOR_RULES, DEFAULT_FORMAT_RULES
-from tomo.plans import catalog, commerce, ratings, sales, staging
+from tomo.plans import catalog, commerce, ratings, reports, sales, staging
 from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS
 from tomo.sources import RawTables
 
@@ -100,6 +100,26 @@ class Bookstore:
         """The loaded sales without ids, for reports that only aggregate."""
         return sales.priced_sales(self.usable_sales, self.staged_prices)
 
+    @cached_property
+    def prices_by_isbn(self) -> DataFrame:
+        return catalog.price_groups(self.staged_prices)
+
+    @cached_property
+    def isbn_sales(self) -> DataFrame:
+        """Copies and revenue per ISBN of the loaded sales, counted before
+        pricing (no join of sales rows to the price list)."""
+        return sales.isbn_sales(self.usable_sales, self.prices_by_isbn)
+
+    @cached_property
+    def isbn_sales_with_feed(self) -> DataFrame:
+        """Per-ISBN copies, discounted copies and revenue, loaded plus feed sales."""
+        both = self.isbn_sales.unionByName(
+            reports.sales_by_isbn(self.feed_unnumbered).select(
+                "isbn", "units", "discounted", F.col("revenue").cast("decimal(38,2)")))
+        return both.groupBy("isbn").agg(F.sum("units").alias("units"),
+                                        F.sum("discounted").alias("discounted"),
+                                        F.sum("revenue").alias("revenue"))
+
     @cached_property
     def sales(self) -> DataFrame:
         """The loaded sales with consecutive ids."""
@@ -116,7 +136,8 @@ class Bookstore:
     @cached_property
     def loaded_users(self) -> DataFrame:
         """Users with expenses refreshed from the loaded sales."""
-        return sales.refresh_user_expenses(self.users, sales.user_expenses(self.priced_sales))
+        totals = sales.user_expenses_before_pricing(self.usable_sales, self.prices_by_isbn)
+        return sales.refresh_user_expenses(self.users, totals)
 
     # -- writes --------------------------------------------------------------
     @cached_property

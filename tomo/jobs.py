@@ -125,7 +125,8 @@ def edition_lookup(spark: SparkSession, root: str,
 # -- expenses and the load ---------------------------------------------------
 
 def user_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return sales.user_expenses(_store(spark, root).priced_sales)
+    s = _store(spark, root)
+    return sales.user_expenses_before_pricing(s.usable_sales, s.prices_by_isbn)
 
 
 def refresh_user_expenses(spark: SparkSession, root: str) -> DataFrame:
@@ -180,12 +181,13 @@ def publisher_revenue(spark: SparkSession, root: str,
 
 
 def registered_sales(spark: SparkSession, root: str) -> DataFrame:
-    return sales.registered_sales(_store(spark, root).priced_sales)
+    s = _store(spark, root)
+    return sales.registered_sales_before_pricing(s.usable_sales, s.prices_by_isbn)
 
 
 def language_buyers(spark: SparkSession, root: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_buyers(s.priced_sales, s.edition_facts, language)
+    return reports.language_buyers(s.usable_sales, s.edition_facts, language)
 
 
 def language_revenue(spark: SparkSession, root: str,
@@ -208,28 +210,28 @@ def users_without_format(spark: SparkSession, root: str,
 
 def revenue_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.revenue_by_publisher(s.priced_sales, s.edition_facts)
+    return reports.revenue_by_publisher(s.isbn_sales, s.edition_facts)
 
 
 def revenue_by_author(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.revenue_by_author(s.priced_sales, s.edition_facts, s.relation_keys, s.authors)
+    return reports.revenue_by_author(s.isbn_sales, s.edition_facts, s.relation_keys, s.authors)
 
 
 def discounted_units_by_author(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.discounted_units_by_author(s.sales_with_feed, s.edition_facts,
+    return reports.discounted_units_by_author(s.isbn_sales_with_feed, s.edition_facts,
                                               s.relation_keys, s.authors)
 
 
 def language_summary(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_summary(s.priced_sales, s.edition_facts)
+    return reports.language_summary(s.isbn_sales, s.usable_sales, s.edition_facts)
 
 
 def language_buyers_approx(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_buyers_approx(s.priced_sales, s.edition_facts)
+    return reports.language_buyers_approx(s.usable_sales, s.edition_facts)
 
 
 def editions_by_title(spark: SparkSession, root: str) -> DataFrame:
@@ -238,7 +240,8 @@ def editions_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
-    return sales.invoice_totals(_store(spark, root).priced_sales)
+    s = _store(spark, root)
+    return sales.invoice_totals_before_pricing(s.usable_sales, s.prices_by_isbn)
 
 
 def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
@@ -404,7 +407,7 @@ DEFAULT_TOP = 10
 def bestsellers_by_language(spark: SparkSession, root: str, top: int = DEFAULT_TOP) -> DataFrame:
     """The best-selling editions of every language."""
     s = _store(spark, root)
-    return reports.bestsellers_by_language(s.priced_sales, s.edition_facts, top)
+    return reports.bestsellers_by_language(s.isbn_sales, s.edition_facts, top)
 
 
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -91,9 +91,13 @@ def build_relations(pairs: DataFrame) -> DataFrame:
 
 
 def price_groups(staged_prices: DataFrame) -> DataFrame:
-    """Per listed ISBN: the least non-null price and the number of listings."""
-    return staged_prices.groupBy("isbn").agg(F.min("price").alias("price"),
-                                             F.count(F.lit(1)).alias("listings"))
+    """Per listed ISBN: the least non-null price, the number of listings, how
+    many of them carry a price, and the exact sum of their prices."""
+    return staged_prices.groupBy("isbn").agg(
+        F.min("price").alias("price"),
+        F.count(F.lit(1)).alias("listings"),
+        F.count("price").alias("priced_listings"),
+        F.sum("price").alias("price_sum"))
 
 
 def edition_facts(staged_books: DataFrame, staged_prices: DataFrame,

@@ -130,17 +130,17 @@ def users_without_format(users: DataFrame, sales: DataFrame, editions: DataFrame
 
 # -- all-at-once reports ------------------------------------------------------
 
-def revenue_by_publisher(sales: DataFrame, editions: DataFrame) -> DataFrame:
-    per_isbn = sales_by_isbn(sales)
+def revenue_by_publisher(per_isbn: DataFrame, editions: DataFrame) -> DataFrame:
+    """Copies and revenue per publisher, from per-ISBN sales (``sales_by_isbn``)."""
     return (per_isbn.join(editions.select("isbn", "editorial_name"), "isbn")
             .groupBy("editorial_name")
             .agg(F.sum("units").cast("bigint").alias("units"),
                  F.sum("revenue").cast(TOTAL).alias("revenue")))
 
 
-def _sales_by_author(sales: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
+def _sales_by_author(per_isbn: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
                      authors: DataFrame) -> DataFrame:
-    per_book = (sales_by_isbn(sales).join(edition_facts.select("isbn", "book_key"), "isbn")
+    per_book = (per_isbn.join(edition_facts.select("isbn", "book_key"), "isbn")
                 .groupBy("book_key")
                 .agg(F.sum("units").alias("units"), F.sum("discounted").alias("discounted"),
                      F.sum("revenue").alias("revenue")))
@@ -155,24 +155,29 @@ def _sales_by_author(sales: DataFrame, edition_facts: DataFrame, relation_keys:
                            ).withColumnRenamed("author_name", "name")
 
 
-def revenue_by_author(sales: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
+def revenue_by_author(per_isbn: DataFrame, edition_facts: DataFrame, relation_keys: DataFrame,
                       authors: DataFrame) -> DataFrame:
-    """Copies and revenue per author; each co-author is credited in full."""
-    return _sales_by_author(sales, edition_facts, relation_keys, authors).select(
+    """Copies and revenue per author from per-ISBN sales; each co-author is
+    credited in full."""
+    return _sales_by_author(per_isbn, edition_facts, relation_keys, authors).select(
         "author_id", "name", "units", "revenue")
 
 
-def discounted_units_by_author(sales: DataFrame, edition_facts: DataFrame,
+def discounted_units_by_author(per_isbn: DataFrame, edition_facts: DataFrame,
                                relation_keys: DataFrame, authors: DataFrame) -> DataFrame:
-    """Copies and discounted copies per author."""
-    return _sales_by_author(sales, edition_facts, relation_keys, authors).select(
+    """Copies and discounted copies per author, from per-ISBN sales."""
+    return _sales_by_author(per_isbn, edition_facts, relation_keys, authors).select(
         "author_id", "name", "units", "discounted")
 
 
-def language_summary(sales: DataFrame, editions: DataFrame) -> DataFrame:
-    """Editions, copies, distinct registered buyers and revenue per language."""
+def language_summary(per_isbn: DataFrame, sales: DataFrame, editions: DataFrame) -> DataFrame:
+    """Editions, copies, distinct registered buyers and revenue per language.
+
+    Copies and revenue come from per-ISBN sales; buyers from ``sales`` rows
+    (any table with ``isbn`` and ``user_id`` whose ISBNs are listed), reduced
+    to distinct (ISBN, buyer) pairs before the join."""
     held = editions.groupBy("language").agg(F.count(F.lit(1)).alias("editions"))
-    sold = (sales_by_isbn(sales).join(editions.select("isbn", "language"), "isbn")
+    sold = (per_isbn.join(editions.select("isbn", "language"), "isbn")
             .groupBy("language")
             .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
     pairs = (sales.where(F.col("user_id").isNotNull()).select("isbn", "user_id").distinct()
@@ -216,7 +221,8 @@ def discount_periods_by_publisher(discounts: DataFrame, editions: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("discounts")))
 
 
-def bestsellers_by_language(sales: DataFrame, editions: DataFrame, top: int = 10) -> DataFrame:
+def bestsellers_by_language(per_isbn: DataFrame, editions: DataFrame,
+                            top: int = 10) -> DataFrame:
     """The ``top`` best-selling editions of every language, by copies sold
     (ties go to the lower ISBN), with their rank and revenue.
 
@@ -224,7 +230,7 @@ def bestsellers_by_language(sales: DataFrame, editions: DataFrame, top: int = 10
     ``top`` rows per language inside each task before the shuffle, so a
     language with millions of editions never moves them all.
     """
-    per_isbn = sales_by_isbn(sales).join(editions.select("isbn", "language"), "isbn")
+    per_isbn = per_isbn.join(editions.select("isbn", "language"), "isbn")
     order = Window.partitionBy("language").orderBy(F.col("units").desc(), F.col("isbn"))
     ranked = per_isbn.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= top).select(
