@@ -205,7 +205,7 @@ def publisher_discount_periods(spark: SparkSession, root: str,
 def users_without_format(spark: SparkSession, root: str,
                          pattern: str = DEFAULT_PATTERN) -> DataFrame:
     s = _store(spark, root)
-    return reports.users_without_format(s.users, s.priced_sales, s.edition_facts, pattern)
+    return reports.users_without_format(s.users, s.usable_sales, s.edition_facts, pattern)
 
 
 def revenue_by_publisher(spark: SparkSession, root: str) -> DataFrame:
