@@ -116,3 +116,16 @@ def test_bookstore_tables_have_declared_schemas(spark):
     store = Bookstore.from_folder(spark, write_edge_store(spark))
     for name, df in store.store_tables().items():
         assert [f.name for f in df.schema.fields] == [f.name for f in STORE_SCHEMAS[name].fields]
+
+
+def test_day_writes_on_the_stored_store_match_the_jobs(spark):
+    root = write_edge_store(spark)
+    out = tempfile.mkdtemp(prefix="tomo-day-")
+    counts = dict(spark_rows(jobs.day_writes(spark, root, out_root=out)))
+    store = TableStore(spark, out)
+    assert sorted(spark_rows(store.scan_table("sales"))) == sorted(
+        spark_rows(jobs.sales_after_writes(spark, root)))
+    assert sorted(spark_rows(store.scan_table("users")), key=repr) == sorted(
+        spark_rows(jobs.refresh_expenses_after_writes(spark, root)), key=repr)
+    assert counts["discounts"] == 2 and counts["feed_line_rejects"] == 6
+    assert counts["basket_item_rejects"] == 2 and counts["campaign_rejects"] == 2

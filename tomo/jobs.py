@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomo.bookstore import Bookstore
 from tomo.operators import lookup_by_key
-from tomo.plans import catalog, commerce, load, ratings, reports, sales, staging
+from tomo.plans import catalog, commerce, daily, load, ratings, reports, sales, staging
 from tomo.schemas import STORE_SCHEMAS
 from tomo.session import pin, scratch_path
+from tomo.sources import TableStore
 from tomo.streaming import (
     BatchSink,
     start_basket_stream,
@@ -413,3 +414,13 @@ def bestsellers_by_language(spark: SparkSession, root: str, top: int = DEFAULT_T
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Copies, invoices, buyers and revenue per month of the loaded sales."""
     return reports.monthly_sales(_store(spark, root).priced_sales)
+
+
+def day_writes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load the delivery into a store, then apply the day's campaigns, feed,
+    baskets and cancellations to it; returns the row count of every table the
+    day wrote."""
+    out = out_root or scratch_path(spark, "store")
+    s = _store(spark, root)
+    load.load_store(s, out)
+    return daily.apply_day_writes(s.raw, TableStore(spark, out))
