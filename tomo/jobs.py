@@ -318,8 +318,15 @@ def refresh_expenses_after_writes(spark: SparkSession, root: str) -> DataFrame:
 
 # -- ratings -----------------------------------------------------------------
 
-def rating_intake(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, root).scores
+def rating_intake(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Accept the delivery's ratings into a score store laid out by score and
+    sorted by title (refusals go to a quarantine table beside it); returns
+    the stored ratings."""
+    accepted, rejects = _store(spark, root).rating_intake
+    out = out_root or scratch_path(spark, "scores")
+    ratings.write_score_store(accepted, f"{out}/scores")
+    rejects.write.mode("append").parquet(f"{out}/rating_rejects")
+    return spark.read.parquet(f"{out}/scores").select(*ratings.SCORE_COLUMNS)
 
 
 def rating_rejects(spark: SparkSession, root: str) -> DataFrame:

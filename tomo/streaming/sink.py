@@ -38,8 +38,17 @@ class BatchSink:
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
 
-    def write(self, name: str, batch_id: int, attempt: str, df: DataFrame) -> None:
-        df.write.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
+    def write(self, name: str, batch_id: int, attempt: str, df: DataFrame,
+              partition_by: str | None = None, sort_by: str | None = None) -> None:
+        """Write one batch output into its attempt folder, optionally laid out
+        in folders by ``partition_by`` and sorted by ``sort_by`` inside them."""
+        path = f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
+        if partition_by is None:
+            df.write.parquet(path)
+            return
+        keys = [k for k in (partition_by, sort_by) if k]
+        (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+         .write.partitionBy(partition_by).parquet(path))
 
     def commit(self, batch_id: int, attempt: str) -> None:
         (self.spark.createDataFrame([(batch_id, attempt)], _COMMITS).coalesce(1)

@@ -37,6 +37,10 @@ def read_requests_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
+# Outputs laid out for lookups: name -> (folder column, sort column).
+LAYOUTS = {"scores": ("score", "title")}
+
+
 def _start(source: DataFrame, sink: BatchSink, process: Callable, checkpoint: str,
            available_now: bool, on_batch: Callable[[int], None] | None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +48,8 @@ def _start(source: DataFrame, sink: BatchSink, process: Callable, checkpoint: st
             return
         attempt = sink.new_attempt()
         for name, df in process(batch, batch_id).items():
-            sink.write(name, batch_id, attempt, df)
+            partition_by, sort_by = LAYOUTS.get(name, (None, None))
+            sink.write(name, batch_id, attempt, df, partition_by, sort_by)
         if on_batch is not None:
             on_batch(batch_id)
         sink.commit(batch_id, attempt)
