@@ -172,7 +172,7 @@ def test_cancellations_and_day_of_writes(spark, root, store):
                                   "sales_after_writes", "author_catalogue", "editions_by_title",
                                   "discounted_units_by_author", "feed_line_rejects",
                                   "refresh_expenses_after_writes", "rating_suggestions_all"])
-def test_edge_store_matches_reference_sql(spark, root, name):
+def test_edge_store_matches_sql(spark, root, name):
     con = duck_connection(root)
     expected = con.execute(getattr(jobs_sql, name.upper() + "_SQL")).fetchall()
     assert_same_rows(spark_rows(getattr(jobs, name)(spark, root)), expected, name)

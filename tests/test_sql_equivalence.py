@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows and columns."""
+"""Every job with a SQL statement returns exactly the statement's rows and columns."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ def dataset(request):
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, dataset, name):
+def test_job_matches_its_sql(spark, dataset, name):
     root, con = dataset
     sql = getattr(jobs_sql, name.upper() + "_SQL")
     cursor = con.execute(sql)

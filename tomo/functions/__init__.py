@@ -10,7 +10,7 @@ from tomo.functions.parsing import (
 from tomo.functions.rules import (
     DEFAULT_AUTHOR_RULES,
     DEFAULT_FORMAT_RULES,
-    LAB_AUTHOR_RULES,
+    FIRST_CATALOGUE_AUTHOR_RULES,
     Rule,
     apply_rules,
 )
@@ -18,7 +18,7 @@ from tomo.functions.rules import (
 __all__ = [
     "DEFAULT_AUTHOR_RULES",
     "DEFAULT_FORMAT_RULES",
-    "LAB_AUTHOR_RULES",
+    "FIRST_CATALOGUE_AUTHOR_RULES",
     "Rule",
     "apply_rules",
     "leading_int",

@@ -37,9 +37,9 @@ DEFAULT_AUTHOR_RULES: tuple[Rule, ...] = (
          ("Mr Bruno Escalante",)),
 )
 
-# The four canonical authors of the original course catalogue, for loads of
+# The four canonical authors of the store's first catalogue, for loads of
 # that catalogue.
-LAB_AUTHOR_RULES: tuple[Rule, ...] = (
+FIRST_CATALOGUE_AUTHOR_RULES: tuple[Rule, ...] = (
     Rule("Anton Rivas Sanchez", ("Anton Rivas",)),
     Rule("Arturo Perez-Reverte", ("Arturo Perez", "Arturo Pérez", "ARTURO PEREZ")),
     Rule("Felix Lope Vega",

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in ``tomo.jobs``, one constant per
+"""SQL statements (DuckDB dialect) of the jobs in ``tomo.jobs``, one constant per
 job and with the same default parameters. The raw tables are read as views
 named ``book_rows``, ``price_rows`` and so on. The tests run these statements on
 small deliveries and compare their rows with the Spark jobs' rows.
