@@ -59,13 +59,14 @@ def test_table_store_snapshots(spark):
     assert store.scan_table("payment_methods").count() == 0
     store.append_rows("payment_methods", spark.createDataFrame([(0, "Credit Card")],
                                                                "id long, description string"))
-    first = store.current_paths()["payment_methods"]
+    appended = store.current_paths()["payment_methods"]
+    assert len(appended) == 2
     old = store.scan_table("payment_methods")
     store.write_snapshot("payment_methods", old.union(
         spark.createDataFrame([(1, "Cash")], "id long, description string")))
-    assert store.current_paths()["payment_methods"] != first
+    assert store.current_paths()["payment_methods"] != appended
     assert sorted(spark_rows(store.scan_table("payment_methods", ["id"]))) == [(0,), (1,)]
-    assert spark.read.parquet(first).count() == 1
+    assert spark.read.parquet(*appended).count() == 1
     store.drop_table("payment_methods")
     assert not store.exists("payment_methods")
 

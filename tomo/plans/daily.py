@@ -32,7 +32,7 @@ def apply_day_writes(raw: RawTables, store: TableStore) -> DataFrame:
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         written[name] = store.write_snapshot(name, df)
-        return spark.read.parquet(written[name])
+        return store.scan_table(name)
 
     # Discount campaigns: appended after the stored discounts' ids.
     discounts = store.scan_table("discounts")
@@ -62,7 +62,7 @@ def apply_day_writes(raw: RawTables, store: TableStore) -> DataFrame:
     current = publish("sales", commerce.invoice_cancellations(current, raw.invoice_cancels))
     publish("users", sales.refresh_user_expenses(users, sales.user_expenses(current)))
 
-    counts = [(name, spark.read.parquet(path).count()) for name, path in written.items()]
+    counts = [(name, store.scan_table(name).count()) for name in written]
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)

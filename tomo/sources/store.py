@@ -1,15 +1,18 @@
 """A folder of Parquet tables kept as immutable snapshots.
 
-Parquet files cannot be updated in place, so every rewrite (refreshed expenses,
-cancelled invoices, a nightly reload) goes to a new snapshot folder and is
-published by appending one row per table to a small catalogue table. A reader
-never sees a half-written snapshot, and a job may read a table while writing its
-next snapshot. Appends (new sales, new ratings) add files to the current
-snapshot.
+Parquet files cannot be updated in place, so every change is written to new
+folders first and then published by appending one row per table to a small
+catalogue table. A table's current state is the list of folders its latest
+catalogue row names: a rewrite (refreshed expenses, cancelled invoices, a
+nightly reload) publishes one new folder, an append (new sales, new discounts)
+publishes the previous folders plus one. A reader never sees a half-written
+change, a job may read a table while writing its next state, and nothing
+already published is modified.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Mapping
@@ -21,7 +24,7 @@ from pyspark.sql import types as T
 CATALOGUE = "_catalogue"
 _CATALOGUE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
+    T.StructField("paths", T.StringType()),
     T.StructField("published_ns", T.LongType()),
 ])
 
@@ -41,19 +44,25 @@ class TableStore:
         except Exception:
             return None
 
-    def current_paths(self) -> dict[str, str | None]:
-        """Latest published snapshot of each table (None when dropped)."""
+    def current_paths(self) -> dict[str, list[str] | None]:
+        """Folders of the latest published state of each table (None when dropped)."""
         cat = self._catalogue()
         if cat is None:
             return {}
         latest = (cat.groupBy("table_name")
-                  .agg(F.max_by("path", "published_ns").alias("path")))
+                  .agg(F.max_by("paths", "published_ns").alias("paths")))
         # One row per table: a bounded result.
-        return {r["table_name"]: r["path"] for r in latest.collect()}
+        return {r["table_name"]: (json.loads(r["paths"]) if r["paths"] else None)
+                for r in latest.collect()}
 
-    def publish(self, paths: Mapping[str, str | None]) -> None:
+    def publish(self, paths: Mapping[str, list[str] | str | None]) -> None:
+        """Make the given folders the current state of their tables, all at once."""
         now = time.time_ns()
-        rows = [(name, path, now) for name, path in paths.items()]
+        rows = []
+        for name, folders in paths.items():
+            if isinstance(folders, str):
+                folders = [folders]
+            rows.append((name, json.dumps(folders) if folders else None, now))
         (self.spark.createDataFrame(rows, _CATALOGUE_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/{CATALOGUE}"))
 
@@ -64,13 +73,19 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_paths().get(name) is not None
 
+    def _folders(self, name: str) -> list[str]:
+        folders = self.current_paths().get(name)
+        if not folders:
+            raise KeyError(f"no table {name!r} in {self.root}")
+        return folders
+
     def create_table(self, name: str, schema: T.StructType) -> None:
         """Create an empty typed table unless it exists."""
         if self.exists(name):
             return
         path = self.new_snapshot_path(name)
         self.spark.createDataFrame([], schema).write.parquet(path)
-        self.publish({name: path})
+        self.publish({name: [path]})
 
     def drop_table(self, name: str) -> None:
         """Unpublish a table; its files stay for readers still using them."""
@@ -91,20 +106,17 @@ class TableStore:
         return self.write_tables({name: df})[name]
 
     def append_rows(self, name: str, df: DataFrame) -> None:
-        """Append rows to the current snapshot, cast to the table's schema."""
-        path = self.current_paths().get(name)
-        if path is None:
-            raise KeyError(f"no table {name!r} in {self.root}")
-        schema = self.spark.read.parquet(path).schema
-        df.to(schema).write.mode("append").parquet(path)
+        """Append rows, cast to the table's schema, as a new folder of the table."""
+        folders = self._folders(name)
+        schema = self.spark.read.parquet(folders[0]).schema
+        path = self.new_snapshot_path(name)
+        df.to(schema).write.parquet(path)
+        self.publish({name: folders + [path]})
 
     def scan_table(self, name: str, columns: list[str] | None = None) -> DataFrame:
-        """Read the current snapshot, optionally projecting columns (pruned at
-        the Parquet scan)."""
-        path = self.current_paths().get(name)
-        if path is None:
-            raise KeyError(f"no table {name!r} in {self.root}")
-        df = self.spark.read.parquet(path)
+        """Read the current state, optionally projecting columns (pruned at the
+        Parquet scan)."""
+        df = self.spark.read.parquet(*self._folders(name))
         return df.select(*columns) if columns else df
 
 
