@@ -2,6 +2,8 @@
 inside whole-stage code generation."""
 
 from tomo.functions.parsing import (
+    cast_columns,
+    cast_value,
     leading_int,
     parse_date,
     parse_price,
@@ -21,6 +23,8 @@ __all__ = [
     "FIRST_CATALOGUE_AUTHOR_RULES",
     "Rule",
     "apply_rules",
+    "cast_columns",
+    "cast_value",
     "leading_int",
     "parse_date",
     "parse_price",

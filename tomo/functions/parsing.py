@@ -7,8 +7,9 @@ else).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # An optionally signed run of digits, the only text accepted as an integer key.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -52,3 +53,27 @@ def parse_price(c: Column | str) -> Column:
     """Decimal-comma text as exact money with two places, else NULL."""
     text = F.translate(_col(c), ",", ".")
     return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(MONEY))
+
+
+def cast_value(c: Column | str, data_type: T.DataType) -> Column:
+    """Text to a typed value by the store's rules, NULL when it does not parse:
+    integers must be whole signed numbers, dates ``yyyy-M-d``, decimals may
+    use a decimal comma; other types use Spark's own ``try_cast``."""
+    text = _col(c)
+    if isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+        return strict_long(text).try_cast(data_type)
+    if isinstance(data_type, T.DateType):
+        return parse_date(text)
+    if isinstance(data_type, T.DecimalType):
+        decimal = F.translate(text, ",", ".")
+        return F.when(decimal.rlike(DECIMAL_TEXT), decimal.try_cast(data_type))
+    if isinstance(data_type, T.StringType):
+        return text
+    return text.try_cast(data_type)
+
+
+def cast_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the text columns named in ``schema`` to its types, one pass, no
+    failure on bad values (they become NULL)."""
+    return df.select([cast_value(F.col(f.name), f.dataType).alias(f.name)
+                      for f in schema.fields])
