@@ -31,14 +31,13 @@ def connected_components(members: DataFrame, edges: DataFrame, member: str = "me
         hub_label = edges.join(labels, "m").groupBy("h").agg(F.min("label").alias("hl"))
         reached = edges.join(hub_label, "h").groupBy("m").agg(F.min("hl").alias("rl"))
         spread = labels.join(reached, "m", "left").select(
-            "m", F.least("label", F.coalesce("rl", "label")).alias("label"))
+            "m", F.col("label").alias("old"),
+            F.least("label", F.coalesce("rl", "label")).alias("label"))
         target = spread.select(F.col("m").alias("t"), F.col("label").alias("tl"))
-        jumped = spread.join(target, spread["label"] == target["t"], "left").select(
-            "m", F.least("label", F.coalesce("tl", "label")).alias("label"))
-        jumped = pin(jumped)
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "m")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        jumped = pin(spread.join(target, spread["label"] == target["t"], "left").select(
+            "m", "old", F.least("label", F.coalesce("tl", "label")).alias("label")))
+        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
+        labels = jumped.select("m", "label")
         if changed == 0:
             break
     else:
