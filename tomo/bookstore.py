@@ -129,8 +129,11 @@ class Bookstore:
     def sales_extent(self) -> tuple[int, int]:
         """(greatest invoice number, greatest id) of the loaded sales; ids run
         1..N, so the greatest id is the row count."""
-        row = self.priced_sales.agg(F.max("invoiceid").alias("inv"),
-                                    F.count(F.lit(1)).alias("n")).first()
+        per_isbn = (self.usable_sales.groupBy("isbn")
+                    .agg(F.count(F.lit(1)).alias("_n"), F.max("invoiceid").alias("_inv"))
+                    .join(self.prices_by_isbn.select("isbn", "listings"), "isbn"))
+        row = per_isbn.agg(F.max("_inv").alias("inv"),
+                           F.sum(F.col("_n") * F.col("listings")).alias("n")).first()
         return int(row["inv"] or 0), int(row["n"] or 0)
 
     @cached_property
