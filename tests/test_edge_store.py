@@ -186,3 +186,22 @@ def test_all_at_once_reports_agree_with_one_parameter_reports(spark, root, store
     by_pub = {r["editorial_name"]: r["revenue"]
               for r in jobs.revenue_by_publisher(spark, root).collect()}
     assert by_pub["Pub B "] == D("41.00")
+
+
+def test_pricing_can_respect_discount_validity(spark, store):
+    # Made-up discounts: one for an ISBN in early March, one store-wide for
+    # March 2nd and 3rd, one whose period ends before it starts.
+    discounts = spark.createDataFrame([
+        (1, "000000002X", 50, dt.date(2018, 3, 1), dt.date(2018, 3, 1)),
+        (2, None, 10, dt.date(2018, 3, 2), dt.date(2018, 3, 3)),
+        (3, "0000000001", 90, dt.date(2018, 3, 5), dt.date(2018, 3, 1)),
+        (4, "0000000001", 30, dt.date(2018, 1, 1), dt.date(2018, 1, 31)),
+    ], "id long, isbn string, discount int, start_date date, end_date date")
+    sales, _ = commerce.sales_feed_pricing(store.raw.feed_lines, store.edition_facts,
+                                           store.users, discounts, 100, respect_validity=True)
+    assert {r["invoiceid"]: (r["price"], r["discount_id"]) for r in sales.collect()} == {
+        100: (D("10.25"), 1), 101: (D("9.00"), 2), 106: (None, 2)}
+    plain, _ = commerce.sales_feed_pricing(store.raw.feed_lines, store.edition_facts,
+                                           store.users, discounts, 100)
+    assert {r["invoiceid"]: r["discount_id"] for r in plain.collect()} == {
+        100: 1, 101: 3, 106: None}

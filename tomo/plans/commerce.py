@@ -193,14 +193,47 @@ def first_discounts(discounts: DataFrame) -> DataFrame:
                  F.min_by("discount", "id").alias("discount")))
 
 
-def sales_feed_preview(parsed: DataFrame, editions: DataFrame,
-                       discounts: DataFrame) -> DataFrame:
-    """Each valid feed sale with its list price and first discount; writes nothing."""
+def valid_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per feed line ``(file_name, line_no)``: the least-id discount valid on
+    its sale date, either for its ISBN or store-wide (NULL ISBN).
+
+    ISBN discounts join on the ISBN with a date-range predicate; store-wide
+    discounts are expanded to one row per day of their period (periods that end
+    before they start are never valid) and join on the date, so both are
+    equi-joins.
+    """
+    keys = ["file_name", "line_no"]
+    by_isbn = (lines.select(*keys, "isbn", "sale_date")
+               .join(discounts.where(F.col("isbn").isNotNull())
+                     .select("isbn", F.col("id").alias("_id"), F.col("discount").alias("_pct"),
+                             "start_date", "end_date"), "isbn")
+               .where(F.col("sale_date").between(F.col("start_date"), F.col("end_date")))
+               .select(*keys, "_id", "_pct"))
+    store_days = (discounts.where(F.col("isbn").isNull()
+                                  & (F.col("start_date") <= F.col("end_date")))
+                  .select(F.col("id").alias("_id"), F.col("discount").alias("_pct"),
+                          F.explode(F.sequence("start_date", "end_date")).alias("sale_date")))
+    store_wide = (lines.select(*keys, "sale_date").join(store_days, "sale_date")
+                  .select(*keys, "_id", "_pct"))
+    return (by_isbn.unionByName(store_wide).groupBy(*keys)
+            .agg(F.min("_id").alias("discount_id"), F.min_by("_pct", "_id").alias("discount")))
+
+
+def sales_feed_preview(parsed: DataFrame, editions: DataFrame, discounts: DataFrame,
+                       respect_validity: bool = False) -> DataFrame:
+    """Each valid feed sale with its list price and the discount pricing would
+    apply; writes nothing. By default that is the edition's first discount,
+    whatever its dates; with ``respect_validity`` it is the first discount valid
+    on the sale date, store-wide discounts included."""
     valid = parsed.where(F.col("reason").isNull())
-    return (valid.join(editions.select("isbn", F.col("price").alias("list_price")), "isbn", "left")
-            .join(first_discounts(discounts), "isbn", "left")
-            .select("file_name", "line_no", "invoiceid", "user_id", "isbn", "list_price",
-                    "discount_id", "discount"))
+    priced = valid.join(editions.select("isbn", F.col("price").alias("list_price")), "isbn",
+                        "left")
+    if respect_validity:
+        priced = priced.join(valid_discounts(valid, discounts), ["file_name", "line_no"], "left")
+    else:
+        priced = priced.join(first_discounts(discounts), "isbn", "left")
+    return priced.select("file_name", "line_no", "invoiceid", "user_id", "isbn", "list_price",
+                         "discount_id", "discount")
 
 
 def discounted_price(list_price, discount):
@@ -210,13 +243,17 @@ def discounted_price(list_price, discount):
 
 
 def _feed_checked(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
-                  discounts: DataFrame) -> DataFrame:
+                  discounts: DataFrame, respect_validity: bool = False) -> DataFrame:
     parsed = _parse_feed(feed_lines)
-    priced = (parsed.join(editions.select("isbn", F.col("price").alias("list_price"),
-                                          F.lit(True).alias("_known")), "isbn", "left")
-              .join(first_discounts(discounts), "isbn", "left")
-              .join(users.select(F.col("id").alias("user_id")).distinct()
-                    .withColumn("_user", F.lit(True)), "user_id", "left"))
+    priced = parsed.join(editions.select("isbn", F.col("price").alias("list_price"),
+                                         F.lit(True).alias("_known")), "isbn", "left")
+    if respect_validity:
+        lines = parsed.where(F.col("reason").isNull())
+        priced = priced.join(valid_discounts(lines, discounts), ["file_name", "line_no"], "left")
+    else:
+        priced = priced.join(first_discounts(discounts), "isbn", "left")
+    priced = priced.join(users.select(F.col("id").alias("user_id")).distinct()
+                         .withColumn("_user", F.lit(True)), "user_id", "left")
     return priced.select(
         "*",
         F.coalesce(F.col("reason"),
@@ -225,13 +262,15 @@ def _feed_checked(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
 
 
 def sales_feed_pricing(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
-                       discounts: DataFrame,
-                       max_id: int | None) -> tuple[DataFrame, DataFrame]:
+                       discounts: DataFrame, max_id: int | None,
+                       respect_validity: bool = False) -> tuple[DataFrame, DataFrame]:
     """Price valid feed sales with each edition's first discount; returns
     (new sales rows, rejected lines). Ids continue after ``max_id`` in
     (file, line) order; with ``max_id=None`` rows are left unnumbered (NULL
-    id), which is all an aggregate report needs."""
-    checked = _feed_checked(feed_lines, editions, users, discounts)
+    id), which is all an aggregate report needs. ``respect_validity`` prices
+    with the first discount valid on the sale date, store-wide ones included,
+    instead of the edition's first discount."""
+    checked = _feed_checked(feed_lines, editions, users, discounts, respect_validity)
     accepted = checked.where(F.col("why").isNull()).select(
         "file_name", "line_no", "invoiceid", "user_id", "isbn", "sale_date", "discount_id",
         F.when(F.col("discount_id").isNull(), F.col("list_price"))
