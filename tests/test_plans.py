@@ -121,3 +121,18 @@ def test_accepted_and_refused_add_up_to_the_requests(spark, root):
     assert accepted.count() + refused_ratings.count() == raw.rating_requests.count()
     users_in = raw.user_rows.where(F.col("uid") != "uid").count()
     assert jobs.user_row_rejects(spark, raw.root).count() <= users_in
+
+
+def test_invoice_lookup_without_numbering_matches_full_numbering(spark, root):
+    from tomo.plans import sales
+    store = Bookstore.from_folder(spark, root)
+    invoices = [r["invoiceid"] for r in store.sales.select("invoiceid").distinct()
+                .orderBy("invoiceid").limit(7).collect()] + [-1, 10**12]
+    invoices += [r["invoiceid"] for r in store.sales.orderBy(F.col("invoiceid").desc())
+                 .limit(2).collect()]
+    direct = sales.lookup_invoices(store.usable_sales_keyed, store.staged_prices,
+                                   store.prices_by_isbn, invoices)
+    full = commerce.invoice_lookup(store.sales, invoices)
+    assert sorted(spark_rows(direct), key=repr) == sorted(spark_rows(full), key=repr)
+    assert sales.lookup_invoices(store.usable_sales_keyed, store.staged_prices,
+                                 store.prices_by_isbn, list(range(100))) is None

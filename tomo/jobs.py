@@ -252,7 +252,13 @@ def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_lookup(spark: SparkSession, root: str,
                    invoices: Sequence[int] = DEFAULT_INVOICES) -> DataFrame:
-    return commerce.invoice_lookup(_store(spark, root).sales, list(invoices))
+    """All loaded sales rows of the listed invoices, with their ids."""
+    s = _store(spark, root)
+    direct = sales.lookup_invoices(s.usable_sales_keyed, s.staged_prices, s.prices_by_isbn,
+                                   list(invoices))
+    if direct is not None:
+        return direct
+    return commerce.invoice_lookup(s.sales, list(invoices))
 
 
 def user_by_nick(spark: SparkSession, root: str, nicks: Sequence[str] = DEFAULT_NICKS) -> DataFrame:
