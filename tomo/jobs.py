@@ -165,8 +165,9 @@ def author_units_sold(spark: SparkSession, root: str, author: str = DEFAULT_AUTH
 def author_discounted_units(spark: SparkSession, root: str,
                             author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
+    # Loaded sales never carry a discount; only feed sales can.
     return reports.author_discounted_units(
-        s.sales_with_feed, reports.author_isbns(s.relation_keys, s.edition_facts, author))
+        s.feed_unnumbered, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def author_revenue(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
