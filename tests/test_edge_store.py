@@ -205,3 +205,12 @@ def test_pricing_can_respect_discount_validity(spark, store):
                                            store.users, discounts, 100)
     assert {r["invoiceid"]: r["discount_id"] for r in plain.collect()} == {
         100: 1, 101: 3, 106: None}
+
+
+def test_discounted_copies_come_from_the_feed(spark, root):
+    assert rows(jobs.author_discounted_units(spark, root, author=TOMAS)) == [(1,)]
+    assert rows(jobs.author_discounted_units(spark, root, author=ANA)) == [(0,)]
+    by_author = {r["name"]: (r["units"], r["discounted"])
+                 for r in jobs.discounted_units_by_author(spark, root).collect()}
+    # Tomás: three loaded sales and two priced feed sales of his editions.
+    assert by_author[TOMAS] == (5, 1)
