@@ -130,3 +130,14 @@ def test_day_writes_on_the_stored_store_match_the_jobs(spark):
         spark_rows(jobs.refresh_expenses_after_writes(spark, root)), key=repr)
     assert counts["discounts"] == 2 and counts["feed_line_rejects"] == 6
     assert counts["basket_item_rejects"] == 2 and counts["campaign_rejects"] == 2
+
+
+def test_strict_load_publishes_nothing_when_rules_fail(spark):
+    import pytest
+
+    from tests.conftest import delivery
+    root = delivery("odd")
+    out = tempfile.mkdtemp(prefix="tomo-strict-")
+    with pytest.raises(ValueError, match="pk:users.id"):
+        load.load_store(Bookstore.from_folder(spark, root), out, strict=True)
+    assert TableStore(spark, out).current_paths() == {}
