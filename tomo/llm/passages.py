@@ -328,9 +328,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with all columns, the text without its repeated passages; null texts stay null."""
-    others = [F.col(c) for c in docs.columns if c not in (doc_id, text)]
-    parts = docs.select(doc_id, text, F.struct(F.lit(0).alias("none_"), *others).alias("others_"))
+    names = {c: c if c in (doc_id, text) else f"other_{i}" for i, c in enumerate(docs.columns)}
+    parts = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
     kept = F.when(F.col(text).isNotNull(), F.col("kept"))
     return cut_repeats(parts, doc_id, text, as_text=True).select(*[
-        F.col(c) if c == doc_id else kept.alias(c) if c == text else F.col(f"others_.`{c}`")
-        for c in docs.columns])
+        (kept if c == text else F.col(n)).alias(c) for c, n in names.items()])
