@@ -35,7 +35,7 @@ WIDTH = 50
 GRAM = 24
 # Windows of one run, which also bounds runs in repetitive text.
 LONGEST_RUN = 32
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 10 << 20
 PLACES_AT_ONCE = 1 << 19
 NO_ID = np.iinfo(np.int64).max
 ANSWER = np.dtype([("run", "<u8"), ("first", "u1"), ("end", "u1"), ("doc", "<i8")])
