@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tests.conftest import delivery, spark_rows
 from tomo import jobs
 from tomo.bookstore import Bookstore
+from tomo.functions import parse_price, strict_long
 from tomo.operators import assign_ids
 from tomo.plans import commerce, ratings
+from tomo.sources import TableStore
 
 STREAMS = {"rating_stream", "sales_feed_stream", "basket_stream", "campaign_stream"}
 WRITERS = {"load_store", "check_constraints"}
@@ -123,16 +125,34 @@ def test_accepted_and_refused_add_up_to_the_requests(spark, root):
     assert jobs.user_row_rejects(spark, raw.root).count() <= users_in
 
 
-def test_invoice_lookup_without_numbering_matches_full_numbering(spark, root):
-    from tomo.plans import sales
-    store = Bookstore.from_folder(spark, root)
-    invoices = [r["invoiceid"] for r in store.sales.select("invoiceid").distinct()
-                .orderBy("invoiceid").limit(7).collect()] + [-1, 10**12]
-    invoices += [r["invoiceid"] for r in store.sales.orderBy(F.col("invoiceid").desc())
-                 .limit(2).collect()]
-    direct = sales.lookup_invoices(store.usable_sales_keyed, store.staged_prices,
-                                   store.prices_by_isbn, invoices)
-    full = commerce.invoice_lookup(store.sales, invoices)
-    assert sorted(spark_rows(direct), key=repr) == sorted(spark_rows(full), key=repr)
-    assert sales.lookup_invoices(store.usable_sales_keyed, store.staged_prices,
-                                 store.prices_by_isbn, list(range(100))) is None
+def test_invoice_lookup_takes_lists_of_any_length(spark, root):
+    sales = Bookstore.from_folder(spark, root).sales
+    every = [r["invoiceid"] for r in sales.select("invoiceid").distinct().collect()]
+    assert len(every) > 100
+    found = spark_rows(jobs.invoice_lookup(spark, root, invoices=[*every, -1]))
+    assert sorted(found, key=repr) == sorted(spark_rows(sales), key=repr)
+    few = spark_rows(jobs.invoice_lookup(spark, root, invoices=[every[0], 10**12]))
+    assert sorted(few, key=repr) == sorted((r for r in found if r[1] == every[0]), key=repr)
+
+
+def test_write_jobs_keep_their_rows_and_refusals_in_the_store(spark, root, tmp_path):
+    out = str(tmp_path / "store")
+    first = spark_rows(jobs.discount_campaigns(spark, root, out_root=out))
+    jobs.sales_feed_pricing(spark, root, out_root=out)
+    jobs.basket_purchases(spark, root, out_root=out)
+    store = TableStore(spark, out)
+    assert sorted(spark_rows(store.scan_table("discounts"))) == sorted(first)
+    assert {"discounts", "campaign_rejects", "sales", "feed_line_rejects",
+            "basket_item_rejects"} <= set(store.current_paths())
+
+
+def test_integers_and_prices_do_not_end_in_a_line_break(spark):
+    row = spark.createDataFrame([("12\n", "3,5\n")], "a string, b string").select(
+        strict_long("a"), parse_price("b")).first()
+    assert tuple(row) == (None, None)
+
+
+def test_any_whole_percentage_can_be_applied(spark):
+    row = spark.createDataFrame([(-2147483647, 20)], "a int, b int").select(
+        *[commerce.discounted_price(F.lit("10.00").cast("decimal(12,2)"), F.col(c)) for c in "ab"])
+    assert [str(x) for x in row.first()] == ["214748374.70", "8.00"]

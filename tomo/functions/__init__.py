@@ -12,7 +12,6 @@ from tomo.functions.parsing import (
 from tomo.functions.rules import (
     DEFAULT_AUTHOR_RULES,
     DEFAULT_FORMAT_RULES,
-    FIRST_CATALOGUE_AUTHOR_RULES,
     Rule,
     apply_rules,
 )
@@ -20,7 +19,6 @@ from tomo.functions.rules import (
 __all__ = [
     "DEFAULT_AUTHOR_RULES",
     "DEFAULT_FORMAT_RULES",
-    "FIRST_CATALOGUE_AUTHOR_RULES",
     "Rule",
     "apply_rules",
     "cast_columns",

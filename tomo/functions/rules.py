@@ -37,20 +37,6 @@ DEFAULT_AUTHOR_RULES: tuple[Rule, ...] = (
          ("Mr Bruno Escalante",)),
 )
 
-# The four canonical authors of the store's first catalogue, for loads of
-# that catalogue.
-FIRST_CATALOGUE_AUTHOR_RULES: tuple[Rule, ...] = (
-    Rule("Anton Rivas Sanchez", ("Anton Rivas",)),
-    Rule("Arturo Perez-Reverte", ("Arturo Perez", "Arturo Pérez", "ARTURO PEREZ")),
-    Rule("Felix Lope Vega",
-         ("Felix Lope", "Félix Lope", "Lope de Vega", "Lope De Vega", "Lope Feli"),
-         ("LOPE DE VEGA",)),
-    Rule("Miguel de Cervantes Saavedra",
-         ("Miguel de Cerv", "Miguel De Cerv"),
-         ("Miguel Cervantes", "Miguel CERVANTES SAAVEDRA",
-          "Mr Miguel de Cervantes", "Miqeul de Cervantes Saavedra")),
-)
-
 # Format spellings: any 'Libro de ...' is a paperback, 'Turtleback' a hardcover.
 DEFAULT_FORMAT_RULES: tuple[Rule, ...] = (
     Rule("Libro de bolsillo", ("Libro de ",)),

@@ -43,6 +43,14 @@ def _store(spark: SparkSession, root: str) -> Bookstore:
     return Bookstore.from_folder(spark, root)
 
 
+def _stored(spark: SparkSession, out_root: str | None, tables: dict[str, DataFrame]) -> DataFrame:
+    """Append to the tables of the store under ``out_root`` (a new one if not given), all
+    published at once, and return the first as stored."""
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.append_tables(tables)
+    return store.scan_table(next(iter(tables)))
+
+
 # -- staging and the catalogue ----------------------------------------------
 
 def stage_book_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -82,12 +90,16 @@ def build_sales(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root).sales
 
 
-def user_row_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return staging.user_row_rejects(_store(spark, root).raw.user_rows)
+def user_row_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The raw user rows that cannot be typed, kept as a quarantine table."""
+    return _stored(spark, out_root, {
+        "user_row_rejects": staging.user_row_rejects(_store(spark, root).raw.user_rows)})
 
 
-def sale_row_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return staging.sale_row_rejects(_store(spark, root).raw.sale_rows)
+def sale_row_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The raw sale rows that cannot be typed, kept as a quarantine table."""
+    return _stored(spark, out_root, {
+        "sale_row_rejects": staging.sale_row_rejects(_store(spark, root).raw.sale_rows)})
 
 
 def unpriced_sale_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -130,12 +142,18 @@ def user_expenses(spark: SparkSession, root: str) -> DataFrame:
     return sales.user_expenses_before_pricing(s.usable_sales, s.prices_by_isbn)
 
 
-def refresh_user_expenses(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, root).loaded_users
+def refresh_user_expenses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The users with their expenses refreshed, written as a new snapshot."""
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.write_snapshot("users", _store(spark, root).loaded_users)
+    return store.scan_table("users")
 
 
 def load_store(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    counts, _ = load.load_store(_store(spark, root), out_root or scratch_path(spark, "store"))
+    """Load the store and keep the constraint report beside its tables."""
+    out = out_root or scratch_path(spark, "store")
+    counts, report = load.load_store(_store(spark, root), out)
+    TableStore(spark, out).write_snapshot("constraint_report", report)
     return counts
 
 
@@ -254,12 +272,7 @@ def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 def invoice_lookup(spark: SparkSession, root: str,
                    invoices: Sequence[int] = DEFAULT_INVOICES) -> DataFrame:
     """All loaded sales rows of the listed invoices, with their ids."""
-    s = _store(spark, root)
-    direct = sales.lookup_invoices(s.usable_sales_keyed, s.staged_prices, s.prices_by_isbn,
-                                   list(invoices))
-    if direct is not None:
-        return direct
-    return commerce.invoice_lookup(s.sales, list(invoices))
+    return commerce.invoice_lookup(_store(spark, root).sales, list(invoices))
 
 
 def user_by_nick(spark: SparkSession, root: str, nicks: Sequence[str] = DEFAULT_NICKS) -> DataFrame:
@@ -268,8 +281,10 @@ def user_by_nick(spark: SparkSession, root: str, nicks: Sequence[str] = DEFAULT_
 
 # -- writes ------------------------------------------------------------------
 
-def discount_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, root).campaigns[0]
+def discount_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Append the campaigns' discounts; refused elements go to a quarantine table."""
+    rows, rejects = _store(spark, root).campaigns
+    return _stored(spark, out_root, {"discounts": rows, "campaign_rejects": rejects})
 
 
 def campaign_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -277,11 +292,12 @@ def campaign_rejects(spark: SparkSession, root: str) -> DataFrame:
     return commerce.campaign_rejects(s.raw.discount_requests, s.edition_facts)
 
 
-def basket_purchases(spark: SparkSession, root: str) -> DataFrame:
+def basket_purchases(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Append the baskets' sales; refused items go to a quarantine table."""
     s = _store(spark, root)
-    max_invoice, max_id = s.sales_extent
-    return commerce.basket_purchases(s.raw.basket_requests, s.users, s.edition_facts,
-                                     max_invoice, max_id)[0]
+    rows, rejects = commerce.basket_purchases(s.raw.basket_requests, s.users, s.edition_facts,
+                                              *s.sales_extent)
+    return _stored(spark, out_root, {"sales": rows, "basket_item_rejects": rejects})
 
 
 def basket_item_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -289,9 +305,12 @@ def basket_item_rejects(spark: SparkSession, root: str) -> DataFrame:
     return commerce.basket_item_rejects(s.raw.basket_requests, s.users, s.edition_facts)
 
 
-def invoice_cancellations(spark: SparkSession, root: str) -> DataFrame:
+def invoice_cancellations(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The loaded sales without the cancelled invoices, written as a new snapshot."""
     s = _store(spark, root)
-    return commerce.invoice_cancellations(s.sales, s.raw.invoice_cancels)
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.write_snapshot("sales", commerce.invoice_cancellations(s.sales, s.raw.invoice_cancels))
+    return store.scan_table("sales")
 
 
 def sales_feed_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -304,23 +323,42 @@ def sales_feed_preview(spark: SparkSession, root: str) -> DataFrame:
                                        s.edition_facts, s.discounts)
 
 
-def sales_feed_pricing(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, root).feed[0]
+def sales_feed_pricing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Append the priced feed sales; refused lines go to a quarantine table."""
+    rows, rejects = _store(spark, root).feed
+    return _stored(spark, out_root, {"sales": rows, "feed_line_rejects": rejects})
 
 
-def feed_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+def feed_line_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The feed lines that did not become sales, kept as a quarantine table."""
     s = _store(spark, root)
-    return commerce.feed_line_rejects(s.raw.feed_lines, s.edition_facts, s.users, s.discounts)
+    return _stored(spark, out_root, {"feed_line_rejects": commerce.feed_line_rejects(
+        s.raw.feed_lines, s.edition_facts, s.users, s.discounts)})
 
 
-def sales_after_writes(spark: SparkSession, root: str) -> DataFrame:
-    return _store(spark, root).sales_after_writes
+def sales_after_writes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The loaded sales, then the feed's and the baskets' added, then cancelled invoices
+    removed; every step is published in the store, and so are all refusals."""
+    s = _store(spark, root)
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.write_snapshot("sales", s.sales)
+    feed, feed_rejects = s.feed
+    store.append_tables({"sales": feed, "feed_line_rejects": feed_rejects,
+                         "campaign_rejects": s.campaigns[1]})
+    bought, basket_rejects = s.baskets
+    store.append_tables({"sales": bought, "basket_item_rejects": basket_rejects})
+    store.write_snapshot("sales", commerce.invoice_cancellations(
+        store.scan_table("sales"), s.raw.invoice_cancels))
+    return store.scan_table("sales")
 
 
-def refresh_expenses_after_writes(spark: SparkSession, root: str) -> DataFrame:
+def refresh_expenses_after_writes(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The users with expenses after the day's writes, written as a new snapshot."""
     s = _store(spark, root)
-    return sales.refresh_user_expenses(s.loaded_users,
-                                       sales.user_expenses(s.sales_after_writes_unnumbered))
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.write_snapshot("users", sales.refresh_user_expenses(
+        s.loaded_users, sales.user_expenses(s.sales_after_writes_unnumbered)))
+    return store.scan_table("users")
 
 
 # -- ratings -----------------------------------------------------------------

@@ -18,7 +18,7 @@ from tomo.session import pin
 
 
 def connected_components(members: DataFrame, edges: DataFrame, member: str = "member",
-                         hub: str = "hub", max_rounds: int = 1000) -> DataFrame:
+                         hub: str = "hub") -> DataFrame:
     """``(member, component, size)``: the least member id of each member's
     component and the component's member count. Members without edges are
     their own component."""
@@ -27,7 +27,8 @@ def connected_components(members: DataFrame, edges: DataFrame, member: str = "me
     edges = pin(edges)
     labels = pin(members.select(F.col(member).alias("m")).distinct()
                  .select("m", F.col("m").alias("label")))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         hub_label = edges.join(labels, "m").groupBy("h").agg(F.min("label").alias("hl"))
         reached = edges.join(hub_label, "h").groupBy("m").agg(F.min("hl").alias("rl"))
         spread = labels.join(reached, "m", "left").select(
@@ -38,10 +39,6 @@ def connected_components(members: DataFrame, edges: DataFrame, member: str = "me
             "m", "old", F.least("label", F.coalesce("tl", "label")).alias("label")))
         changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped.select("m", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("m").alias(member), F.col("label").alias("component"), "size")

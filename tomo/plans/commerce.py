@@ -237,9 +237,10 @@ def sales_feed_preview(parsed: DataFrame, editions: DataFrame, discounts: DataFr
 
 
 def discounted_price(list_price, discount):
-    """``list_price * (100 - discount) / 100`` rounded half away from zero to cents."""
-    exact = list_price * (F.lit(100) - discount) / F.lit(100)
-    return F.round(exact, 2).cast("decimal(12,2)")
+    """``list_price * (100 - discount) / 100`` rounded half away from zero to cents; NULL if
+    that is more than a price can hold."""
+    share = F.lit(100).cast("decimal(11,0)") - discount.cast("decimal(11,0)")
+    return F.round(list_price * share / F.lit(100), 2).try_cast("decimal(12,2)")
 
 
 def _feed_checked(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,

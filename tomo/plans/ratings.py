@@ -59,7 +59,7 @@ def rating_rejects(requests: DataFrame, books: DataFrame, editions: DataFrame) -
 
 def write_score_store(scores: DataFrame, path: str, mode: str = "append") -> None:
     """Append ratings to the score store, laid out for lookups by score and title."""
-    cluster_by_key(scores.select(*SCORE_COLUMNS), path, partition_key="score",
+    cluster_by_key(scores.select(*SCORE_COLUMNS), path, partition_key="score", tie_key="seq",
                    sort_key="title", mode=mode)
 
 
@@ -88,7 +88,7 @@ def suggestions_for(rated: DataFrame, relations: DataFrame, authors: DataFrame,
                      .join(relations.select("book_id", "author_id"), "book_id")
                      .select("seq", "author_id").distinct())
     return (rated_authors.join(author_titles(relations, authors, books), "author_id")
-            .select("seq", "author", "title").distinct())
+            .select("seq", "author", "title"))
 
 
 def score_suggestions(scores: DataFrame, relations: DataFrame, authors: DataFrame,

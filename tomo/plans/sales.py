@@ -145,40 +145,3 @@ def registered_sales_before_pricing(usable_sales: DataFrame,
     registered = usable_sales.where(F.col("user_id").isNotNull())
     priced = _priced_counts(registered, prices_by_isbn, [])
     return priced.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("num_sales"))
-
-
-# Invoice lists up to this length are looked up without numbering all sales.
-DIRECT_LOOKUP_LIMIT = 64
-
-
-def lookup_invoices(usable_sales: DataFrame, staged_prices: DataFrame,
-                    prices_by_isbn: DataFrame, invoices: list[int]) -> DataFrame | None:
-    """The ``build_sales`` rows of a short list of invoices, ids included,
-    without sorting the whole table.
-
-    A row's id is one plus the number of priced rows of smaller invoices (a
-    conditional count per listed invoice, taken per ISBN before pricing, in a
-    single scan) plus its rank inside its own invoice. Returns None for lists
-    longer than ``DIRECT_LOOKUP_LIMIT``; number the whole table for those.
-    """
-    targets = sorted({int(i) for i in invoices})
-    if len(targets) > DIRECT_LOOKUP_LIMIT:
-        return None
-    spark = usable_sales.sparkSession
-    if not targets:
-        return spark.createDataFrame([], STORE_SCHEMAS["sales"])
-    before = [F.count_if(F.col("invoiceid") < F.lit(t)).alias(f"_b{j}")
-              for j, t in enumerate(targets)]
-    per_isbn = (usable_sales.groupBy("isbn").agg(*before)
-                .join(prices_by_isbn.select("isbn", "listings"), "isbn"))
-    offsets_row = per_isbn.agg(*[F.sum(F.col(f"_b{j}") * F.col("listings")).alias(f"_b{j}")
-                                 for j in range(len(targets))]).first()
-    offsets = spark.createDataFrame(
-        [(t, int(offsets_row[f"_b{j}"] or 0)) for j, t in enumerate(targets)],
-        "invoiceid long, _offset long")
-    chosen = priced_sales(usable_sales.where(F.col("invoiceid").isin(targets)), staged_prices)
-    order = [F.col(c).asc_nulls_first() for c in SALES_ID_ORDER[1:]]
-    order += [F.col(c).asc_nulls_first() for c in chosen.columns if c == ROW_KEY]
-    rank = F.row_number().over(Window.partitionBy("invoiceid").orderBy(*order))
-    return (chosen.join(F.broadcast(offsets), "invoiceid")
-            .select((F.col("_offset") + rank).alias("id"), *SALES_COLUMNS[1:]))

@@ -17,6 +17,7 @@ import time
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,17 @@ _CATALOGUE_SCHEMA = T.StructType([
 ])
 
 
+def read_if_present(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if there is no such path. Any other read
+    error is raised: taking it for an empty table could hide or repeat data."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class TableStore:
     """Snapshot tables under ``root``; ``root`` must be reachable by every executor."""
 
@@ -38,11 +50,7 @@ class TableStore:
 
     # -- catalogue -----------------------------------------------------------
     def _catalogue(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_CATALOGUE_SCHEMA).parquet(
-                f"{self.root}/{CATALOGUE}")
-        except Exception:
-            return None
+        return read_if_present(self.spark, _CATALOGUE_SCHEMA, f"{self.root}/{CATALOGUE}")
 
     def current_paths(self) -> dict[str, list[str] | None]:
         """Folders of the latest published state of each table (None when dropped)."""
@@ -113,6 +121,19 @@ class TableStore:
         df.to(schema).write.parquet(path)
         self.publish({name: folders + [path]})
 
+    def append_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables, creating those that are missing, and publish all at
+        once."""
+        current, paths = self.current_paths(), {}
+        for name, df in tables.items():
+            folders = current.get(name) or []
+            if folders:
+                df = df.to(self.spark.read.parquet(folders[0]).schema)
+            path = self.new_snapshot_path(name)
+            df.write.parquet(path)
+            paths[name] = [*folders, path]
+        self.publish(paths)
+
     def scan_table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read the current state, optionally projecting columns (pruned at the
         Parquet scan)."""

@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("batch_id", T.LongType()),
-                         T.StructField("attempt", T.StringType())])
+from tomo.sources.store import read_if_present
+
+_BATCH = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+# A commit also holds the greatest numbers given so far, for the next batch to continue.
+_COMMITS = T.StructType([*_BATCH, T.StructField("last_id", T.LongType()),
+                         T.StructField("last_invoice", T.LongType())])
 
 
 class BatchSink:
@@ -27,10 +31,18 @@ class BatchSink:
         self.root = root.rstrip("/")
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], _COMMITS)
+        commits = read_if_present(self.spark, _COMMITS, f"{self.root}/_commits")
+        return self.spark.createDataFrame([], _COMMITS) if commits is None else commits
+
+    def last_numbers(self) -> tuple[int, int]:
+        """The greatest id and invoice number of all committed batches, 0 if none."""
+        row = self._commits().agg(F.max("last_id"), F.max("last_invoice")).first()
+        return row[0] or 0, row[1] or 0
+
+    def _numbers(self, name: str, batch_id: int, attempt: str) -> tuple[int | None, int | None]:
+        rows = self.spark.read.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
+        invoice = F.max("invoiceid") if "invoiceid" in rows.columns else F.lit(None)
+        return tuple(rows.agg(F.max("id"), invoice).first())
 
     def is_committed(self, batch_id: int) -> bool:
         return self._commits().where(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -47,20 +59,22 @@ class BatchSink:
             df.write.parquet(path)
             return
         keys = [k for k in (partition_by, sort_by) if k]
-        (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        # Ranging on the other columns too splits a hot key over several tasks.
+        (df.repartitionByRange(*keys, *[c for c in df.columns if c not in keys]).sortWithinPartitions(*keys)
          .write.partitionBy(partition_by).parquet(path))
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        (self.spark.createDataFrame([(batch_id, attempt)], _COMMITS).coalesce(1)
+    def commit(self, batch_id: int, attempt: str, numbered: str | None = None) -> None:
+        """Publish a batch. ``numbered`` names the output whose ids the next batch continues."""
+        numbers = self._numbers(numbered, batch_id, attempt) if numbered else (None, None)
+        (self.spark.createDataFrame([(batch_id, attempt, *numbers)], _COMMITS).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """All committed rows of one output, in ``schema``."""
-        full = T.StructType(list(schema.fields) + list(_COMMITS.fields))
-        try:
-            rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except Exception:
+        full = T.StructType(list(schema.fields) + _BATCH)
+        rows = read_if_present(self.spark, full, f"{self.root}/{name}")
+        if rows is None:
             return self.spark.createDataFrame([], schema)
-        committed = self._commits().distinct()
+        committed = self._commits().select("batch_id", "attempt").distinct()
         return rows.join(committed, ["batch_id", "attempt"], "left_semi").select(
             *[f.name for f in schema.fields])

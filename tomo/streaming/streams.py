@@ -3,9 +3,8 @@
 Each stream reads newly arrived request files, joins every micro-batch to fixed
 lookup tables (books, editions, users, discounts) and writes accepted rows and
 refusals through a ``BatchSink``. The batch logic is exactly the batch job's,
-applied to the micro-batch. Ids and invoice numbers are made unique across
-batches by giving batch ``n`` the block starting at ``base + n * BATCH_STRIDE``;
-inside a batch they are consecutive. No watermark is set: a request that
+applied to the micro-batch. Every commit holds the greatest id and invoice number given
+so far, and the next batch continues from there. No watermark is set: a request that
 arrives late is processed like any other.
 
 ``on_batch`` (optional) is called with the batch id after a batch's outputs are
@@ -24,9 +23,6 @@ from tomo.plans import commerce, ratings
 from tomo.schemas import REQUEST_LAYOUTS
 from tomo.streaming.sink import BatchSink
 
-# Ids per micro-batch block; a batch may hold up to 2^32 rows.
-BATCH_STRIDE = 1 << 32
-
 
 def read_requests_stream(spark: SparkSession, path: str, name: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,17 +38,18 @@ LAYOUTS = {"scores": ("score", "title")}
 
 
 def _start(source: DataFrame, sink: BatchSink, process: Callable, checkpoint: str,
-           available_now: bool, on_batch: Callable[[int], None] | None) -> StreamingQuery:
+           available_now: bool, on_batch: Callable[[int], None] | None,
+           numbered: str | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         if sink.is_committed(batch_id):
             return
         attempt = sink.new_attempt()
-        for name, df in process(batch, batch_id).items():
+        for name, df in process(batch, *sink.last_numbers()).items():
             partition_by, sort_by = LAYOUTS.get(name, (None, None))
             sink.write(name, batch_id, attempt, df, partition_by, sort_by)
         if on_batch is not None:
             on_batch(batch_id)
-        sink.commit(batch_id, attempt)
+        sink.commit(batch_id, attempt, numbered)
 
     writer = source.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = (writer.trigger(availableNow=True) if available_now
@@ -65,7 +62,7 @@ def start_rating_stream(spark: SparkSession, source: str, books: DataFrame, edit
                         available_now: bool = True,
                         on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Accept rating requests into ``scores``; refusals go to ``rejects``."""
-    def process(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def process(batch: DataFrame, last_id: int, last_invoice: int) -> dict[str, DataFrame]:
         accepted, rejects = ratings.rating_intake(batch, books, editions)
         return {"scores": accepted, "rejects": rejects}
 
@@ -79,14 +76,14 @@ def start_feed_stream(spark: SparkSession, source: str, editions: DataFrame, use
                       max_files_per_trigger: int | None = None, available_now: bool = True,
                       on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Price arriving feed lines into ``sales``; refused lines go to ``rejects``."""
-    def process(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def process(batch: DataFrame, last_id: int, last_invoice: int) -> dict[str, DataFrame]:
         rows, rejects = commerce.sales_feed_pricing(
-            batch, editions, users, discounts, max_sales_id + batch_id * BATCH_STRIDE)
+            batch, editions, users, discounts, max(max_sales_id, last_id))
         return {"sales": rows, "rejects": rejects}
 
     stream = read_requests_stream(spark, source, "feed_lines", max_files_per_trigger)
     return _start(stream, BatchSink(spark, sink_root), process, checkpoint, available_now,
-                  on_batch)
+                  on_batch, numbered="sales")
 
 
 def start_basket_stream(spark: SparkSession, source: str, users: DataFrame, editions: DataFrame,
@@ -94,15 +91,15 @@ def start_basket_stream(spark: SparkSession, source: str, users: DataFrame, edit
                         max_files_per_trigger: int | None = None, available_now: bool = True,
                         on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Record arriving baskets into ``sales``; refused items go to ``rejects``."""
-    def process(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
-        block = batch_id * BATCH_STRIDE
+    def process(batch: DataFrame, last_id: int, last_invoice: int) -> dict[str, DataFrame]:
         rows, rejects = commerce.basket_purchases(batch, users, editions,
-                                                  max_invoice + block, max_sales_id + block)
+                                                  max(max_invoice, last_invoice),
+                                                  max(max_sales_id, last_id))
         return {"sales": rows, "rejects": rejects}
 
     stream = read_requests_stream(spark, source, "basket_requests", max_files_per_trigger)
     return _start(stream, BatchSink(spark, sink_root), process, checkpoint, available_now,
-                  on_batch)
+                  on_batch, numbered="sales")
 
 
 def start_campaign_stream(spark: SparkSession, source: str, editions: DataFrame, sink_root: str,
@@ -110,11 +107,11 @@ def start_campaign_stream(spark: SparkSession, source: str, editions: DataFrame,
                           available_now: bool = True,
                           on_batch: Callable[[int], None] | None = None) -> StreamingQuery:
     """Turn arriving campaigns into ``discounts``; refused elements go to ``rejects``."""
-    def process(batch: DataFrame, batch_id: int) -> dict[str, DataFrame]:
+    def process(batch: DataFrame, last_id: int, last_invoice: int) -> dict[str, DataFrame]:
         rows, rejects = commerce.discount_campaigns(batch, editions,
-                                                    start=1 + batch_id * BATCH_STRIDE)
+                                                    start=1 + last_id)
         return {"discounts": rows, "rejects": rejects}
 
     stream = read_requests_stream(spark, source, "discount_requests", max_files_per_trigger)
     return _start(stream, BatchSink(spark, sink_root), process, checkpoint, available_now,
-                  on_batch)
+                  on_batch, numbered="discounts")
