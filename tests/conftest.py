@@ -14,7 +14,8 @@ import pytest
 from tomo import build_session
 
 RAW_TABLES = ["book_rows", "price_rows", "user_rows", "sale_rows", "feed_lines",
-              "rating_requests", "discount_requests", "basket_requests", "invoice_cancels"]
+              "rating_requests", "discount_requests", "basket_requests", "invoice_cancels",
+              "new_price_rows", "old_edition_rows", "old_copy_rows", "old_sale_rows"]
 
 
 def data_root() -> Path:

@@ -120,6 +120,11 @@ class Bookstore:
                                         F.sum("discounted").alias("discounted"),
                                         F.sum("revenue").alias("revenue"))
 
+    @cached_property
+    def registered_sales(self) -> DataFrame:
+        """How many loaded sales have a known buyer."""
+        return sales.registered_sales_before_pricing(self.usable_sales, self.prices_by_isbn)
+
     @cached_property
     def sales(self) -> DataFrame:
         """The loaded sales with consecutive ids."""
@@ -139,8 +144,7 @@ class Bookstore:
     @cached_property
     def loaded_users(self) -> DataFrame:
         """Users with expenses refreshed from the loaded sales."""
-        totals = sales.user_expenses_before_pricing(self.usable_sales, self.prices_by_isbn)
-        return sales.refresh_user_expenses(self.users, totals)
+        return sales.refresh_user_expenses(self.users, sales.user_expenses(self.priced_sales))
 
     # -- writes --------------------------------------------------------------
     @cached_property
@@ -168,12 +172,6 @@ class Bookstore:
         return commerce.sales_feed_pricing(self.raw.feed_lines, self.edition_facts, self.users,
                                            self.discounts, None)[0]
 
-    @cached_property
-    def sales_with_feed(self) -> DataFrame:
-        """Loaded sales plus feed sales, without ids (for aggregate reports)."""
-        base = self.priced_sales.select(*SALES_COLUMNS[1:])
-        return base.unionByName(self.feed_unnumbered.select(*SALES_COLUMNS[1:]))
-
     @cached_property
     def baskets(self) -> tuple[DataFrame, DataFrame]:
         """Basket purchases numbered after the loaded and feed sales."""

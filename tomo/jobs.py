@@ -1,6 +1,7 @@
 """Ready-to-run jobs: each takes a session and the folder of one delivery of raw
 tables (``book_rows``, ``price_rows``, ``user_rows``, ``sale_rows`` and the
-request tables, one Parquet table each) and returns its result DataFrame.
+request tables, one Parquet table each) and returns its result DataFrame. Reports also
+take a loaded ``TableStore`` in place of the folder and then read its tables.
 
 Report parameters default to values of the store's own catalogue and can be
 passed by keyword. Jobs that write (the load, the streams) write under
@@ -16,10 +17,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomo.bookstore import Bookstore
 from tomo.operators import lookup_by_key
-from tomo.plans import catalog, commerce, daily, load, ratings, reports, sales, staging
+from tomo.plans import (
+    catalog,
+    commerce,
+    daily,
+    legacy,
+    load,
+    names,
+    ratings,
+    reports,
+    sales,
+    staging,
+)
 from tomo.schemas import STORE_SCHEMAS
 from tomo.session import pin, scratch_path
 from tomo.sources import TableStore
+from tomo.stored import StoredBookstore
 from tomo.streaming import (
     BatchSink,
     start_basket_stream,
@@ -39,7 +52,9 @@ DEFAULT_INVOICES = (1, 2, 277, 12000970, -5)
 DEFAULT_NICKS = ("magnieto20", "nilsroble20", "diegabaro20", "no-such-nick")
 
 
-def _store(spark: SparkSession, root: str) -> Bookstore:
+def _store(spark: SparkSession, root: str | TableStore) -> Bookstore | StoredBookstore:
+    if isinstance(root, TableStore):
+        return StoredBookstore(root)
     return Bookstore.from_folder(spark, root)
 
 
@@ -139,7 +154,7 @@ def edition_lookup(spark: SparkSession, root: str,
 
 def user_expenses(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return sales.user_expenses_before_pricing(s.usable_sales, s.prices_by_isbn)
+    return sales.user_expenses(s.priced_sales)
 
 
 def refresh_user_expenses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -177,32 +192,30 @@ def title_editions(spark: SparkSession, root: str, title: str = DEFAULT_TITLE) -
 def author_units_sold(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
     return reports.author_units_sold(
-        s.priced_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
+        s.isbn_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def author_discounted_units(spark: SparkSession, root: str,
                             author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
-    # Loaded sales never carry a discount; only feed sales can.
     return reports.author_discounted_units(
-        s.feed_unnumbered, reports.author_isbns(s.relation_keys, s.edition_facts, author))
+        s.isbn_sales_with_feed, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def author_revenue(spark: SparkSession, root: str, author: str = DEFAULT_AUTHOR) -> DataFrame:
     s = _store(spark, root)
     return reports.author_revenue(
-        s.priced_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
+        s.isbn_sales, reports.author_isbns(s.relation_keys, s.edition_facts, author))
 
 
 def publisher_revenue(spark: SparkSession, root: str,
                       publisher: str = DEFAULT_PUBLISHER) -> DataFrame:
     s = _store(spark, root)
-    return reports.publisher_revenue(s.priced_sales, s.edition_facts, publisher)
+    return reports.publisher_revenue(s.isbn_sales, s.edition_facts, publisher)
 
 
 def registered_sales(spark: SparkSession, root: str) -> DataFrame:
-    s = _store(spark, root)
-    return sales.registered_sales_before_pricing(s.usable_sales, s.prices_by_isbn)
+    return _store(spark, root).registered_sales
 
 
 def language_buyers(spark: SparkSession, root: str, language: str = DEFAULT_LANGUAGE) -> DataFrame:
@@ -213,7 +226,7 @@ def language_buyers(spark: SparkSession, root: str, language: str = DEFAULT_LANG
 def language_revenue(spark: SparkSession, root: str,
                      language: str = DEFAULT_LANGUAGE) -> DataFrame:
     s = _store(spark, root)
-    return reports.language_revenue(s.priced_sales, s.edition_facts, language)
+    return reports.language_revenue(s.isbn_sales, s.edition_facts, language)
 
 
 def publisher_discount_periods(spark: SparkSession, root: str,
@@ -261,7 +274,7 @@ def editions_by_title(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return sales.invoice_totals_before_pricing(s.usable_sales, s.prices_by_isbn)
+    return sales.invoice_totals(s.priced_sales)
 
 
 def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
@@ -367,37 +380,59 @@ def rating_intake(spark: SparkSession, root: str, out_root: str | None = None) -
     """Accept the delivery's ratings into a score store laid out by score and
     sorted by title (refusals go to a quarantine table beside it); returns
     the stored ratings."""
-    accepted, rejects = _store(spark, root).rating_intake
-    out = out_root or scratch_path(spark, "scores")
+    return _store_ratings(_store(spark, root), out_root)
+
+
+def _store_ratings(s: Bookstore, out_root: str | None = None) -> DataFrame:
+    accepted, rejects = s.rating_intake
+    out = out_root or scratch_path(s.spark, "scores")
     ratings.write_score_store(accepted, f"{out}/scores")
     rejects.write.mode("append").parquet(f"{out}/rating_rejects")
-    return spark.read.parquet(f"{out}/scores").select(*ratings.SCORE_COLUMNS)
+    return ratings.read_score_store(s.spark, f"{out}/scores")
+
+
+def _scores(s: Bookstore, score_root: str | None) -> DataFrame:
+    """The ratings that ``rating_intake`` stored under ``score_root``; without one, those of the
+    delivery are stored first."""
+    if score_root:
+        return ratings.read_score_store(s.spark, f"{score_root}/scores")
+    return _store_ratings(s)
 
 
 def rating_rejects(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, root).rating_intake[1]
 
 
-def score_lookup(spark: SparkSession, root: str, score: int = DEFAULT_SCORE) -> DataFrame:
-    return ratings.score_lookup(_store(spark, root).scores, score)
+def score_lookup(spark: SparkSession, root: str, score: int = DEFAULT_SCORE,
+                 score_root: str | None = None) -> DataFrame:
+    return ratings.score_lookup(_scores(_store(spark, root), score_root), score)
+
+
+def score_suggestions(spark: SparkSession, root: str, score: int = DEFAULT_SCORE,
+                      score_root: str | None = None) -> DataFrame:
+    s = _store(spark, root)
+    return ratings.score_suggestions(_scores(s, score_root), s.relation_pairs, s.authors, s.books,
+                                     score)
 
 
-def score_suggestions(spark: SparkSession, root: str, score: int = DEFAULT_SCORE) -> DataFrame:
+def rating_suggestions_all(spark: SparkSession, root: str, score_root: str | None = None) -> DataFrame:
     s = _store(spark, root)
-    return ratings.score_suggestions(s.scores, s.relation_pairs, s.authors, s.books, score)
+    return ratings.rating_suggestions_all(_scores(s, score_root), s.relation_pairs, s.authors, s.books)
 
 
-def rating_suggestions_all(spark: SparkSession, root: str) -> DataFrame:
+def best_rated_suggestions(spark: SparkSession, root: str, score_root: str | None = None) -> DataFrame:
+    """For every rated title, the ten best-rated other titles of its authors."""
     s = _store(spark, root)
-    return ratings.rating_suggestions_all(s.scores, s.relation_pairs, s.authors, s.books)
+    return ratings.best_rated_suggestions(_scores(s, score_root), s.relation_pairs, s.books)
 
 
-def title_score_matches(spark: SparkSession, root: str, title: str = DEFAULT_TITLE) -> DataFrame:
-    return ratings.title_score_matches(_store(spark, root).scores, title)
+def title_score_matches(spark: SparkSession, root: str, title: str = DEFAULT_TITLE,
+                        score_root: str | None = None) -> DataFrame:
+    return ratings.title_score_matches(_scores(_store(spark, root), score_root), title)
 
 
-def ratings_per_score(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.ratings_per_score(_store(spark, root).scores)
+def ratings_per_score(spark: SparkSession, root: str, score_root: str | None = None) -> DataFrame:
+    return ratings.ratings_per_score(_scores(_store(spark, root), score_root))
 
 
 # -- streams -----------------------------------------------------------------
@@ -476,3 +511,63 @@ def day_writes(spark: SparkSession, root: str, out_root: str | None = None) -> D
     s = _store(spark, root)
     load.load_store(s, out)
     return daily.apply_day_writes(s.raw, TableStore(spark, out))
+
+
+def store_report_run(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Load the delivery, apply the day's writes, then run the standard reports on the stored
+    tables for every title, author, publisher and language; the results are stored too."""
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    s = _store(spark, root)
+    load.load_store(s, store.root)
+    daily.apply_day_writes(s.raw, store)
+    store.write_snapshot("report_rows", reports.standard_reports(StoredBookstore(store),
+                                                                 DEFAULT_PATTERN))
+    return store.scan_table("report_rows")
+
+
+def user_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per registered user and month."""
+    return sales.user_spend_by_month(_store(spark, root).priced_sales)
+
+
+def discount_date_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Feed sales charged with another discount than the one valid on their date."""
+    s = _store(spark, root)
+    return commerce.discount_date_audit(s.raw.feed_lines, s.edition_facts, s.users, s.discounts)
+
+
+def author_variant_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Author names that are probably spellings of one person."""
+    return names.author_variant_pairs(_store(spark, root).authors)
+
+
+# -- the next price list --------------------------------------------------------
+
+def edition_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """ISBNs whose price differs between the price list and the next one."""
+    s = _store(spark, root)
+    return catalog.edition_price_changes(s.staged_prices,
+                                         staging.stage_price_rows(s.raw.new_price_rows))
+
+
+def price_list_update(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Apply the next price list to the stored editions (those of the delivery if the store has
+    none); returns the new ones with what changed. Stored sales keep their prices."""
+    s = _store(spark, root)
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    if not store.exists("editions"):
+        store.write_snapshot("editions", s.editions)
+    before = store.scan_table("editions")
+    store.write_snapshot("editions", catalog.update_editions(
+        before, staging.stage_price_rows(s.raw.new_price_rows), s.staged_books, s.books_by_isbn,
+        s.book_groups))
+    return catalog.edition_changes(before, store.scan_table("editions"))
+
+
+# -- the older per-copy store ---------------------------------------------------
+
+def copy_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Copies held, sold and left of every edition of the per-copy store."""
+    tables = [spark.read.parquet(f"{root}/old_{name}_rows.parquet")
+              for name in ("edition", "copy", "sale")]
+    return legacy.copy_stock(*tables)

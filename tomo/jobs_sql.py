@@ -12,7 +12,7 @@ from __future__ import annotations
 from tomo import jobs
 from tomo.functions import DEFAULT_AUTHOR_RULES
 from tomo.plans.store_sql import _quote as q
-from tomo.plans.store_sql import rules_sql, strict_long_sql, with_store
+from tomo.plans.store_sql import price_sql, rules_sql, strict_long_sql, with_store
 
 SALES_COLS = "id, invoiceid, user_id, isbn, price, discount_id, payment_method, sale_date"
 
@@ -260,3 +260,68 @@ SELECT CAST(date_trunc('month', sale_date) AS DATE) AS month, count(*) AS units,
        count(DISTINCT invoiceid) AS invoices, count(DISTINCT user_id) AS buyers,
        CAST(sum(price) AS DECIMAL(22,2)) AS revenue
 FROM priced_sales GROUP BY 1""")
+USER_SPEND_BY_MONTH_SQL = with_store("""
+SELECT user_id, CAST(date_trunc('month', sale_date) AS DATE) AS month,
+       CAST(sum(price) AS DECIMAL(22,2)) AS spend
+FROM priced_sales WHERE user_id IS NOT NULL GROUP BY 1, 2""")
+DISCOUNT_DATE_AUDIT_SQL = with_store("""
+SELECT file_name, line_no, isbn, sale_date, discount_id, price, due_discount_id,
+       CASE WHEN due_discount_id IS NULL THEN list_price
+            ELSE CAST(CAST(sign(due_n) * ((abs(due_n) + 50) // 100) AS DECIMAL(18,2)) * 0.01
+                      AS DECIMAL(12,2)) END AS due_price
+FROM (SELECT c.*, v.id AS due_discount_id,
+             CASE WHEN c.discount_id IS NULL THEN c.list_price
+                  ELSE CAST(CAST(sign(c.n) * ((abs(c.n) + 50) // 100) AS DECIMAL(18,2)) * 0.01
+                            AS DECIMAL(12,2)) END AS price,
+             CAST(round(c.list_price * 100) AS BIGINT) * (100 - v.discount) AS due_n
+      FROM feed_cents c
+      LEFT JOIN discounts v ON v.id = (
+        SELECT min(d.id) FROM discounts d
+        WHERE d.isbn = c.isbn AND c.sale_date BETWEEN d.start_date AND d.end_date)
+      WHERE c.why IS NULL)
+WHERE discount_id IS DISTINCT FROM due_discount_id""")
+BEST_RATED_SUGGESTIONS_SQL = with_store("""
+SELECT title, CAST(rank AS INTEGER) AS rank, suggestion, mean_score, ratings
+FROM (SELECT *, row_number() OVER (PARTITION BY title ORDER BY mean_score DESC, ratings DESC,
+                                   suggestion) AS rank
+      FROM (SELECT DISTINCT r.title, c.title AS suggestion, c.mean_score, c.ratings
+            FROM rated r JOIN relations a ON a.book_id = r.book_id
+            JOIN relations b ON b.author_id = a.author_id
+            JOIN books k ON k.id = b.book_id
+            JOIN rated c ON c.title = k.title AND c.title <> r.title))
+WHERE rank <= 10""", """
+rated AS (SELECT title, min(book_id) AS book_id, avg(score) AS mean_score, count(*) AS ratings
+          FROM scores GROUP BY title)""")
+
+_NEW_PRICES = f"""
+new_prices AS (
+  SELECT rtrim(isbn) AS isbn, min({price_sql('price')}) AS price
+  FROM new_price_rows WHERE isbn <> 'ISBN' GROUP BY 1),
+old_prices AS (SELECT isbn, min(price) AS price FROM staged_prices GROUP BY isbn)"""
+EDITION_PRICE_CHANGES_SQL = with_store("""
+SELECT isbn, o.price AS old_price, n.price AS new_price
+FROM old_prices o JOIN new_prices n USING (isbn) WHERE o.price IS DISTINCT FROM n.price""",
+                                       _NEW_PRICES)
+PRICE_LIST_UPDATE_SQL = with_store("""
+SELECT m.isbn, m.book_id, m.editorial_name, m.language, p.price, m.info,
+       CASE WHEN e.isbn IS NULL THEN 'added' WHEN e.price IS DISTINCT FROM p.price THEN 'repriced'
+            ELSE 'unchanged' END AS change
+FROM (SELECT s.isbn, min(b.id) AS book_id, min(s.editorial) AS editorial_name,
+             min(s.language) AS language, min(s.format) AS info
+      FROM staged_books s
+      JOIN books b ON b.title = s.book_name AND b.publication_date = s.publication_date
+      WHERE s.isbn IS NOT NULL GROUP BY s.isbn) m
+JOIN merged p ON p.isbn = m.isbn
+LEFT JOIN editions e ON e.isbn = m.isbn""", _NEW_PRICES + """,
+merged AS (SELECT * FROM new_prices UNION ALL
+           SELECT * FROM old_prices WHERE isbn NOT IN (SELECT isbn FROM new_prices))""")
+COPY_STOCK_SQL = """
+WITH copies AS (
+  SELECT rtrim(c.edition_id) AS isbn,
+         (SELECT count(*) FROM old_sale_rows s WHERE s.product_id = c.product_id) AS times
+  FROM old_copy_rows c)
+SELECT i.isbn, count(c.isbn) AS copies, count(*) FILTER (c.times >= 1) AS sold,
+       count(c.isbn) - count(*) FILTER (c.times >= 1) AS in_stock,
+       count(*) FILTER (c.times >= 2) AS resold
+FROM (SELECT rtrim(isbn) AS isbn FROM old_edition_rows UNION SELECT isbn FROM copies) i
+LEFT JOIN copies c ON c.isbn = i.isbn GROUP BY i.isbn"""

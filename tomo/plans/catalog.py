@@ -91,12 +91,11 @@ def build_relations(pairs: DataFrame) -> DataFrame:
 
 
 def price_groups(staged_prices: DataFrame) -> DataFrame:
-    """Per listed ISBN: the least non-null price, the number of listings, how
-    many of them carry a price, and the exact sum of their prices."""
+    """Per listed ISBN: the least non-null price, the number of listings and the exact sum
+    of their prices."""
     return staged_prices.groupBy("isbn").agg(
         F.min("price").alias("price"),
         F.count(F.lit(1)).alias("listings"),
-        F.count("price").alias("priced_listings"),
         F.sum("price").alias("price_sum"))
 
 
@@ -194,3 +193,33 @@ def coauthor_groups(authors: DataFrame, relations: DataFrame) -> DataFrame:
     return groups.select(F.col("member").alias("author_id"),
                          F.col("component").alias("group_id"),
                          F.col("size").alias("group_size"))
+
+
+def edition_price_changes(old_prices: DataFrame, new_prices: DataFrame) -> DataFrame:
+    """ISBNs in both staged price lists whose least price differs; a price and none differ."""
+    old = price_groups(old_prices).select("isbn", F.col("price").alias("old_price"))
+    new = price_groups(new_prices).select("isbn", F.col("price").alias("new_price"))
+    return old.join(new, "isbn").where(~F.col("old_price").eqNullSafe(F.col("new_price")))
+
+
+def update_editions(editions: DataFrame, new_prices: DataFrame, staged_books: DataFrame,
+                    books_by_isbn: DataFrame, groups: DataFrame) -> DataFrame:
+    """Editions after the next staged price list: listed ones take its price, even none, and
+    catalogue ISBNs that are listed for the first time become editions."""
+    listed = price_groups(new_prices).select(
+        "isbn", F.col("price").alias("_price"), F.lit(True).alias("_listed"))
+    kept = editions.join(listed, "isbn", "left").select(*[
+        F.when(F.col("_listed"), F.col("_price")).otherwise(F.col("price")).alias(c)
+        if c == "price" else c for c in editions.columns])
+    unknown = new_prices.join(editions.select("isbn"), "isbn", "left_anti")
+    added = build_editions(edition_facts(staged_books, unknown, groups), books_by_isbn)
+    return kept.unionByName(added)
+
+
+def edition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The editions ``after`` an update with ``change``: added, repriced or unchanged."""
+    old = before.select("isbn", F.col("price").alias("_price"), F.lit(True).alias("_held"))
+    return after.join(old, "isbn", "left").select(
+        *after.columns, F.when(F.col("_held").isNull(), "added")
+        .when(~F.col("price").eqNullSafe(F.col("_price")), "repriced")
+        .otherwise("unchanged").alias("change"))

@@ -243,6 +243,12 @@ def discounted_price(list_price, discount):
     return F.round(list_price * share / F.lit(100), 2).try_cast("decimal(12,2)")
 
 
+def charged_price(discount_id: str, discount: str):
+    """The list price, reduced if there is a discount."""
+    return F.when(F.col(discount_id).isNull(), F.col("list_price")).otherwise(
+        discounted_price(F.col("list_price"), F.col(discount))).cast("decimal(12,2)")
+
+
 def _feed_checked(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
                   discounts: DataFrame, respect_validity: bool = False) -> DataFrame:
     parsed = _parse_feed(feed_lines)
@@ -274,9 +280,7 @@ def sales_feed_pricing(feed_lines: DataFrame, editions: DataFrame, users: DataFr
     checked = _feed_checked(feed_lines, editions, users, discounts, respect_validity)
     accepted = checked.where(F.col("why").isNull()).select(
         "file_name", "line_no", "invoiceid", "user_id", "isbn", "sale_date", "discount_id",
-        F.when(F.col("discount_id").isNull(), F.col("list_price"))
-        .otherwise(discounted_price(F.col("list_price"), F.col("discount")))
-        .cast("decimal(12,2)").alias("price"))
+        charged_price("discount_id", "discount").alias("price"))
     if max_id is None:
         numbered = accepted.withColumn("id", F.lit(None).cast("bigint"))
     else:
@@ -296,3 +300,23 @@ def feed_line_rejects(feed_lines: DataFrame, editions: DataFrame, users: DataFra
                       discounts: DataFrame) -> DataFrame:
     """Feed lines that did not become sales, with the reason."""
     return feed_rejects_of(_feed_checked(feed_lines, editions, users, discounts))
+
+
+def discount_date_audit(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
+                        discounts: DataFrame) -> DataFrame:
+    """Feed sales whose discount is not the one due: the first of their edition that was valid
+    on the sale date. Discounts are looked up once for each edition and date, however often it
+    was sold that day."""
+    sold = _feed_checked(feed_lines, editions, users, discounts).where("why is null").select(
+        "file_name", "line_no", "isbn", "sale_date", "discount_id", "list_price",
+        charged_price("discount_id", "discount").alias("price"))
+    valid = discounts.select("isbn", F.col("id").alias("_id"), F.col("discount").alias("_percent"),
+                             "start_date", "end_date")
+    due = (sold.select("isbn", "sale_date").distinct().join(valid, "isbn")
+           .where(F.col("sale_date").between(F.col("start_date"), F.col("end_date")))
+           .groupBy("isbn", "sale_date")
+           .agg(F.min("_id").alias("due_discount_id"), F.min_by("_percent", "_id").alias("_percent")))
+    return sold.join(due, ["isbn", "sale_date"], "left").where(
+        ~F.col("discount_id").eqNullSafe(F.col("due_discount_id"))).select(
+        "file_name", "line_no", "isbn", "sale_date", "discount_id", "price", "due_discount_id",
+        charged_price("due_discount_id", "_percent").alias("due_price"))

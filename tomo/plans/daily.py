@@ -1,10 +1,11 @@
 """The day's writes applied to a loaded store.
 
 After the nightly load, a day brings discount campaigns, sales feed files,
-purchase baskets and invoice cancellations. ``apply_day_writes`` reads the
-current snapshots of the store, applies them in that order and publishes each
-step's result as a new snapshot (the one being read is never overwritten);
-refused items of every step go to quarantine tables beside the store.
+purchase baskets and invoice cancellations. ``apply_day_writes`` applies them in
+that order to the current snapshots. The sales are written once, with everything
+added and cancelled, and all tables are published together at the end with a note of
+the delivery: a run that stops half-way changes nothing, and a delivery that was
+applied already is not applied again. Refused items go to quarantine tables.
 """
 
 from __future__ import annotations
@@ -17,55 +18,58 @@ from tomo.plans import commerce, sales
 from tomo.schemas import SALES_COLUMNS
 from tomo.sources import RawTables, TableStore
 
+DAY_TABLES = ["discounts", "campaign_rejects", "sales", "feed_line_rejects",
+              "basket_item_rejects", "users"]
+APPLIED = "applied_deliveries"
 
-def _max_id(df: DataFrame) -> int:
-    return int(df.agg(F.max("id").alias("m")).first()["m"] or 0)
 
-
-def apply_day_writes(raw: RawTables, store: TableStore) -> DataFrame:
-    """Apply one delivery's requests to the store; returns ``(table_name,
-    row_count)`` for every table written."""
+def apply_day_writes(raw: RawTables, store: TableStore, delivery: str | None = None) -> DataFrame:
+    """Apply one delivery's requests to the store, once for each ``delivery`` (its name, by
+    default its folder); returns ``(table_name, row_count)`` for every table of the day."""
     spark = raw.spark
-    editions = store.scan_table("editions")
-    users = store.scan_table("users")
-    written: dict[str, str] = {}
+    delivery = delivery or raw.root
+    applied = store.exists(APPLIED) and not store.scan_table(APPLIED).where(
+        F.col("delivery") == delivery).isEmpty()
+    if not applied:
+        _apply(raw, store, delivery)
+    counts = [(name, store.scan_table(name).count()) for name in DAY_TABLES]
+    schema = T.StructType([T.StructField("table_name", T.StringType()),
+                           T.StructField("row_count", T.LongType())])
+    return spark.createDataFrame(counts, schema)
 
-    def publish(name: str, df: DataFrame) -> DataFrame:
-        written[name] = store.write_snapshot(name, df)
-        return store.scan_table(name)
 
-    # Discount campaigns: appended after the stored discounts' ids.
-    discounts = store.scan_table("discounts")
+def _apply(raw: RawTables, store: TableStore, delivery: str) -> None:
+    spark = raw.spark
+    editions, users = store.scan_table("editions"), store.scan_table("users")
+    discounts, current = store.scan_table("discounts"), store.scan_table("sales")
+
+    last = discounts.agg(F.max("id")).first()[0] or 0
     new_discounts, campaign_rejects = commerce.discount_campaigns(
-        raw.discount_requests, editions, start=_max_id(discounts) + 1)
-    store.append_rows("discounts", new_discounts)
-    written["discounts"] = store.current_paths()["discounts"]
-    publish("campaign_rejects", campaign_rejects)
-    discounts = store.scan_table("discounts")
+        raw.discount_requests, editions, start=last + 1)
 
     # Feed sales, priced with the first discount of each edition.
-    current = store.scan_table("sales")
     max_invoice, max_id = sales.max_invoice_and_id(current)
-    feed, feed_rejects = commerce.sales_feed_pricing(raw.feed_lines, editions, users,
-                                                     discounts, max_id)
-    current = publish("sales", current.unionByName(feed.select(*SALES_COLUMNS)))
-    publish("feed_line_rejects", feed_rejects)
+    feed, feed_rejects = commerce.sales_feed_pricing(
+        raw.feed_lines, editions, users, discounts.unionByName(new_discounts), max_id)
 
     # Purchases, numbered after everything recorded so far.
-    max_invoice, max_id = sales.max_invoice_and_id(current)
-    bought, basket_rejects = commerce.basket_purchases(raw.basket_requests, users, editions,
-                                                       max_invoice, max_id)
-    current = publish("sales", current.unionByName(bought.select(*SALES_COLUMNS)))
-    publish("basket_item_rejects", basket_rejects)
-
-    # Cancellations, then the users' refreshed expenses.
-    current = publish("sales", commerce.invoice_cancellations(current, raw.invoice_cancels))
-    publish("users", sales.refresh_user_expenses(users, sales.user_expenses(current)))
-
-    counts = [(name, store.scan_table(name).count()) for name in written]
-    schema = T.StructType([T.StructField("table_name", T.StringType()),
-                           T.StructField("row_count", T.LongType())])
-    return spark.createDataFrame(counts, schema)
-
-
-__all__ = ["apply_day_writes"]
+    feed_invoice, feed_id = sales.max_invoice_and_id(feed)
+    bought, basket_rejects = commerce.basket_purchases(
+        raw.basket_requests, users, editions, max(max_invoice, feed_invoice), max(max_id, feed_id))
+
+    grown = current.unionByName(feed.select(*SALES_COLUMNS)).unionByName(
+        bought.select(*SALES_COLUMNS))
+    new_sales = store.write_unpublished(
+        "sales", commerce.invoice_cancellations(grown, raw.invoice_cancels))
+    totals = sales.user_expenses(spark.read.parquet(new_sales))
+    note = spark.createDataFrame([(delivery,)], "delivery string")
+    store.publish(
+        {"sales": new_sales,
+         "users": store.write_unpublished("users", sales.refresh_user_expenses(users, totals))},
+        added={name: store.write_unpublished(name, df) for name, df in {
+            "discounts": new_discounts, "campaign_rejects": campaign_rejects,
+            "feed_line_rejects": feed_rejects, "basket_item_rejects": basket_rejects,
+            APPLIED: note}.items()})
+
+
+__all__ = ["DAY_TABLES", "apply_day_writes"]

@@ -40,3 +40,19 @@ def revenue_by_editor(sales: DataFrame, product: DataFrame, editions: DataFrame)
             .groupBy("editor_name")
             .agg(F.sum("units").cast("bigint").alias("units"),
                  F.sum("revenue").cast(TOTAL).alias("revenue")))
+
+
+def copy_stock(editions: DataFrame, copies: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per edition ``(isbn, copies, sold, in_stock, resold)``: its copies, those sold at least
+    once, those left, and those sold again. Editions without copies have zeros."""
+    per_copy = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("times"))
+    held = copies.join(per_copy, "product_id", "left").select(
+        F.rtrim("edition_id").alias("isbn"), F.lit(1).alias("copy"),
+        F.coalesce("times", F.lit(0)).alias("times"))
+    listed = editions.select(F.rtrim("isbn").alias("isbn"), F.lit(0).alias("copy"),
+                             F.lit(0).cast("bigint").alias("times"))
+    counts = held.unionByName(listed).groupBy("isbn").agg(
+        F.sum("copy").alias("copies"), F.count_if(F.col("times") > 0).alias("sold"),
+        F.count_if(F.col("times") > 1).alias("resold"))
+    return counts.select("isbn", "copies", "sold", (F.col("copies") - F.col("sold")).alias("in_stock"),
+                         "resold")

@@ -9,7 +9,7 @@ every title of those authors, deduplicated before the fan-out join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tomo.functions import leading_int
@@ -63,6 +63,10 @@ def write_score_store(scores: DataFrame, path: str, mode: str = "append") -> Non
                    sort_key="title", mode=mode)
 
 
+def read_score_store(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*SCORE_COLUMNS)
+
+
 def score_lookup(scores: DataFrame, score: int) -> DataFrame:
     """Every rating with exactly this score, repeats included; a score outside
     1..100 is refused and gives no rows."""
@@ -115,3 +119,29 @@ def ratings_per_score(scores: DataFrame) -> DataFrame:
     """Ratings and distinct rated books per score value."""
     return scores.groupBy("score").agg(F.count(F.lit(1)).alias("ratings"),
                                        F.count_distinct("book_id").alias("books"))
+
+
+def best_rated_suggestions(scores: DataFrame, relations: DataFrame, books: DataFrame,
+                           top: int = 10) -> DataFrame:
+    """For every rated title, the ``top`` other rated titles of its authors by mean score (ties
+    by more ratings, then by title): ``(title, rank, suggestion, mean_score, ratings)``.
+
+    An author can only put his ``top + 1`` best titles forward, the title itself among them, so
+    no more than that is joined, however many titles he has."""
+    order = [F.col("mean_score").desc(), F.col("ratings").desc(), F.col("suggestion")]
+    rated = scores.groupBy("title").agg(
+        F.min("book_id").alias("book_id"), F.avg("score").alias("mean_score"),
+        F.count(F.lit(1)).alias("ratings"))
+    links = relations.select("book_id", "author_id")
+    held = (links.join(books.select(F.col("id").alias("book_id"), "title"), "book_id")
+            .select("author_id", "title").distinct()
+            .join(rated.drop("book_id"), "title").withColumnRenamed("title", "suggestion"))
+    best = held.withColumn("_place", F.row_number().over(
+        Window.partitionBy("author_id").orderBy(*order))).where(F.col("_place") <= top + 1)
+    offers = (rated.select("title", "book_id").join(links, "book_id").join(best, "author_id")
+              .where(F.col("title") != F.col("suggestion"))
+              .select("title", "suggestion", "mean_score", "ratings").distinct())
+    ranked = offers.withColumn("rank", F.row_number().over(
+        Window.partitionBy("title").orderBy(*order)))
+    return ranked.where(F.col("rank") <= top).select(
+        "title", F.col("rank").cast("int").alias("rank"), "suggestion", "mean_score", "ratings")

@@ -3,12 +3,12 @@
 Two shapes:
 
 * one-parameter reports (one author, publisher, language or title) filter the
-  small dimension first and semi-join the sales to the resulting ISBN set; the
-  set is tiny, so adaptive execution broadcasts it and the sales scan streams
-  past it with no shuffle of the fact table;
-* all-at-once reports first collapse sales to one row per ISBN (partial
-  aggregation inside each task, so the best-selling edition costs one row per
-  task), and only then join the dimensions.
+  small dimension first and join the resulting ISBN set;
+* all-at-once reports join whole dimensions.
+
+Both first collapse sales to one row per ISBN, or per ISBN and buyer (partial
+aggregation inside each task, so the best-selling edition costs one row per
+task or buyer), and only then join anything.
 
 Ungrouped aggregates always return one row: a count of nothing is 0 and a sum
 of nothing is NULL.
@@ -16,9 +16,14 @@ of nothing is NULL.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tomo.plans import catalog
+from tomo.session import pin
+
 TOTAL = "decimal(22,2)"
 
 
@@ -71,42 +76,49 @@ def title_editions(book_groups: DataFrame, edition_facts: DataFrame, title: str)
                       F.count_distinct("language").alias("num_languages"))
 
 
-def author_units_sold(sales: DataFrame, isbns: DataFrame) -> DataFrame:
-    """Copies sold of these editions; each sale once."""
-    return sales.join(isbns, "isbn", "left_semi").agg(F.count(F.lit(1)).alias("sold_books"))
+def _copies(column: str):
+    return F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+
+
+def author_units_sold(per_isbn: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Copies sold of these editions, from per-ISBN sales (``sales_by_isbn``)."""
+    return per_isbn.join(isbns, "isbn", "left_semi").agg(_copies("units").alias("sold_books"))
 
 
-def author_discounted_units(sales: DataFrame, isbns: DataFrame) -> DataFrame:
-    """Copies of these editions sold with a discount."""
-    return (sales.where(F.col("discount_id").isNotNull()).join(isbns, "isbn", "left_semi")
-            .agg(F.count(F.lit(1)).alias("sold_books_discount")))
+def author_discounted_units(per_isbn: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Copies of these editions sold with a discount, from per-ISBN sales."""
+    return per_isbn.join(isbns, "isbn", "left_semi").agg(
+        _copies("discounted").alias("sold_books_discount"))
 
 
-def author_revenue(sales: DataFrame, isbns: DataFrame) -> DataFrame:
-    """Exact sum of sale prices of these editions."""
-    return sales.join(isbns, "isbn", "left_semi").agg(
-        F.sum("price").cast(TOTAL).alias("revenue"))
+def author_revenue(per_isbn: DataFrame, isbns: DataFrame) -> DataFrame:
+    """Exact sum of sale prices of these editions, from per-ISBN sales."""
+    return per_isbn.join(isbns, "isbn", "left_semi").agg(
+        F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
-def publisher_revenue(sales: DataFrame, editions: DataFrame, publisher: str) -> DataFrame:
+def publisher_revenue(per_isbn: DataFrame, editions: DataFrame, publisher: str) -> DataFrame:
     """Exact sum of sale prices of one publisher's editions (exact name)."""
     isbns = editions.where(F.col("editorial_name") == publisher).select("isbn")
-    return sales.join(isbns, "isbn", "left_semi").agg(
-        F.sum("price").cast(TOTAL).alias("revenue"))
+    return author_revenue(per_isbn, isbns)
+
+
+def isbn_buyers(sales: DataFrame) -> DataFrame:
+    """Distinct ``(isbn, user_id)`` of registered buyers."""
+    return sales.where(F.col("user_id").isNotNull()).select("isbn", "user_id").distinct()
 
 
 def language_buyers(sales: DataFrame, editions: DataFrame, language: str) -> DataFrame:
     """Distinct registered buyers of editions in one language."""
     isbns = editions.where(F.col("language") == language).select("isbn")
-    return sales.join(isbns, "isbn", "left_semi").agg(
+    return isbn_buyers(sales).join(isbns, "isbn", "left_semi").agg(
         F.count_distinct("user_id").alias("num_buyers"))
 
 
-def language_revenue(sales: DataFrame, editions: DataFrame, language: str) -> DataFrame:
+def language_revenue(per_isbn: DataFrame, editions: DataFrame, language: str) -> DataFrame:
     """Exact sum of sale prices of editions in one language."""
     isbns = editions.where(F.col("language") == language).select("isbn")
-    return sales.join(isbns, "isbn", "left_semi").agg(
-        F.sum("price").cast(TOTAL).alias("revenue"))
+    return author_revenue(per_isbn, isbns)
 
 
 def publisher_discount_periods(discounts: DataFrame, editions: DataFrame,
@@ -123,8 +135,8 @@ def users_without_format(users: DataFrame, sales: DataFrame, editions: DataFrame
     ``pattern``. Users with no purchases are included; anonymous sales remove
     nobody (an anti join, not NOT IN, which one NULL would empty)."""
     isbns = editions.where(F.col("info").contains(pattern)).select("isbn")
-    buyers = (sales.where(F.col("user_id").isNotNull()).join(isbns, "isbn", "left_semi")
-              .select(F.col("user_id").alias("id")))
+    buyers = isbn_buyers(sales).join(isbns, "isbn", "left_semi").select(
+        F.col("user_id").alias("id"))
     return users.select("id").distinct().join(buyers, "id", "left_anti")
 
 
@@ -180,8 +192,7 @@ def language_summary(per_isbn: DataFrame, sales: DataFrame, editions: DataFrame)
     sold = (per_isbn.join(editions.select("isbn", "language"), "isbn")
             .groupBy("language")
             .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
-    pairs = (sales.where(F.col("user_id").isNotNull()).select("isbn", "user_id").distinct()
-             .join(editions.select("isbn", "language"), "isbn"))
+    pairs = isbn_buyers(sales).join(editions.select("isbn", "language"), "isbn")
     buyers = pairs.groupBy("language").agg(F.count_distinct("user_id").alias("buyers"))
     sold = sold.withColumnRenamed("language", "_sold_language")
     buyers = buyers.withColumnRenamed("language", "_buyer_language")
@@ -247,3 +258,42 @@ def monthly_sales(sales: DataFrame) -> DataFrame:
                  F.count_distinct("invoiceid").alias("invoices"),
                  F.count_distinct("user_id").alias("buyers"),
                  F.sum("price").cast(TOTAL).alias("revenue")))
+
+
+# -- every report at once -------------------------------------------------------
+
+def _report_rows(results: DataFrame, subject: str | None, **columns: str) -> DataFrame:
+    """``(report, subject, value)`` for each of ``columns`` (report=column), one per row."""
+    name = F.col(subject) if subject else F.lit(None).cast("string")
+    return results.select(name.alias("subject"), F.explode(F.array(*[
+        F.struct(F.lit(report).alias("report"), F.col(column).cast(TOTAL).alias("value"))
+        for report, column in columns.items()])).alias("r")).select("r.report", "subject", "r.value")
+
+
+def standard_reports(store, pattern: str) -> DataFrame:
+    """``(report, subject, value)`` of the standard reports for every title, author, publisher
+    and language of a ``StoredBookstore``, those without sales included."""
+    per_isbn, editions = pin(store.isbn_sales), store.edition_facts
+
+    titles = catalog.editions_by_title(store.book_groups, editions)
+    by_author = store.authors.where("name is not null").select("name").join(
+        _sales_by_author(per_isbn, editions, store.relation_keys, store.authors), "name", "left")
+    periods = discount_periods_by_publisher(store.discount_periods, editions).groupBy(
+        "editorial_name").agg(F.sum("discounts").alias("periods"))
+    by_publisher = (editions.where("editorial_name is not null").select("editorial_name").distinct()
+                    .join(revenue_by_publisher(per_isbn, editions), "editorial_name", "left")
+                    .join(periods, "editorial_name", "left"))
+    by_language = language_summary(per_isbn, store.sales, editions).where("language is not null")
+    without = users_without_format(store.users, store.sales, editions, pattern).agg(
+        F.count(F.lit(1)).alias("users")).withColumn("pattern", F.lit(pattern))
+
+    parts = [
+        _report_rows(titles, "title", title_editions="num_editions", title_languages="num_languages"),
+        _report_rows(by_author.na.fill(0, ["units", "discounted"]), "name", author_units_sold="units",
+                     author_discounted_units="discounted", author_revenue="revenue"),
+        _report_rows(by_publisher.na.fill(0, ["periods"]), "editorial_name",
+                     publisher_revenue="revenue", publisher_discount_periods="periods"),
+        _report_rows(by_language, "language", language_buyers="buyers", language_revenue="revenue"),
+        _report_rows(store.registered_sales, None, registered_sales="num_sales"),
+        _report_rows(without, "pattern", users_without_format="users")]
+    return functools.reduce(DataFrame.unionByName, parts)

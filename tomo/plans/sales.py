@@ -59,6 +59,13 @@ def user_expenses(sales: DataFrame) -> DataFrame:
     return sales.groupBy("user_id").agg(F.sum("price").cast("decimal(22,2)").alias("total"))
 
 
+def user_spend_by_month(sales: DataFrame) -> DataFrame:
+    """Spend per registered user and calendar month (its first day; NULL without a date)."""
+    return (sales.where(F.col("user_id").isNotNull())
+            .groupBy("user_id", F.trunc("sale_date", "month").alias("month"))
+            .agg(F.sum("price").cast("decimal(22,2)").alias("spend")))
+
+
 def refresh_user_expenses(users: DataFrame, totals: DataFrame) -> DataFrame:
     """Update join: a user whose id has a total takes it (even NULL); other
     users keep their stored expenses."""
@@ -93,55 +100,33 @@ def max_invoice_and_id(sales: DataFrame) -> tuple[int, int]:
 # -- aggregates taken before pricing -------------------------------------------
 #
 # Every usable sale pairs with each price-list row of its ISBN, so aggregates
-# over priced sales follow from per-key copy counts: a key with ``n`` copies of
-# an ISBN listed ``listings`` times has ``n * listings`` priced rows and revenue
+# over priced sales follow from copy counts: ``n`` sales of an ISBN listed
+# ``listings`` times give ``n * listings`` priced rows and revenue
 # ``n * price_sum``. Counting first (partial aggregation inside each task) and
 # joining the small counts to the price list avoids moving the sales rows at all.
 
 REVENUE = "decimal(38,2)"
 
 
-def _priced_counts(usable_sales: DataFrame, prices_by_isbn: DataFrame,
-                   keys: list[str]) -> DataFrame:
-    counts = usable_sales.groupBy("isbn", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    priced = counts.join(
-        prices_by_isbn.select("isbn", "listings", "priced_listings", "price_sum"), "isbn")
-    n = F.col("_n")
+def _priced_counts(usable_sales: DataFrame, prices_by_isbn: DataFrame) -> DataFrame:
+    counts = usable_sales.groupBy("isbn").agg(F.count(F.lit(1)).alias("_n"))
+    priced = counts.join(prices_by_isbn.select("isbn", "listings", "price_sum"), "isbn")
     return priced.select(
-        "isbn", *keys,
-        (n * F.col("listings")).alias("_rows"),
-        (n * F.col("priced_listings")).alias("_priced_rows"),
-        (F.col("price_sum") * n).cast(REVENUE).alias("_revenue"))
+        "isbn", (F.col("_n") * F.col("listings")).alias("_rows"),
+        (F.col("price_sum") * F.col("_n")).cast(REVENUE).alias("_revenue"))
 
 
 def isbn_sales(usable_sales: DataFrame, prices_by_isbn: DataFrame) -> DataFrame:
     """Per ISBN of the loaded sales: ``(isbn, units, discounted, revenue)``."""
-    priced = _priced_counts(usable_sales, prices_by_isbn, [])
+    priced = _priced_counts(usable_sales, prices_by_isbn)
     return priced.select("isbn", F.col("_rows").alias("units"),
                          F.lit(0).cast("bigint").alias("discounted"),
                          F.col("_revenue").alias("revenue"))
 
 
-def user_expenses_before_pricing(usable_sales: DataFrame,
-                                 prices_by_isbn: DataFrame) -> DataFrame:
-    """``user_expenses`` of the loaded sales, from copy counts per (user, ISBN)."""
-    priced = _priced_counts(usable_sales, prices_by_isbn, ["user_id"])
-    return priced.groupBy("user_id").agg(F.sum("_revenue").cast("decimal(22,2)").alias("total"))
-
-
-def invoice_totals_before_pricing(usable_sales: DataFrame,
-                                  prices_by_isbn: DataFrame) -> DataFrame:
-    """``invoice_totals`` of the loaded sales, from copy counts per (invoice, ISBN)."""
-    priced = _priced_counts(usable_sales, prices_by_isbn, ["invoiceid"])
-    return priced.groupBy("invoiceid").agg(
-        F.sum("_rows").cast("bigint").alias("items"),
-        F.sum("_priced_rows").cast("bigint").alias("priced_items"),
-        F.sum("_revenue").cast("decimal(22,2)").alias("total"))
-
-
 def registered_sales_before_pricing(usable_sales: DataFrame,
                                     prices_by_isbn: DataFrame) -> DataFrame:
     """``registered_sales`` of the loaded sales, from copy counts per ISBN."""
     registered = usable_sales.where(F.col("user_id").isNotNull())
-    priced = _priced_counts(registered, prices_by_isbn, [])
+    priced = _priced_counts(registered, prices_by_isbn)
     return priced.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("num_sales"))

@@ -17,11 +17,12 @@ def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-# The four source files, every column read as text.
+# The source files, every column read as text; the new price rows are the next price list.
 RAW_LAYOUTS: dict[str, T.StructType] = {
     "book_rows": _text("author_name", "book_name", "format", "pages", "editorial",
                        "publication_date", "language", "isbn"),
     "price_rows": _text("isbn", "price"),
+    "new_price_rows": _text("isbn", "price"),
     "user_rows": _text("uid", "nick", "name", "join_date", "ccard", "expiration"),
     "sale_rows": _text("invoiceid", "user_id", "isbn", "sale_date"),
 }

@@ -100,6 +100,10 @@ class RawTables:
     def price_rows(self) -> DataFrame:
         return self.raw("price_rows")
 
+    @property
+    def new_price_rows(self) -> DataFrame:
+        return self.raw("new_price_rows")
+
     @property
     def user_rows(self) -> DataFrame:
         return self.raw("user_rows")

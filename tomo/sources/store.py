@@ -2,12 +2,11 @@
 
 Parquet files cannot be updated in place, so every change is written to new
 folders first and then published by appending one row per table to a small
-catalogue table. A table's current state is the list of folders its latest
-catalogue row names: a rewrite (refreshed expenses, cancelled invoices, a
-nightly reload) publishes one new folder, an append (new sales, new discounts)
-publishes the previous folders plus one. A reader never sees a half-written
-change, a job may read a table while writing its next state, and nothing
-already published is modified.
+catalogue table: a rewrite (refreshed expenses, cancelled invoices, a nightly
+reload) names the table's new folder, an append (new sales, new discounts) one
+more. A reader never sees a half-written change, a job may read a table while
+writing its next state, and nothing already published is modified. Jobs may append
+to a table at the same time; a rewrite must be its table's only writer.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ _CATALOGUE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("paths", T.StringType()),
     T.StructField("published_ns", T.LongType()),
+    T.StructField("added", T.BooleanType()),
 ])
 
 
@@ -53,24 +53,33 @@ class TableStore:
         return read_if_present(self.spark, _CATALOGUE_SCHEMA, f"{self.root}/{CATALOGUE}")
 
     def current_paths(self) -> dict[str, list[str] | None]:
-        """Folders of the latest published state of each table (None when dropped)."""
+        """Folders of the current state of each table (None when dropped): those last
+        published as a whole and all added since."""
         cat = self._catalogue()
         if cat is None:
             return {}
-        latest = (cat.groupBy("table_name")
-                  .agg(F.max_by("paths", "published_ns").alias("paths")))
-        # One row per table: a bounded result.
-        return {r["table_name"]: (json.loads(r["paths"]) if r["paths"] else None)
-                for r in latest.collect()}
-
-    def publish(self, paths: Mapping[str, list[str] | str | None]) -> None:
-        """Make the given folders the current state of their tables, all at once."""
+        whole = cat.where("not added").groupBy("table_name").agg(
+            F.max("published_ns").alias("since"))
+        rows = cat.join(whole, "table_name", "left").where(
+            F.col("added") & F.col("since").isNull() | (F.col("published_ns") >= F.col("since")))
+        found: dict[str, list[str] | None] = {}
+        # One row per table and append.
+        for r in rows.orderBy("published_ns", "added").collect():
+            folders = json.loads(r["paths"]) if r["paths"] else None
+            found[r["table_name"]] = (found.get(r["table_name"]) or []) + folders \
+                if r["added"] else folders
+        return found
+
+    def publish(self, paths: Mapping[str, list[str] | str | None],
+                added: Mapping[str, str] | None = None) -> None:
+        """Make the folders in ``paths`` the current state of their tables and add those in
+        ``added`` to theirs, all at once."""
         now = time.time_ns()
-        rows = []
+        rows = [(name, json.dumps([folder]), now, True) for name, folder in (added or {}).items()]
         for name, folders in paths.items():
             if isinstance(folders, str):
                 folders = [folders]
-            rows.append((name, json.dumps(folders) if folders else None, now))
+            rows.append((name, json.dumps(folders) if folders else None, now, False))
         (self.spark.createDataFrame(rows, _CATALOGUE_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/{CATALOGUE}"))
 
@@ -100,13 +109,15 @@ class TableStore:
         if name in self.current_paths():
             self.publish({name: None})
 
+    def write_unpublished(self, name: str, df: DataFrame) -> str:
+        """Write a new folder for the table and return it, for a later ``publish``."""
+        path = self.new_snapshot_path(name)
+        df.write.parquet(path)
+        return path
+
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write each table as a new snapshot, then publish all of them at once."""
-        paths = {}
-        for name, df in tables.items():
-            path = self.new_snapshot_path(name)
-            df.write.parquet(path)
-            paths[name] = path
+        paths = {name: self.write_unpublished(name, df) for name, df in tables.items()}
         self.publish(paths)
         return paths
 
@@ -115,11 +126,8 @@ class TableStore:
 
     def append_rows(self, name: str, df: DataFrame) -> None:
         """Append rows, cast to the table's schema, as a new folder of the table."""
-        folders = self._folders(name)
-        schema = self.spark.read.parquet(folders[0]).schema
-        path = self.new_snapshot_path(name)
-        df.to(schema).write.parquet(path)
-        self.publish({name: folders + [path]})
+        self._folders(name)
+        self.append_tables({name: df})
 
     def append_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables, creating those that are missing, and publish all at
@@ -129,10 +137,8 @@ class TableStore:
             folders = current.get(name) or []
             if folders:
                 df = df.to(self.spark.read.parquet(folders[0]).schema)
-            path = self.new_snapshot_path(name)
-            df.write.parquet(path)
-            paths[name] = [*folders, path]
-        self.publish(paths)
+            paths[name] = self.write_unpublished(name, df)
+        self.publish({}, added=paths)
 
     def scan_table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read the current state, optionally projecting columns (pruned at the
