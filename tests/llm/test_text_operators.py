@@ -17,6 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tests.conftest import delivery
 from tomo.llm import (
     decontamination,
     language,
@@ -192,6 +193,15 @@ def test_quality_rules(spark, odd):
     assert quality.quality_measures(odd).count() == odd.count()
 
 
+def test_labelled_junk_is_rejected_and_no_good_text(spark):
+    root = delivery("sf0.1")
+    found = quality.quality_measures(spark.read.parquet(f"{root}/documents.parquet")).where("not base_failed")
+    rows = found.join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").collect()
+    assert all(r.kept for r in rows if r.quality == 1)
+    junk = [r.kept for r in rows if r.quality == 0]
+    assert sum(junk) <= 0.55 * len(junk)
+
+
 def test_toxic_words_are_learnt_from_few_labels(spark):
     rng = random.Random(2)
     rows = [(i, prose(i, 60) + (f" zonk{word(rng)}" if i % 8 == 0 else "")) for i in range(800)]

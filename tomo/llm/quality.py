@@ -28,7 +28,7 @@ from tomo.llm.batches import map_columns, text_bytes
 LEVEL = 3
 CHUNK_BYTES = 1024
 MIN_BYTES = 256
-LOW_SPREADS = 4.5
+LOW_SPREADS = 3.0
 HIGH_SPREADS = 6.0
 # A spread is at least this share of the median, so that a band full of copies of
 # one text does not reject every other text.
