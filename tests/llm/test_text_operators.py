@@ -246,3 +246,15 @@ def test_articles_are_cut_from_their_template(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found[3].text == f"Head 3\n{prose(3, 80)} & x\nsecond 3\nthird 3"
     assert found[99].text == "" and found[99].n_chars == 0
+
+
+def test_articles_keep_all_their_parts(spark):
+    def page(i: int) -> str:
+        return (f"<body><nav>{prose(i, 3)}</nav><h1>Title {i}</h1><article><header>Head {i}</header>"
+                f"<div class=lead>{prose(i, 20)}</div><div class=body>{prose(i + 50, 80)}</div>"
+                f"<div class=end>{prose(i + 99, 9)}</div><p>Read on</article>")
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(30)]
+    found = {r.page_id: r.text for r in pages.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: "\n".join([f"Title {i}", f"Head {i}", prose(i, 20), prose(i + 50, 80),
+                                   prose(i + 99, 9)]) for i in range(30)}

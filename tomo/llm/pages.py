@@ -7,13 +7,11 @@ pages, the occurrences and an order-free hash of the (page, count) vector; token
 that agree in all three form one equivalence class. Only sums per token travel, so a
 host with a third of all pages is no burden.
 
-Classes whose tokens occur once on a page, on at least half of the host's pages, nest
-by their paths into the template. The slot that holds the article is the deepest such
-element with at least ``TEXT_SHARE`` of the host's text. What remains in that slot on
-a page is its article: text that belongs to the element's own class (the same words on
-every page) is template, and menus, notices and the like are left out by their element
-or class names. Hosts with under ``MIN_PAGES`` pages use the template deduced from all
-pages together; a page without the slot gives all its text outside such elements.
+Classes with elements that occur once on a page, on at least half of the host's pages, make
+up the template. Their text blocks (the same words on every page) are fixed; what remains
+between them are slots, and the text of all slots outside menus, notices and the like, which
+are known by their element or class names, is the page's article. Hosts with under
+``MIN_PAGES`` pages have no fixed text.
 
 Text in a page's blocks has its character references decoded and white space turned
 into one space; blocks are joined by a line break. A null page or one without text
@@ -36,7 +34,6 @@ from tomo.llm.batches import map_columns
 from tomo.session import pin
 
 MIN_PAGES = 20
-TEXT_SHARE = 0.6
 # Up to so many hosts, templates are sent to every executor; beyond, pages are joined
 # to them by host.
 MAX_SENT_HOSTS = 200_000
@@ -104,76 +101,59 @@ def _signed(value: int) -> int:
 
 
 def token_sums(pages: DataFrame) -> DataFrame:
-    """``(host, token, is_text, depth, pages, times, vector, chars)`` for every token of a
-    host, and under the host ``''`` for the elements of all pages."""
+    """``(host, token, is_text, pages, times, vector)`` for every token of a host; the token
+    ``''`` stands on every page."""
     def sums(batch: pa.RecordBatch) -> dict:
-        found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+        found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, page in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
-            on_page: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
+            on_page: dict[tuple, int] = defaultdict(int)
             last: tuple[str, ...] = ()
             for path, aside, text in text_blocks(page):
                 if aside:
                     continue
-                on_page["", False, 0][1] += len(text)
                 for depth in range(1, len(path) + 1):
-                    token = on_page["/".join(path[:depth]), False, depth]
-                    token[0] = max(token[0], 1) if last[:depth] == path[:depth] else token[0] + 1
-                    token[1] += len(text)
+                    if last[:depth] != path[:depth]:
+                        on_page["/".join(path[:depth]), False] += 1
                 last = path
-                on_page[f"{xxhash.xxh64_hexdigest(text)}", True, len(path)][0] += 1
-            on_page["", False, 0][0] = 1
+                on_page[xxhash.xxh64_hexdigest(text), True] += 1
+            on_page["", False] = 1
             seed = xxhash.xxh64_intdigest(page)
-            for token, (times, chars) in on_page.items():
-                vector = _signed(xxhash.xxh64_intdigest(str(times), seed))
-                for group in (host, "")[:1 + (not token[1])]:
-                    own = found[group, *token]
-                    own[0] += 1
-                    own[1] += times
-                    own[2] ^= vector
-                    own[3] += chars
-        columns = [*zip(*found, strict=True)] or [()] * 4
-        values = [*zip(*found.values(), strict=True)] or [()] * 4
+            for token, times in on_page.items():
+                own = found[host, *token]
+                own[0] += 1
+                own[1] += times
+                own[2] ^= _signed(xxhash.xxh64_intdigest(str(times), seed))
+        columns = [*zip(*found, strict=True)] or [()] * 3
+        values = [*zip(*found.values(), strict=True)] or [()] * 3
         return dict(zip(arrow.names, map(list, (*columns, *values)), strict=True))
 
     arrow = pa.schema([("host", pa.string()), ("token", pa.string()), ("is_text", pa.bool_()),
-                       ("depth", pa.int32()), ("pages", pa.int64()), ("times", pa.int64()),
-                       ("vector", pa.int64()), ("chars", pa.int64())])
+                       ("pages", pa.int64()), ("times", pa.int64()), ("vector", pa.int64())])
     parts = map_columns(pages.select("host", "html"), sums,
-                        "host string, token string, is_text boolean, depth int, pages bigint, "
-                        "times bigint, vector bigint, chars bigint", arrow)
-    return parts.groupBy("host", "token", "is_text", "depth").agg(
+                        "host string, token string, is_text boolean, pages bigint, "
+                        "times bigint, vector bigint", arrow)
+    return parts.groupBy("host", "token", "is_text").agg(
         F.sum("pages").alias("pages"), F.sum("times").alias("times"),
-        F.bit_xor("vector").alias("vector"), F.sum("chars").alias("chars"))
+        F.bit_xor("vector").alias("vector"))
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot, fixed)``: the path of the element that holds a host's articles and
-    the hashes of the text blocks that its class has on every page."""
-    tokens = pin(token_sums(pages))
-    hosts = tokens.where("token = ''").select(
-        "host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    """``(host, fixed)``: the hashes of the text blocks of a host's template."""
+    tokens = pin(token_sums(pages).where(F.col("pages") >= MIN_PAGES / 2))
+    hosts = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages")).where(
+        F.col("all_pages") >= MIN_PAGES)
     frequent = tokens.where("token <> '' and times = pages").join(hosts, "host").where(
-        (F.col("all_pages") >= MIN_PAGES) | (F.col("host") == "")).where(
         "2 * pages >= all_pages")
-    slots = frequent.where(~F.col("is_text") & (F.col("chars") >= TEXT_SHARE * F.col("all_chars")))
-    slots = slots.groupBy("host").agg(
-        F.max(F.struct("depth", "chars", "token", "pages", "vector")).alias("slot")).select(
-        "host", F.col("slot.token").alias("slot"), F.col("slot.pages").alias("pages"),
-        F.col("slot.vector").alias("vector"))
-    fixed = frequent.where("is_text").select("host", "pages", "vector", F.col("token").alias("text"))
-    return slots.join(fixed, ["host", "pages", "vector"], "left").groupBy("host", "slot").agg(
-        F.collect_set("text").alias("fixed"))
-
-
-def article(page: str, slot: str | None, fixed: list[str] | None) -> str:
-    """The text of the page's blocks in the slot, without those of the template."""
-    blocks = [(path, text) for path, aside, text in text_blocks(page) if not aside]
-    wanted = tuple((slot or "").split("/"))
-    inside = [text for path, text in blocks if path[:len(wanted)] == wanted]
-    if not inside:
-        return "\n".join(text for _, text in blocks)
+    classes = frequent.where("not is_text").select("host", "pages", "vector").distinct()
+    return frequent.where("is_text").join(classes, ["host", "pages", "vector"]).groupBy("host").agg(
+        F.collect_set("token").alias("fixed"))
+
+
+def article(page: str, fixed: list[str] | None) -> str:
+    """The text of the page's blocks, without those of the template."""
     skip = set(fixed or ())
-    return "\n".join(t for t in inside if not skip or xxhash.xxh64_hexdigest(t) not in skip)
+    return "\n".join(text for _, aside, text in text_blocks(page)
+                     if not aside and (not skip or xxhash.xxh64_hexdigest(text) not in skip))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -184,17 +164,13 @@ def main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.coalesce(F.regexp_extract("url", r"^(?:[^/?#]*:)?//([^/?#]*)", 1), F.lit("")))
         .alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     templates = pin(page_templates(pages))
-    common = templates.where("host = ''").head()
-    slot, fixed = (common.slot, common.fixed) if common else ("", [])
-    own = templates.where("host <> ''")
-    if own.count() <= MAX_SENT_HOSTS:
-        own = F.broadcast(own)
-    joined = pages.join(own, "host", "left").select("page_id", "url", "html", "slot", "fixed")
+    if templates.count() <= MAX_SENT_HOSTS:
+        templates = F.broadcast(templates)
+    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "fixed")
 
     def extract(batch: pa.RecordBatch) -> dict:
-        rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True)
-        texts = [article(page, *((slot, fixed) if own_slot is None else (own_slot, own_fixed)))
-                 for page, own_slot, own_fixed in rows]
+        texts = [article(page, fixed) for page, fixed in zip(
+            *(batch.column(i).to_pylist() for i in (2, 3)), strict=True)]
         return {"page_id": batch.column(0), "url": batch.column(1), "text": texts,
                 "n_chars": [len(t) for t in texts]}
 
