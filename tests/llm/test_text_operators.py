@@ -258,3 +258,22 @@ def test_articles_keep_all_their_parts(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert found == {i: "\n".join([f"Title {i}", f"Head {i}", prose(i, 20), prose(i + 50, 80),
                                    prose(i + 99, 9)]) for i in range(30)}
+
+
+@pytest.mark.parametrize("n", [1, 30])
+@pytest.mark.parametrize("start", [
+    "<body class=right-sidebar>", "<body><div id=content class='with-sidebar'>",
+    "<body><article class='post social'>", "<body class='ad'><main role=navigation>",
+    "<body><div class=related><article>Other</article></div><div class=with-sidebar><div>"])
+def test_class_names_around_an_article_do_not_hide_it(spark, start, n):
+    rows = [(i, f"http://a.example/{i}", f"{start}<p>{prose(i, 60)}<div class=sidebar>{prose(i, 9)}</div>")
+            for i in range(n)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: prose(i, 60) for i in range(n)}
+
+
+def test_all_pages_of_a_host_tell_comments_from_the_article(spark):
+    rows = [(i, f"http://a.example/{i}", f"<body><div class='post social'>{prose(i, 9 if i == 3 else 90)}</div>"
+             f"<div class=comments>{prose(i + 50, 40)}</div>") for i in range(30)]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()}[3] == prose(3, 9)

@@ -9,9 +9,15 @@ host with a third of all pages is no burden.
 
 Classes with elements that occur once on a page, on at least half of the host's pages, make
 up the template. Their text blocks (the same words on every page) are fixed; what remains
-between them are slots, and the text of all slots outside menus, notices and the like, which
-are known by their element or class names, is the page's article. Hosts with under
-``MIN_PAGES`` pages have no fixed text.
+between them are slots, and the text of all slots outside menus, notices and the like is the
+page's article. Hosts with under ``MIN_PAGES`` pages have no fixed text.
+
+Menus, notices and the like are known by their element names, or by words in their class, id
+or role. Such words also stand on elements around an article (``with-sidebar``), so they do
+not count on an element that holds most of the text of the host's pages that have it. Where
+the host has too few pages with the element to tell, the page itself decides: there they do
+not count on an element with most of its text, unless the page has an article or main element
+elsewhere.
 
 Text in a page's blocks has its character references decoded and white space turned
 into one space; blocks are joined by a line break. A null page or one without text
@@ -34,6 +40,8 @@ from tomo.llm.batches import map_columns
 from tomo.session import pin
 
 MIN_PAGES = 20
+# Elements on at least this share of a host's pages are judged by all of them.
+JUDGED_SHARE = 0.1
 # Up to so many hosts, templates are sent to every executor; beyond, pages are joined
 # to them by host.
 MAX_SENT_HOSTS = 200_000
@@ -51,6 +59,8 @@ NESTING = frozenset("html body main article section div nav header footer aside
 # Elements that end the running text block.
 BLOCKS = NESTING | frozenset("p h1 h2 h3 h4 h5 h6 li tr td th dt dd dl pre blockquote br hr "
                              "figcaption caption summary address legend option tbody thead".split())
+# Elements that a word in their class cannot make a menu or notice.
+WHOLE = frozenset("html body main article".split())
 # Elements, and words in class, id or role, whose text is not part of an article.
 SIDE_ELEMENTS = frozenset("nav footer aside form dialog menu select button head".split())
 SIDE_NAMES = frozenset(
@@ -60,16 +70,18 @@ SIDE_NAMES = frozenset(
     "subscribe widget".split())
 
 
-def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """``(path, aside, text)`` of every text block in page order; ``aside`` marks text
-    in menus, notices and the like. End tags may be missing."""
+def text_blocks(page: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """``(path, named, text)`` of every text block in page order, without those in menu
+    elements and the like; ``named`` has the lengths of the paths to elements around it that
+    have a word of ``SIDE_NAMES``. End tags may be missing."""
     found, words, at = [], [], 0
-    path: list[tuple[str, str, bool]] = []
+    path: list[tuple[str, str, bool, bool]] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
-        if text:
-            found.append((tuple(p[1] for p in path), any(p[2] for p in path), text))
+        if text and not any(p[2] for p in path):
+            found.append((tuple(p[1] for p in path),
+                          tuple(i for i, p in enumerate(path, 1) if p[3]), text))
         words.clear()
 
     for m in MARKUP.finditer(page):
@@ -89,33 +101,47 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
             own = set(re.split(r"[^a-z0-9]+", given))
             inside = any(p[0] in ("article", "main") for p in path)
             label = f"{name}.{'.'.join(given.split())}" if given else name
-            path.append((name, label, name in SIDE_ELEMENTS or bool(own & SIDE_NAMES)
-                         or name == "header" and not inside))
+            path.append((name, label, name in SIDE_ELEMENTS or name == "header" and not inside,
+                         name not in WHOLE and bool(own & SIDE_NAMES)))
     words.append(page[at:])
     end_block()
     return found
 
 
+def named_chars(blocks: list[tuple]) -> dict[str, int]:
+    """The characters in each element that has a word of ``SIDE_NAMES``, by its path."""
+    found: dict[str, int] = defaultdict(int)
+    for path, named, text in blocks:
+        for depth in named:
+            found["/".join(path[:depth])] += len(text)
+    return found
+
+
+def text_token(path: tuple[str, ...], named: tuple[int, ...], text: str) -> str:
+    """A hash of a text block, other within each element that has a word of ``SIDE_NAMES``."""
+    return xxhash.xxh64_hexdigest("\n".join(["/".join(path[:named[-1]]) if named else "", text]))
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
 def token_sums(pages: DataFrame) -> DataFrame:
-    """``(host, token, is_text, pages, times, vector)`` for every token of a host; the token
-    ``''`` stands on every page."""
+    """``(host, token, is_text, pages, times, vector, named, chars, page_chars)`` for every token
+    of a host; the token ``''`` stands on every page. For elements with a word of ``SIDE_NAMES``,
+    ``chars`` is their text and ``page_chars`` that of the pages that have them."""
     def sums(batch: pa.RecordBatch) -> dict:
-        found: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
+        found: dict[tuple, list[int]] = defaultdict(lambda: [0] * 6)
         for host, page in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
             on_page: dict[tuple, int] = defaultdict(int)
             last: tuple[str, ...] = ()
-            for path, aside, text in text_blocks(page):
-                if aside:
-                    continue
+            blocks = text_blocks(page)
+            for path, named, text in blocks:
                 for depth in range(1, len(path) + 1):
                     if last[:depth] != path[:depth]:
                         on_page["/".join(path[:depth]), False] += 1
                 last = path
-                on_page[xxhash.xxh64_hexdigest(text), True] += 1
+                on_page[text_token(path, named, text), True] += 1
             on_page["", False] = 1
             seed = xxhash.xxh64_intdigest(page)
             for token, times in on_page.items():
@@ -123,37 +149,62 @@ def token_sums(pages: DataFrame) -> DataFrame:
                 own[0] += 1
                 own[1] += times
                 own[2] ^= _signed(xxhash.xxh64_intdigest(str(times), seed))
+            size = sum(len(text) for *_, text in blocks)
+            for token, chars in named_chars(blocks).items():
+                own = found[host, token, False]
+                own[3] = 1
+                own[4] += chars
+                own[5] += size
         columns = [*zip(*found, strict=True)] or [()] * 3
-        values = [*zip(*found.values(), strict=True)] or [()] * 3
+        values = [*zip(*found.values(), strict=True)] or [()] * 6
         return dict(zip(arrow.names, map(list, (*columns, *values)), strict=True))
 
+    numbers = ("pages", "times", "vector", "named", "chars", "page_chars")
     arrow = pa.schema([("host", pa.string()), ("token", pa.string()), ("is_text", pa.bool_()),
-                       ("pages", pa.int64()), ("times", pa.int64()), ("vector", pa.int64())])
-    parts = map_columns(pages.select("host", "html"), sums,
-                        "host string, token string, is_text boolean, pages bigint, "
-                        "times bigint, vector bigint", arrow)
+                       *((n, pa.int64()) for n in numbers)])
+    parts = map_columns(pages.select("host", "html"), sums, "host string, token string, "
+                        "is_text boolean, " + ", ".join(f"{n} bigint" for n in numbers), arrow)
     return parts.groupBy("host", "token", "is_text").agg(
         F.sum("pages").alias("pages"), F.sum("times").alias("times"),
-        F.bit_xor("vector").alias("vector"))
+        F.bit_xor("vector").alias("vector"), F.max("named").alias("named"),
+        F.sum("chars").alias("chars"), F.sum("page_chars").alias("page_chars"))
 
 
 def page_templates(pages: DataFrame) -> DataFrame:
-    """``(host, fixed)``: the hashes of the text blocks of a host's template."""
-    tokens = pin(token_sums(pages).where(F.col("pages") >= MIN_PAGES / 2))
+    """``(host, fixed, around, aside)``: the hashes of the text blocks of a host's template, and
+    the paths of elements with a word of ``SIDE_NAMES`` that hold most of the text or do not."""
+    tokens = pin(token_sums(pages).where((F.col("pages") >= MIN_PAGES / 2) | (F.col("named") == 1) & (F.col("pages") > 1)))
     hosts = tokens.where("token = ''").select("host", F.col("pages").alias("all_pages")).where(
         F.col("all_pages") >= MIN_PAGES)
-    frequent = tokens.where("token <> '' and times = pages").join(hosts, "host").where(
-        "2 * pages >= all_pages")
+    frequent = tokens.where("token <> '' and times = pages").where(
+        F.col("pages") >= MIN_PAGES / 2).join(hosts, "host").where("2 * pages >= all_pages")
     classes = frequent.where("not is_text").select("host", "pages", "vector").distinct()
-    return frequent.where("is_text").join(classes, ["host", "pages", "vector"]).groupBy("host").agg(
-        F.collect_set("token").alias("fixed"))
-
-
-def article(page: str, fixed: list[str] | None) -> str:
-    """The text of the page's blocks, without those of the template."""
+    fixed = frequent.where("is_text").join(classes, ["host", "pages", "vector"]).select(
+        "host", F.col("token").alias("fixed"))
+    judged = tokens.where("named = 1").join(hosts, "host").where(
+        F.col("pages") >= JUDGED_SHARE * F.col("all_pages"))
+    most = F.expr("2 * chars > page_chars")
+    named = judged.select("host", F.when(most, F.col("token")).alias("around"),
+                          F.when(~most, F.col("token")).alias("aside"))
+    return fixed.unionByName(named, allowMissingColumns=True).groupBy("host").agg(
+        *[F.collect_set(c).alias(c) for c in ("fixed", "around", "aside")])
+
+
+def article(page: str, fixed: list[str] | None = None, around: list[str] | None = None,
+            aside: list[str] | None = None) -> str:
+    """The text of the page's blocks, without those of the template and of side elements."""
+    blocks = text_blocks(page)
+    chars, size = named_chars(blocks), sum(len(text) for *_, text in blocks)
+    within = [{"/".join(path[:depth]) for depth in named} for path, named, _ in blocks]
+    judged = {*(around or ()), *(aside or ())}
+    large = {token for token, n in chars.items() if 2 * n > size and token not in judged}
+    whole = {*(around or ()), *large}
+    main = [own for own, (path, *_) in zip(within, blocks, strict=True)
+            if own <= whole and any(p.split(".")[0] in ("article", "main") for p in path)]
+    whole -= {token for token in large if any(token not in own for own in main)}
     skip = set(fixed or ())
-    return "\n".join(text for _, aside, text in text_blocks(page)
-                     if not aside and (not skip or xxhash.xxh64_hexdigest(text) not in skip))
+    return "\n".join(block[2] for own, block in zip(within, blocks, strict=True)
+                     if own <= whole and not (skip and text_token(*block) in skip))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -166,11 +217,12 @@ def main_text(pages: DataFrame) -> DataFrame:
     templates = pin(page_templates(pages))
     if templates.count() <= MAX_SENT_HOSTS:
         templates = F.broadcast(templates)
-    joined = pages.join(templates, "host", "left").select("page_id", "url", "html", "fixed")
+    joined = pages.join(templates, "host", "left").select(
+        "page_id", "url", "html", "fixed", "around", "aside")
 
     def extract(batch: pa.RecordBatch) -> dict:
-        texts = [article(page, fixed) for page, fixed in zip(
-            *(batch.column(i).to_pylist() for i in (2, 3)), strict=True)]
+        texts = [article(*row) for row in zip(
+            *(batch.column(i).to_pylist() for i in range(2, 6)), strict=True)]
         return {"page_id": batch.column(0), "url": batch.column(1), "text": texts,
                 "n_chars": [len(t) for t in texts]}
 
