@@ -60,6 +60,12 @@ def test_a_delivery_is_applied_once_and_all_at_once(spark, root, monkeypatch):
     assert store.current_paths() == paths != before
 
 
+def test_a_day_is_applied_again_after_a_new_load(spark, root):
+    out = tempfile.mkdtemp(prefix="tomo-again-")
+    first = rows(jobs.day_writes(spark, root, out_root=out))
+    assert rows(jobs.day_writes(spark, root, out_root=out)) == first
+
+
 def test_standard_reports_agree_with_single_reports(spark, root):
     out = tempfile.mkdtemp(prefix="tomo-reports-")
     found = {(r.report, r.subject): r.value

@@ -2,7 +2,8 @@
 
 All eight tables are written as new snapshots and published together only
 after every one is written and checked, so readers never see a half-loaded
-store. Refused user and sale rows go to quarantine tables beside the store.
+store. Refused user and sale rows go to quarantine tables beside the store. A load
+starts anew: the refusals and notes of a day's writes to the store before are dropped.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from tomo.operators import ConstraintRule as R
 from tomo.operators import check_constraints
 from tomo.plans import staging
+from tomo.plans.daily import APPLIED, DAY_TABLES
 from tomo.sources import TableStore
 
 # Declared keys, foreign keys, required columns and length limits of the store.
@@ -67,7 +69,8 @@ def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFram
         path = store.new_snapshot_path(name)
         df.write.parquet(path)
         paths[name] = path
-    store.publish(paths)
+    # Writes applied to the store before are not in the new one.
+    store.publish(dict.fromkeys([*DAY_TABLES, APPLIED]) | paths)
     counts = [(name, written[name].count()) for name in written]
     schema = T.StructType([T.StructField("table_name", T.StringType()),
                            T.StructField("row_count", T.LongType())])
