@@ -13,10 +13,14 @@ can match travel:
    refinement: buckets of equal 8-byte strings are refined by sorting on the buckets of the
    places 8 bytes later, those again on the new buckets 16 bytes later, and so on up to
    ``WIDTH``. Windows in one bucket are equal, and the least document id among them is known.
+   Keys that over ``COMMON_BLOCKS`` blocks have may come with a different run in every
+   document, so of those each distinct window is sent instead, as a hash. They are dealt out
+   by that hash, and no task gets all runs of such a key.
 4. Blocks learn which windows stand in an earlier document, and cut.
 
 Matches within a block, however many copies it holds, are settled there, so a text or
-passage that a third of all documents share costs one entry per block and distinct run.
+passage that a third of all documents share costs one entry per block and distinct run or
+window.
 
 Texts are UTF-8 bytes; null ones are empty. A null id counts as larger than any other; rows
 with equal ids do not take from each other.
@@ -37,8 +41,10 @@ GRAM = 24
 LONGEST_RUN = 32
 BLOCK_BYTES = 10 << 20
 PLACES_AT_ONCE = 1 << 19
+COMMON_BLOCKS = 32
 NO_ID = np.iinfo(np.int64).max
 ANSWER = np.dtype([("run", "<u8"), ("first", "u1"), ("end", "u1"), ("doc", "<i8")])
+WINDOW = np.dtype([("window", "<u8"), ("least", "<i8"), ("most", "<i8")])
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -70,6 +76,12 @@ def _grams(data: np.ndarray) -> np.ndarray:
     return _mix(eights[:-16], eights[8:-8], eights[16:])
 
 
+def _windows(data: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """A hash of the ``WIDTH`` bytes at every place from ``start`` to ``stop``."""
+    grams, n = _grams(data[start:stop + WIDTH + 8]), stop - start
+    return _mix(grams[:n], grams[GRAM:GRAM + n], grams[WIDTH - GRAM:WIDTH - GRAM + n])
+
+
 def _content(grams: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """A hash of all bytes of each run: its first and last window cover it."""
     last, step = first + length - 1, WIDTH - GRAM
@@ -170,13 +182,49 @@ class Block:
         return ((self.key >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64), low
 
 
+    def windows_of(self, runs: np.ndarray) -> np.ndarray:
+        """The distinct windows of the chosen runs, with their least and greatest document."""
+        found = [np.zeros(0, WINDOW)]
+        for a in range(0, int(self.starts[-1]), PLACES_AT_ONCE):
+            own = runs[(self.place[runs] >= a) & (self.place[runs] < a + PLACES_AT_ONCE)]
+            if len(own):
+                size = self.length[own]
+                at = np.repeat(self.place[own] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                doc = np.repeat(self.doc[own], size)
+                found.append(np.rec.fromarrays(
+                    [_windows(self.data, a, int(at.max()) + 1)[at - a], doc, doc], dtype=WINDOW))
+        return _merge(np.concatenate(found))
+
+    def places_of(self, said: np.ndarray) -> np.ndarray:
+        """The places of windows that an earlier document has, by ``said`` (sorted)."""
+        found = [np.zeros(0, np.int64)]
+        for a in range(0, int(self.starts[-1]) if len(said) else 0, PLACES_AT_ONCE):
+            own = _windows(self.data, a, min(a + PLACES_AT_ONCE, int(self.starts[-1])))
+            row = np.minimum(np.searchsorted(said["window"], own), len(said) - 1)
+            at = np.flatnonzero(said["window"][row] == own)
+            text = np.searchsorted(self.starts, at + a, side="right") - 1
+            gone = (said["least"][row[at]] < self.ids[text]) & (at + a + WIDTH < self.starts[text + 1])
+            found.append(at[gone] + a)
+        return np.concatenate(found)
+
+
+def _merge(windows: np.ndarray) -> np.ndarray:
+    """One row for each window, sorted, with its least and greatest document."""
+    windows = windows[np.argsort(windows["window"], kind="stable")]
+    if not len(windows):
+        return windows
+    first = np.flatnonzero(np.append(True, windows["window"][1:] != windows["window"][:-1]))
+    return np.rec.fromarrays([windows["window"][first], np.minimum.reduceat(windows["least"], first),
+                              np.maximum.reduceat(windows["most"], first)], dtype=WINDOW)
+
+
 def _bytes_rows(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
     columns = [*zip(*rows, strict=True)] or [()] * len(names)
     return pa.table({n: pa.array(c, pa.binary() if n in BINARY else pa.int64())
                      for n, c in zip(names, columns, strict=True)})
 
 
-BINARY = ("keys", "texts", "lengths", "docs", "answers")
+BINARY = ("keys", "common", "texts", "lengths", "docs", "answers", "windows")
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -186,6 +234,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     characters that a cut goes through."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
     blocks = buckets = 1 + size // BLOCK_BYTES
+    common_blocks = COMMON_BLOCKS
     dealt = docs.withColumn("block_", F.pmod(F.coalesce(
         F.xxhash64(F.when(F.col(doc_id).isNotNull(), F.col(doc_id))), F.xxhash64(text)), F.lit(blocks)))
 
@@ -204,26 +253,30 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         bucket = group["bucket"][0].as_py()
         each = [_unpack(x) for x in group["keys"].to_pylist()]
         every = np.sort(np.concatenate(each))
-        shared = np.unique(every[1:][every[1:] == every[:-1]])
-        return _bytes_rows([(block, bucket, _pack(own)) for block, keys in zip(
+        shared, times = np.unique(every, return_counts=True)
+        common, shared = shared[times > common_blocks], shared[times > 1]
+        return _bytes_rows([(block, bucket, _pack(own), _pack(
+            np.intersect1d(own, common, assume_unique=True))) for block, keys in zip(
             group["block"].to_pylist(), each, strict=True)
             if len(own := np.intersect1d(keys, shared, assume_unique=True))],
-            ("block", "bucket", "keys"))
+            ("block", "bucket", "keys", "common"))
 
     def run_texts(group: pa.Table, shared: pa.Table) -> pa.Table:
+        names = ("bucket", "block", "texts", "lengths", "docs", "windows")
         if not group.num_rows:
-            return _bytes_rows([], ("bucket", "block", "texts", "lengths", "docs"))
+            return _bytes_rows([], names)
         block = Block(group, doc_id, text)
         bucket, low = block.split_keys(buckets)
         both = bucket.astype(np.uint64) << np.uint64(40) | low
-        known = [np.uint64(b) << np.uint64(40) | _unpack(k) for b, k in zip(
-            shared["bucket"].to_pylist(), shared["keys"].to_pylist(), strict=True)]
+        known, common = ([np.uint64(b) << np.uint64(40) | _unpack(k) for b, k in zip(
+            shared["bucket"].to_pylist(), shared[c].to_pylist(), strict=True)] for c in ("keys", "common"))
+        often = np.isin(both, np.concatenate([np.zeros(0, np.uint64), *common]))
         # One of each content, with its least document; then those whose key others have.
         content, first, same = np.unique(block.content, return_index=True, return_inverse=True)
         least = np.full(len(content), NO_ID)
         np.minimum.at(least, same, block.doc)
         keys, times = np.unique(both[first], return_counts=True)
-        wanted = np.isin(both[first], np.concatenate([keys[times > 1], *known]))
+        wanted = np.isin(both[first], np.concatenate([keys[times > 1], *known])) & ~often[first]
         first, least = first[wanted], least[wanted]
         order = np.argsort(bucket[first], kind="stable")
         first, least = first[order], least[order]
@@ -235,10 +288,27 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 ends = block.place[own] + block.length[own] + WIDTH - 1
                 rows.append((int(bucket[own[0]]), number, b"".join([data[a:b] for a, b in zip(
                     block.place[own].tolist(), ends.tolist(), strict=True)]),
-                    block.length[own].astype(np.uint8).tobytes(), least[part].tobytes()))
-        return _bytes_rows(rows, ("bucket", "block", "texts", "lengths", "docs"))
+                    block.length[own].astype(np.uint8).tobytes(), least[part].tobytes(), b""))
+        # Buckets of windows have negative numbers.
+        windows = block.windows_of(np.flatnonzero(often))
+        to = (windows["window"] % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(to, kind="stable")
+        rows += [(-1 - int(to[part[0]]), number, b"", b"", b"", windows[part].tobytes()) for part in np.split(
+            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)]
+        return _bytes_rows(rows, names)
+
+    def common_windows(group: pa.Table) -> pa.Table:
+        each = [np.frombuffer(x, WINDOW) for x in group["windows"].to_pylist()]
+        every = _merge(np.concatenate(each))
+        rows = []
+        for block, own in zip(group["block"].to_pylist(), each, strict=True):
+            said = every[np.searchsorted(every["window"], own["window"])]
+            rows.append((block, b"", said[said["least"] < own["most"]].tobytes()))
+        return _bytes_rows(rows, ("block", "answers", "windows"))
 
     def earlier_windows(group: pa.Table) -> pa.Table:
+        if group["bucket"][0].as_py() < 0:
+            return common_windows(group)
         texts, docs_of, block_of, length_of = [], [], [], []
         for block, data, lengths, own in zip(*(group[c].to_pylist() for c in (
                 "block", "texts", "lengths", "docs")), strict=True):
@@ -275,8 +345,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         answers, to, use = map(np.concatenate, (found, blocks, better))
         answers, to = answers[use], to[use]
         order = np.argsort(to, kind="stable")
-        return _bytes_rows([(int(to[part[0]]), answers[part].tobytes()) for part in np.split(
-            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)], ("block", "answers"))
+        return _bytes_rows([(int(to[part[0]]), answers[part].tobytes(), b"") for part in np.split(
+            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)], ("block", "answers", "windows"))
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         if group.num_rows:
@@ -293,6 +363,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             use = said["doc"][row] < block.doc[run]
             first.append((block.place[run] + said["first"][row])[use])
             end.append((block.place[run] + said["end"][row])[use])
+            places = block.places_of(_merge(np.frombuffer(b"".join(answers["windows"].to_pylist()), WINDOW)))
+            first.append(places)
+            end.append(places + 1)
             first, end = np.concatenate(first), np.concatenate(end) + WIDTH - 1
             order = np.argsort(first, kind="stable")
             first, end = first[order], np.maximum.accumulate(end[order]) if len(end) else end
@@ -317,10 +390,11 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     by_block = dealt.groupBy("block_")
     keys = by_block.applyInArrow(anchor_keys, "bucket bigint, block bigint, keys binary")
-    shared = keys.groupBy("bucket").applyInArrow(shared_keys, "block bigint, bucket bigint, keys binary")
+    shared = keys.groupBy("bucket").applyInArrow(shared_keys, "block bigint, bucket bigint, keys binary, common binary")
     runs = by_block.cogroup(shared.groupBy("block")).applyInArrow(
-        run_texts, "bucket bigint, block bigint, texts binary, lengths binary, docs binary")
-    answers = runs.groupBy("bucket").applyInArrow(earlier_windows, "block bigint, answers binary")
+        run_texts, "bucket bigint, block bigint, texts binary, lengths binary, docs binary, "
+        "windows binary")
+    answers = runs.groupBy("bucket").applyInArrow(earlier_windows, "block bigint, answers binary, windows binary")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint")
