@@ -17,6 +17,7 @@ from tomo.llm import (
     pages,
     passages,
     quality,
+    reputation,
     simhash,
     toxicity,
 )
@@ -91,3 +92,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return passages.cut_repeats(docs).select(
         F.col("doc_id").cast("bigint").alias("doc_id"), "n_bytes", "n_removed", "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+             ("block", "net/es/"), ("block", "net/fr/"))
+# A page whose article is shorter was not worth fetching.
+LEAST_ARTICLE_WORDS = 50
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page's url is allowed, by rule or by its host's reputation. Pages with next
+    to no article text count against their host."""
+    crawl = _read(spark, folder, "pages")
+    words = F.size(F.split(F.trim("text"), r"\s+"))
+    outcomes = pages.main_text(crawl).select("url", (words < LEAST_ARTICLE_WORDS).alias("bad"))
+    return reputation.judge_urls(crawl, URL_RULES, outcomes)
