@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomo.llm import (
+    alignment,
     decontamination,
     language,
     licences,
@@ -107,3 +108,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     words = F.size(F.split(F.trim("text"), r"\s+"))
     outcomes = pages.main_text(crawl).select("url", (words < LEAST_ARTICLE_WORDS).alias("bad"))
     return reputation.judge_urls(crawl, URL_RULES, outcomes)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document's tokens of two vocabularies go together."""
+    return alignment.align_tokens(_read(spark, folder, "documents"), _tokenizer("byte_bpe_50k.tiktoken"),
+                                  _tokenizer("piece_bpe_32k.model"))
