@@ -279,3 +279,15 @@ def test_all_pages_of_a_host_tell_comments_from_the_article(spark):
              f"<div class=comments>{prose(i + 50, 40)}</div>") for i in range(30)]
     found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()}[3] == prose(3, 9)
+
+
+def test_word_encoder_equals_tokenizer():
+    """Texts whose words the tokenizer splits, joins with signs, changes or drops."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["Don't STOP... don't,*** it's 'SO 42nd a1!! x y    ", "İ! aİ, İİ? ΑΣ. ΑΣ Σ, é! é! É, é",
+             "́!! á́?! …!? “Wort“, 漢字。, ٣! ½, a_b_ _ -- \x85x", "", " \n ", "ﬁ, Ǆ! ǅ ß. ẞ.", "🙂! a🙂!",
+             "<|endoftext|> a<|endoftext|>b <|ENDOFTEXT|> x<|endoftext|>! <|startoftext|>a <|StartOfText|>a"]
+    encoder, tokenizer = packing.WordEncoder(path), Tokenizer.from_file(path)
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(t.encode() for t in texts)] == expected

@@ -23,6 +23,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,39 +37,65 @@ from tomo.session import pin
 
 CAPACITY = 2048
 END_ID = 0
-# Words whose ids a task remembers from batch to batch.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 600_000
+SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class WordEncoder:
     """Token ids of texts, as little-endian 32-bit integers.
 
-    For tokenizers that drop white space and never join text across it: each distinct
-    word is encoded once, which takes a fraction of the time of encoding whole texts.
+    For tokenizers that drop white space and capitals and never join text across words or from
+    letters to signs: each distinct word is encoded once, which takes a fraction of the time
+    of encoding whole texts.
     """
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
+        # Their text stands for one id each, wherever it occurs, but not in capitals.
+        self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.ids: dict[bytes, bytes] = {}
-
-    @staticmethod
-    def stem(word: bytes) -> bytes:
-        """The word without a full stop or comma after a letter, which is a token of its own."""
-        return word[:-1] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else word
+        self.parts: dict[bytes, bytes] = {b"": b""}
+
+    def split(self, word: bytes) -> tuple[bytes, bytes]:
+        """The word in lower case, and the signs behind its last letter, which have tokens of
+        their own."""
+        lower = word.lower()
+        stem = lower.rstrip(SIGNS)
+        if any(special in lower for special in self.specials):
+            return word, b""
+        if stem and stem.decode()[-1].lower()[-1].isalpha():
+            return stem, lower[len(stem):]
+        return lower, b""
+
+    def _encode_parts(self, parts: list[bytes], letters: bool) -> None:
+        texts, ends = [part.decode() for part in parts], []
+        if letters:
+            found = self.tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids
+            ends = np.flatnonzero(self.ends_word[found]) + 1
+        if len(ends) != len(parts):
+            # The tokenizer may take a part for several words, or for none.
+            encoding = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+            found = encoding.ids
+            ends = np.searchsorted(encoding.word_ids, np.arange(1, len(parts) + 1))
+        ids, ends = np.array(found, "<u4").tobytes(), (4 * ends).tolist()
+        self.parts.update(zip(parts, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words that are not known yet."""
-        new = list({s for w in words if (s := self.stem(w)) not in self.ids} | {b".", b","})
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            found = self.tokenizer.encode_batch_fast(
-                [[w.decode()] for w in part], is_pretokenized=True, add_special_tokens=False)
-            for word, encoding in zip(part, found, strict=True):
-                self.ids[word] = np.array(encoding.ids, "<u4").tobytes()
-        for word in words:
-            if word not in self.ids:
-                self.ids[word] = self.ids[self.stem(word)] + self.ids[word[-1:]]
+        splits = list(map(self.split, words))
+        new = {part for split in splits for part in split if part not in self.parts}
+        # Nearly all words of letters alone are one word for the tokenizer too.
+        plain = [part for part in new if part.isalpha() or part.decode().isalpha()]
+        for own in (plain, list(new.difference(plain))):
+            for i in range(0, len(own), 1000):
+                self._encode_parts(own[i:i + 1000], own is plain)
+        for word, (stem, signs) in zip(words, splits, strict=True):
+            self.ids[word] = self.parts[stem] + self.parts[signs]
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -80,9 +107,17 @@ class WordEncoder:
             except KeyError:
                 self.learn([w for w in set(words) if w not in ids])
                 yield b"".join([ids[w] for w in words])
-            if len(ids) > REMEMBERED_WORDS:
-                for word in list(ids)[REMEMBERED_WORDS // 2:]:
-                    del ids[word]
+            for known in (ids, self.parts):
+                if len(known) > REMEMBERED_WORDS:
+                    # Frequent words come early.
+                    for word in list(known)[REMEMBERED_WORDS // 2:]:
+                        del known[word]
+
+
+@cache
+def word_encoder(path: str) -> WordEncoder:
+    """One for the life of a Python worker, so that later tasks know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
@@ -92,7 +127,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     names = ("doc_id", "piece", "start", "length", "ids_crc32", "part", "place")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = WordEncoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encoder, seen, part = word_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
