@@ -123,3 +123,25 @@ def test_variant_pairs_match_comparing_all_names(spark):
                 and (n := edits(names[ids[i]], names[ids[j]])) is not None]
     authors = spark.createDataFrame([*ids.items(), (99, None)], "id long, name string")
     assert rows(author_variant_pairs(authors)) == sorted(expected, key=repr)
+
+
+def test_separate_writes_continue_the_numbers_of_the_store(spark, root):
+    """Discounts, feed and baskets, each applied twice to a loaded store."""
+    out = tempfile.mkdtemp(prefix="tomo-writes-")
+    jobs.load_store(spark, root, out_root=out)
+    store = TableStore(spark, out)
+    loaded = store.scan_table("sales").count()
+    writes = [jobs.discount_campaigns, jobs.sales_feed_pricing, jobs.basket_purchases]
+    first = [rows(write(spark, root, out_root=out)) for write in writes]
+    assert [rows(write(spark, root, out_root=out)) for write in writes] == first
+    assert [len(r) for r in first] == [2, 3, 3]
+    stored = store.scan_table("sales").collect()
+    assert len(stored) == loaded + 6 == len({r.id for r in stored})
+    ids = [r.id for r in store.scan_table("discounts").collect()]
+    assert sorted(ids) == [1, 2]
+    # The feed's discounted sale names a stored discount.
+    assert {r.discount_id for r in stored} == {None, 1}
+    # The day's writes find nothing left but the cancellations.
+    daily.apply_day_writes(RawTables(spark, root), store)
+    kept = store.scan_table("sales").collect()
+    assert {r.id for r in kept} < {r.id for r in stored} and len(kept) == len({r.id for r in kept})

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tomo.bookstore import Bookstore
 from tomo.operators import lookup_by_key
@@ -29,17 +30,21 @@ from tomo.plans import (
     sales,
     staging,
 )
-from tomo.schemas import STORE_SCHEMAS
+from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS
 from tomo.session import pin, scratch_path
 from tomo.sources import TableStore
 from tomo.stored import StoredBookstore
 from tomo.streaming import (
     BatchSink,
+    open_live_store,
+    settle,
     start_basket_stream,
     start_campaign_stream,
     start_feed_stream,
+    start_live_store,
     start_rating_stream,
 )
+from tomo.streaming.live import REQUESTS as LIVE_REQUESTS
 
 DEFAULT_AUTHOR = "Tomás Ibarzábal Rey"
 DEFAULT_PUBLISHER = "Casa Alborada"
@@ -294,10 +299,39 @@ def user_by_nick(spark: SparkSession, root: str, nicks: Sequence[str] = DEFAULT_
 
 # -- writes ------------------------------------------------------------------
 
+class _Written:
+    """What a write finds: the tables of the store it writes to, or those of the delivery as
+    far as the store has none."""
+
+    def __init__(self, spark: SparkSession, root: str, out_root: str | None):
+        self.delivery = _store(spark, root)
+        self.store = TableStore(spark, out_root or scratch_path(spark, "store"))
+
+    def table(self, name: str, derived: str | None = None) -> DataFrame:
+        return (self.store.scan_table(name) if self.store.exists(name)
+                else getattr(self.delivery, derived or name))
+
+    def last_numbers(self) -> tuple[int, int]:
+        """The greatest invoice number and id of the delivery's sales and the stored ones."""
+        invoice, number = self.delivery.sales_extent
+        if self.store.exists("sales"):
+            stored = sales.max_invoice_and_id(self.store.scan_table("sales"))
+            invoice, number = max(invoice, stored[0]), max(number, stored[1])
+        return invoice, number
+
+
 def discount_campaigns(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Append the campaigns' discounts; refused elements go to a quarantine table."""
-    rows, rejects = _store(spark, root).campaigns
-    return _stored(spark, out_root, {"discounts": rows, "campaign_rejects": rejects})
+    """Append the campaigns' discounts, numbered after the stored ones; refused elements go to a
+    quarantine table. A delivery is applied once; its own discounts are returned."""
+    now = _Written(spark, root, out_root)
+
+    def rows() -> dict[str, DataFrame]:
+        last = (now.store.scan_table("discounts").agg(F.max("id")).first()[0] or 0
+                if now.store.exists("discounts") else 0)
+        discounts, rejects = commerce.discount_campaigns(
+            now.delivery.raw.discount_requests, now.table("editions", "edition_facts"), last + 1)
+        return {"discounts": discounts, "campaign_rejects": rejects}
+    return daily.append_once(now.store, root, "discounts", rows)
 
 
 def campaign_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -306,11 +340,16 @@ def campaign_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_purchases(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Append the baskets' sales; refused items go to a quarantine table."""
-    s = _store(spark, root)
-    rows, rejects = commerce.basket_purchases(s.raw.basket_requests, s.users, s.edition_facts,
-                                              *s.sales_extent)
-    return _stored(spark, out_root, {"sales": rows, "basket_item_rejects": rejects})
+    """Append the baskets' sales, numbered after all stored ones; refused items go to a quarantine
+    table. A delivery is applied once; its own sales are returned."""
+    now = _Written(spark, root, out_root)
+
+    def rows() -> dict[str, DataFrame]:
+        bought, rejects = commerce.basket_purchases(
+            now.delivery.raw.basket_requests, now.table("users"), now.table("editions", "edition_facts"),
+            *now.last_numbers())
+        return {"sales": bought, "basket_item_rejects": rejects}
+    return daily.append_once(now.store, root, "baskets", rows)
 
 
 def basket_item_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -337,9 +376,16 @@ def sales_feed_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sales_feed_pricing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Append the priced feed sales; refused lines go to a quarantine table."""
-    rows, rejects = _store(spark, root).feed
-    return _stored(spark, out_root, {"sales": rows, "feed_line_rejects": rejects})
+    """Append the priced feed sales, numbered after all stored ones; refused lines go to a
+    quarantine table. A delivery is applied once; its own sales are returned."""
+    now = _Written(spark, root, out_root)
+
+    def rows() -> dict[str, DataFrame]:
+        priced, rejects = commerce.sales_feed_pricing(
+            now.delivery.raw.feed_lines, now.table("editions", "edition_facts"), now.table("users"),
+            now.table("discounts"), now.last_numbers()[1])
+        return {"sales": priced, "feed_line_rejects": rejects}
+    return daily.append_once(now.store, root, "feed", rows)
 
 
 def feed_line_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -487,6 +533,27 @@ def campaign_stream(spark: SparkSession, root: str, out_root: str | None = None)
     return BatchSink(spark, sink).read("discounts", STORE_SCHEMAS["discounts"])
 
 
+def _run_live_store(spark: SparkSession, root: str, out_root: str | None) -> TableStore:
+    """Apply all request files present to the store under ``out_root``, and settle it."""
+    out = out_root or scratch_path(spark, "live-store")
+    store = TableStore(spark, out)
+    open_live_store(_store(spark, root), store)
+    start_live_store(store, {name: _request_files(root, name) for name in LIVE_REQUESTS},
+                     f"{out}/checkpoint").awaitTermination()
+    settle(store)
+    return store
+
+
+def live_store(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The sales of one store after its streams of feed lines, purchases and cancellations."""
+    return _run_live_store(spark, root, out_root).scan_table("sales", SALES_COLUMNS)
+
+
+def live_expenses(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The users of the same store, their expenses kept current by what each batch changed."""
+    return _run_live_store(spark, root, out_root).scan_table("users")
+
+
 # -- further reports -----------------------------------------------------------
 
 DEFAULT_TOP = 10

@@ -129,16 +129,21 @@ class TableStore:
         self._folders(name)
         self.append_tables({name: df})
 
-    def append_tables(self, tables: Mapping[str, DataFrame]) -> None:
-        """Append to several tables, creating those that are missing, and publish all at
-        once."""
+    def write_additions(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """Write a new folder for each table, in the columns that the table has so far, for a later
+        ``publish`` as additions."""
         current, paths = self.current_paths(), {}
         for name, df in tables.items():
             folders = current.get(name) or []
             if folders:
                 df = df.to(self.spark.read.parquet(folders[0]).schema)
             paths[name] = self.write_unpublished(name, df)
-        self.publish({}, added=paths)
+        return paths
+
+    def append_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables, creating those that are missing, and publish all at
+        once."""
+        self.publish({}, added=self.write_additions(tables))
 
     def scan_table(self, name: str, columns: list[str] | None = None) -> DataFrame:
         """Read the current state, optionally projecting columns (pruned at the
