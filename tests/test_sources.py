@@ -11,7 +11,7 @@ from tomo import jobs
 from tomo.plans import load
 from tomo.bookstore import Bookstore
 from tomo.schemas import STORE_SCHEMAS
-from tomo.sources import TableStore, read_feed_files, read_staging, register_views
+from tomo.sources import TableStore, malformed_lines, read_feed_files, read_staging, register_views
 from tomo.operators import ConstraintRule, check_constraints
 from tomo.sources.store import drop_views
 
@@ -38,6 +38,33 @@ def test_staging_reader_decodes_latin1(spark):
     assert row["author_name"] == "Tomás Ibarzábal" and row["language"] == "Inglés"
 
 
+def test_lines_with_other_numbers_of_fields_are_set_apart(spark):
+    """Made-up price lines: too few fields, too many, only empty ones, outer spaces."""
+    folder = tempfile.mkdtemp(prefix="tomo-tsv-")
+    with open(os.path.join(folder, "precios.txt"), "wb") as f:
+        f.write("1\n2\t3\t\n\t\n ñ \t 'x\n".encode("iso-8859-1"))
+    assert spark_rows(read_staging(spark, folder, "price_rows")) == [(None, None), (" ñ ", " 'x")]
+    assert spark_rows(malformed_lines(spark, folder, "price_rows")) == [
+        ("price_rows", "1", 1), ("price_rows", "2\t3\t", 3)]
+
+
+def test_a_large_feed_file_is_read_by_several_tasks(spark):
+    """Made-up lines of different lengths, some empty."""
+    folder, lines = tempfile.mkdtemp(prefix="tomo-feed-"), [f"{i} " * (i % 7) for i in range(5000)]
+    for name in ("a.tsv", "b.tsv"):
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")
+    try:
+        rows = read_feed_files(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 6
+        assert sorted(spark_rows(rows)) == [(name, i + 1, line) for name in ("a.tsv", "b.tsv")
+                                            for i, line in enumerate(lines)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_feed_files_keep_file_names_and_line_numbers(spark):
     folder = tempfile.mkdtemp(prefix="tomo-feed-")
     # Made-up feed files.

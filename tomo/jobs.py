@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tomo.bookstore import Bookstore
 from tomo.operators import lookup_by_key
 from tomo.plans import (
+    campaigns,
     catalog,
     commerce,
     daily,
@@ -29,10 +30,11 @@ from tomo.plans import (
     reports,
     sales,
     staging,
+    together,
 )
 from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS
 from tomo.session import pin, scratch_path
-from tomo.sources import TableStore
+from tomo.sources import TableStore, TextTables
 from tomo.stored import StoredBookstore
 from tomo.streaming import (
     BatchSink,
@@ -177,6 +179,15 @@ def load_store(spark: SparkSession, root: str, out_root: str | None = None) -> D
     return counts
 
 
+def load_text_delivery(spark: SparkSession, root: str, encoding: str = "ISO-8859-1",
+                       out_root: str | None = None) -> DataFrame:
+    """Load the store from the four tab-separated text files in ``root``; lines with too few or
+    too many fields go to a quarantine table. Returns a summary of the stored editions."""
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    load.load_store(Bookstore(TextTables(spark, root, encoding)), store.root)
+    return reports.edition_summary(*map(store.scan_table, ("editions", "books", "sales", "users")))
+
+
 def check_constraints(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     _, report = load.load_store(_store(spark, root), out_root or scratch_path(spark, "store"))
     return report
@@ -375,6 +386,13 @@ def sales_feed_preview(spark: SparkSession, root: str) -> DataFrame:
                                        s.edition_facts, s.discounts)
 
 
+def feed_valid_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Each valid feed sale with its list price and the first discount valid on its date."""
+    s = _store(spark, root)
+    return commerce.sales_feed_preview(commerce.sales_feed_parse(s.raw.feed_lines), s.edition_facts,
+                                       s.discounts, respect_validity=True)
+
+
 def sales_feed_pricing(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Append the priced feed sales, numbered after all stored ones; refused lines go to a
     quarantine table. A delivery is applied once; its own sales are returned."""
@@ -592,6 +610,22 @@ def store_report_run(spark: SparkSession, root: str, out_root: str | None = None
     return store.scan_table("report_rows")
 
 
+def bought_together(spark: SparkSession, root: str, top: int = DEFAULT_TOP) -> DataFrame:
+    """For every edition, those most often bought on the same invoice."""
+    return together.bought_together(_store(spark, root).priced_sales, top)
+
+
+def user_suggestions(spark: SparkSession, root: str, top: int = DEFAULT_TOP) -> DataFrame:
+    """For every registered buyer, editions that go with theirs."""
+    return together.user_suggestions(_store(spark, root).priced_sales, top)
+
+
+def campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    """What every campaign's editions sold while it ran and just before."""
+    s = _store(spark, root)
+    return campaigns.campaign_results(s.raw.discount_requests, s.edition_facts, s.priced_sales)
+
+
 def user_spend_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Spend per registered user and month."""
     return sales.user_spend_by_month(_store(spark, root).priced_sales)
@@ -633,8 +667,23 @@ def price_list_update(spark: SparkSession, root: str, out_root: str | None = Non
 
 # -- the older per-copy store ---------------------------------------------------
 
+def _old_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    """Editions, copies and sales as that store exported them."""
+    return [spark.read.parquet(f"{root}/old_{name}_rows.parquet") for name in ("edition", "copy", "sale")]
+
+
 def copy_stock(spark: SparkSession, root: str) -> DataFrame:
     """Copies held, sold and left of every edition of the per-copy store."""
-    tables = [spark.read.parquet(f"{root}/old_{name}_rows.parquet")
-              for name in ("edition", "copy", "sale")]
-    return legacy.copy_stock(*tables)
+    return legacy.copy_stock(*_old_tables(spark, root))
+
+
+def resolve_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The per-copy store's sales with the ISBN of the copy sold."""
+    _, copies, old_sales = _old_tables(spark, root)
+    return legacy.resolve_product_sales(legacy.typed_sales(old_sales), copies)
+
+
+def editor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Copies sold and revenue for every editor of the per-copy store."""
+    editions, copies, old_sales = _old_tables(spark, root)
+    return legacy.revenue_by_editor(legacy.typed_sales(old_sales), copies, editions)

@@ -46,11 +46,12 @@ def _primary_key(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
 
 def _foreign_key(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    child = tables[rule.table].select(F.col(rule.column).alias("k")).where(
-        F.col("k").isNotNull())
+    # One row for each value, however many rows have it.
+    child = tables[rule.table].groupBy(F.col(rule.column).alias("k")).agg(
+        F.count(F.lit(1)).alias("n")).where(F.col("k").isNotNull())
     parent = tables[rule.parent].select(F.col(rule.parent_column).alias("k")).distinct()
     orphans = child.join(parent, "k", "left_anti")
-    return _count(orphans.agg(F.count(F.lit(1)).alias("violations")), rule)
+    return _count(orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")), rule)
 
 
 def _row_rules(df: DataFrame, rules: list[Rule]) -> DataFrame:

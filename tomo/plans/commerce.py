@@ -18,6 +18,7 @@ from tomo.operators import assign_ids
 from tomo.schemas import SALES_COLUMNS
 from tomo.plans.sales import DEFAULT_PAYMENT_METHOD
 
+OPEN_PERIOD = 64
 DISCOUNT_COLUMNS = ["id", "isbn", "discount", "start_date", "end_date"]
 
 
@@ -193,30 +194,51 @@ def first_discounts(discounts: DataFrame) -> DataFrame:
                  F.min_by("discount", "id").alias("discount")))
 
 
-def valid_discounts(lines: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Per feed line ``(file_name, line_no)``: the least-id discount valid on
-    its sale date, either for its ISBN or store-wide (NULL ISBN).
+def sale_terms(editions: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per edition its list price and first discount, so that sales are joined by ISBN once and
+    Spark can split those of a best-seller."""
+    return editions.select("isbn", F.col("price").alias("list_price"), F.lit(True).alias("_known")).join(
+        first_discounts(discounts), "isbn", "left")
 
-    ISBN discounts join on the ISBN with a date-range predicate; store-wide
-    discounts are expanded to one row per day of their period (periods that end
-    before they start are never valid) and join on the date, so both are
-    equi-joins.
+
+def _least_valid(dates: DataFrame, periods: DataFrame, *keys: str) -> DataFrame:
+    """Per row of ``dates`` (``sale_date`` and ``keys``) the least-id discount of ``periods`` valid then.
+
+    Periods are found through bins. One of at most ``2 ** size`` days lies in two bins of that
+    many days at most, however long it is, and a date looks up one bin for each size that
+    occurs. Open periods share one bin.
     """
-    keys = ["file_name", "line_no"]
-    by_isbn = (lines.select(*keys, "isbn", "sale_date")
-               .join(discounts.where(F.col("isbn").isNotNull())
-                     .select("isbn", F.col("id").alias("_id"), F.col("discount").alias("_pct"),
-                             "start_date", "end_date"), "isbn")
-               .where(F.col("sale_date").between(F.col("start_date"), F.col("end_date")))
-               .select(*keys, "_id", "_pct"))
-    store_days = (discounts.where(F.col("isbn").isNull()
-                                  & (F.col("start_date") <= F.col("end_date")))
-                  .select(F.col("id").alias("_id"), F.col("discount").alias("_pct"),
-                          F.explode(F.sequence("start_date", "end_date")).alias("sale_date")))
-    store_wide = (lines.select(*keys, "sale_date").join(store_days, "sale_date")
-                  .select(*keys, "_id", "_pct"))
-    return (by_isbn.unionByName(store_wide).groupBy(*keys)
-            .agg(F.min("_id").alias("discount_id"), F.min_by("_pct", "_id").alias("discount")))
+    first, last = (F.unix_date(c).cast("bigint") for c in ("start_date", "end_date"))
+    binned = periods.where("start_date is null or end_date is null or start_date <= end_date").withColumn(
+        "size", F.coalesce(F.length(F.bin(last - first)), F.lit(OPEN_PERIOD))).withColumn(
+        "bin", F.explode(F.when(F.col("size") == OPEN_PERIOD, F.array(F.lit(0).cast("bigint"))).otherwise(
+            F.sequence(F.call_function("shiftright", first, "size"), F.call_function("shiftright", last, "size"),
+                       F.lit(1).cast("bigint")))))
+    # At most as many sizes as a day number has bits.
+    sizes = sorted(r["size"] for r in binned.select("size").distinct().collect())
+    day = F.unix_date("sale_date").cast("bigint")
+    looked_up = dates.withColumn("size", F.explode(F.lit(sizes).cast("array<int>"))).withColumn(
+        "bin", F.when(F.col("size") == OPEN_PERIOD, 0).otherwise(F.call_function("shiftright", day, "size")))
+    return looked_up.join(binned, ["size", "bin", *keys]).where(
+        "coalesce(start_date <= sale_date, true) and coalesce(end_date >= sale_date, true)").groupBy(
+        "sale_date", *keys).agg(F.min(F.struct(F.col("id").alias("discount_id"), "discount")).alias("valid"))
+
+
+def valid_discounts(sold: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per distinct ``(isbn, sale_date)`` of ``sold`` the discount with the least id that was valid
+    then, for its edition or store-wide (NULL ISBN). A missing start or end date sets no limit."""
+    dates = sold.where("sale_date is not null").select("isbn", "sale_date").distinct()
+    own = _least_valid(dates, discounts.where("isbn is not null"), "isbn").withColumnRenamed("valid", "own")
+    store_wide = _least_valid(dates.select("sale_date").distinct(), discounts.where("isbn is null").drop("isbn"))
+    return (dates.join(own, ["isbn", "sale_date"], "left").join(store_wide, "sale_date", "left")
+            .select("isbn", "sale_date", F.least("own", "valid").alias("valid")).where("valid is not null")
+            .select("isbn", "sale_date", "valid.*"))
+
+
+def with_valid_discounts(priced: DataFrame, discounts: DataFrame) -> DataFrame:
+    """``priced`` with the discount valid on the sale date in place of the edition's first."""
+    return priced.drop("discount_id", "discount").join(
+        valid_discounts(priced, discounts), ["isbn", "sale_date"], "left")
 
 
 def sales_feed_preview(parsed: DataFrame, editions: DataFrame, discounts: DataFrame,
@@ -226,12 +248,9 @@ def sales_feed_preview(parsed: DataFrame, editions: DataFrame, discounts: DataFr
     whatever its dates; with ``respect_validity`` it is the first discount valid
     on the sale date, store-wide discounts included."""
     valid = parsed.where(F.col("reason").isNull())
-    priced = valid.join(editions.select("isbn", F.col("price").alias("list_price")), "isbn",
-                        "left")
+    priced = valid.join(sale_terms(editions, discounts), "isbn", "left")
     if respect_validity:
-        priced = priced.join(valid_discounts(valid, discounts), ["file_name", "line_no"], "left")
-    else:
-        priced = priced.join(first_discounts(discounts), "isbn", "left")
+        priced = with_valid_discounts(priced, discounts)
     return priced.select("file_name", "line_no", "invoiceid", "user_id", "isbn", "list_price",
                          "discount_id", "discount")
 
@@ -252,13 +271,9 @@ def charged_price(discount_id: str, discount: str):
 def _feed_checked(feed_lines: DataFrame, editions: DataFrame, users: DataFrame,
                   discounts: DataFrame, respect_validity: bool = False) -> DataFrame:
     parsed = _parse_feed(feed_lines)
-    priced = parsed.join(editions.select("isbn", F.col("price").alias("list_price"),
-                                         F.lit(True).alias("_known")), "isbn", "left")
+    priced = parsed.join(sale_terms(editions, discounts), "isbn", "left")
     if respect_validity:
-        lines = parsed.where(F.col("reason").isNull())
-        priced = priced.join(valid_discounts(lines, discounts), ["file_name", "line_no"], "left")
-    else:
-        priced = priced.join(first_discounts(discounts), "isbn", "left")
+        priced = with_valid_discounts(priced, discounts)
     priced = priced.join(users.select(F.col("id").alias("user_id")).distinct()
                          .withColumn("_user", F.lit(True)), "user_id", "left")
     return priced.select(

@@ -1,10 +1,9 @@
 """Reports over the older per-copy schema.
 
-In that schema a sale points at a physical copy (``sales.product_id``), a copy
-table maps copies to editions (``product(id, edition_id)``), and editions carry
-an ``editor_name`` separate from the publisher. Resolving each sale's ISBN
-through the copy table lets every report of ``tomo.plans.reports`` serve both
-schemas.
+In that schema a sale points at a physical copy (``product_id``), a copy table maps
+copies to editions, and editions carry an ``editor_name`` separate from the publisher.
+Resolving each sale's ISBN through the copy table lets every report of
+``tomo.plans.reports`` serve both schemas.
 """
 
 from __future__ import annotations
@@ -12,34 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomo.functions import parse_date, parse_price
+
 TOTAL = "decimal(22,2)"
 
 
-def resolve_product_sales(sales: DataFrame, product: DataFrame) -> DataFrame:
-    """Sales with the ISBN of the copy sold. A left join, so a sale whose copy
-    is unknown stays (with a NULL ISBN) and is still counted as a sale."""
-    copies = product.select(F.col("id").alias("product_id"), F.col("edition_id").alias("isbn"))
-    return sales.join(copies, "product_id", "left")
+def typed_sales(sales: DataFrame) -> DataFrame:
+    """The exported sales with prices and dates read as in the current store."""
+    return sales.withColumn("price", parse_price("price")).withColumn("sale_date", parse_date("sale_date"))
 
 
-def editor_revenue(sales: DataFrame, product: DataFrame, editions: DataFrame,
-                   editor: str) -> DataFrame:
-    """Exact sum of sale prices of the editions of one editor."""
-    isbns = editions.where(F.col("editor_name") == editor).select("isbn")
-    return (resolve_product_sales(sales, product).join(isbns, "isbn", "left_semi")
-            .agg(F.sum("price").cast(TOTAL).alias("revenue")))
+def resolve_product_sales(sales: DataFrame, copies: DataFrame) -> DataFrame:
+    """Sales with the ISBN of the copy sold. A sale whose copy is unknown stays, with a NULL
+    ISBN, and is still counted as a sale."""
+    return sales.join(copies.select("product_id", F.rtrim("edition_id").alias("isbn")), "product_id", "left")
 
 
-def revenue_by_editor(sales: DataFrame, product: DataFrame, editions: DataFrame) -> DataFrame:
-    """Copies sold and exact revenue for every editor at once; sales are first
-    collapsed per ISBN, so a best-selling edition costs one row per task."""
-    per_isbn = (resolve_product_sales(sales, product).where(F.col("isbn").isNotNull())
-                .groupBy("isbn")
-                .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue")))
-    return (per_isbn.join(editions.select("isbn", "editor_name"), "isbn")
-            .groupBy("editor_name")
-            .agg(F.sum("units").cast("bigint").alias("units"),
-                 F.sum("revenue").cast(TOTAL).alias("revenue")))
+def revenue_by_editor(sales: DataFrame, copies: DataFrame, editions: DataFrame) -> DataFrame:
+    """Copies sold and exact revenue for every editor, spellings in capitals or with outer spaces
+    taken together. Sales are summed per copy and then per ISBN before the editors come in."""
+    per_copy = sales.groupBy("product_id").agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+    per_isbn = resolve_product_sales(per_copy, copies).groupBy("isbn").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    editors = editions.groupBy(F.rtrim("isbn").alias("isbn")).agg(
+        F.min(F.upper(F.trim("editor_name"))).alias("editor_name"))
+    return per_isbn.join(editors, "isbn").groupBy("editor_name").agg(
+        F.sum("units").cast("bigint").alias("units"), F.sum("revenue").cast(TOTAL).alias("revenue"))
 
 
 def copy_stock(editions: DataFrame, copies: DataFrame, sales: DataFrame) -> DataFrame:

@@ -65,6 +65,9 @@ def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFram
         "user_row_rejects": staging.user_row_rejects(bookstore.raw.user_rows),
         "sale_row_rejects": staging.sale_row_rejects(bookstore.raw.sale_rows),
     }
+    malformed = bookstore.raw.malformed_lines()
+    if malformed is not None:
+        quarantine["malformed_lines"] = malformed
     for name, df in quarantine.items():
         path = store.new_snapshot_path(name)
         df.write.parquet(path)

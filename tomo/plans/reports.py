@@ -250,6 +250,20 @@ def bestsellers_by_language(per_isbn: DataFrame, editions: DataFrame,
         F.col("revenue").cast(TOTAL).alias("revenue"))
 
 
+def edition_summary(editions: DataFrame, books: DataFrame, sales: DataFrame, users: DataFrame) -> DataFrame:
+    """Every edition with its book's title and date, copies sold, revenue and distinct registered
+    buyers. Buyers are counted once per edition before they are looked up."""
+    sold = sales.groupBy("isbn").agg(F.count(F.lit(1)).alias("units"), F.sum("price").cast(TOTAL).alias("revenue"))
+    buyers = (sales.where("user_id is not null").select("isbn", "user_id").distinct()
+              .join(users.select(F.col("id").alias("user_id")), "user_id", "left_semi")
+              .groupBy("isbn").agg(F.count(F.lit(1)).alias("known_buyers")))
+    titles = books.select(F.col("id").alias("book_id"), "title", "publication_date")
+    return (editions.join(titles, "book_id", "left").join(sold, "isbn", "left").join(buyers, "isbn", "left")
+            .na.fill(0, ["units", "known_buyers"])
+            .select("isbn", "title", "publication_date", "editorial_name", "language", "price", "info",
+                    "units", "revenue", "known_buyers"))
+
+
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Copies, invoices, registered buyers and revenue per calendar month of
     sale; sales without a date form one NULL month."""

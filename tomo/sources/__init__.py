@@ -2,6 +2,8 @@
 
 from tomo.sources.raw import (
     RawTables,
+    TextTables,
+    malformed_lines,
     read_feed_files,
     read_raw_table,
     read_request_table,
@@ -12,6 +14,8 @@ from tomo.sources.store import TableStore, register_views
 __all__ = [
     "RawTables",
     "TableStore",
+    "TextTables",
+    "malformed_lines",
     "read_feed_files",
     "read_raw_table",
     "read_request_table",
