@@ -7,9 +7,11 @@ can match travel:
 1. Documents are dealt into blocks of some megabytes. In each ``WIDTH``-byte window, the
    ``GRAM``-byte string with the least hash is its anchor. Equal windows have equal anchors,
    and neighbouring windows mostly share one, which makes a *run*: one key for a dozen bytes.
-2. Blocks send their distinct anchor keys; keys that only one block has are done with.
-3. Blocks send the text of runs with a shared key, each distinct one once with its least
-   document id. Where runs with one key differ, their suffixes are sorted by bucket-pointer
+2. Blocks send their distinct anchor keys with a check of the run's bytes; keys that only one
+   block has are done with.
+3. Where all blocks have the same run for a key, as inside a shared passage, a hash of the run and
+   its least document id settle it. Blocks send the text of the other runs with a shared key, each
+   distinct one once. Their suffixes are sorted by bucket-pointer
    refinement: buckets of equal 8-byte strings are refined by sorting on the buckets of the
    places 8 bytes later, those again on the new buckets 16 bytes later, and so on up to
    ``WIDTH``. Windows in one bucket are equal, and the least document id among them is known.
@@ -44,6 +46,7 @@ PLACES_AT_ONCE = 1 << 19
 COMMON_BLOCKS = 32
 NO_ID = np.iinfo(np.int64).max
 ANSWER = np.dtype([("run", "<u8"), ("first", "u1"), ("end", "u1"), ("doc", "<i8")])
+RUN = np.dtype([("run", "<u8"), ("doc", "<i8")])
 WINDOW = np.dtype([("window", "<u8"), ("least", "<i8"), ("most", "<i8")])
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -154,17 +157,32 @@ def _least(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """The low five bytes of sorted keys, byte by byte, which compresses well."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :5].T).tobytes()
+KEY_BITS = np.uint64(40)
+KEY = np.uint64((1 << 40) - 1)
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    keys = np.zeros((len(data) // 5, 8), np.uint8)
-    keys[:, :5] = np.frombuffer(data, np.uint8).reshape(5, -1).T
+def _pack(keys: np.ndarray, size: int = 5) -> bytes:
+    """The low bytes of sorted keys, byte by byte, which compresses well."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :size].T).tobytes()
+
+
+def _unpack(data: bytes, size: int = 5) -> np.ndarray:
+    keys = np.zeros((len(data) // size, 8), np.uint8)
+    keys[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
     return keys.view("<u8").ravel()
 
 
+def _spread(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, how often each occurs, and its least and greatest value."""
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    if not len(first):
+        return keys, first, values, values
+    return (keys[first], np.diff(np.append(first, len(keys))), np.minimum.reduceat(values, first),
+            np.maximum.reduceat(values, first))
+
+
 class Block:
     """The documents of one block and their runs."""
 
@@ -178,9 +196,7 @@ class Block:
 
     def split_keys(self, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """Each run's bucket and the five bytes that stand for its key there."""
-        low = self.key & np.uint64((1 << 40) - 1)
-        return ((self.key >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64), low
-
+        return ((self.key >> KEY_BITS) % np.uint64(buckets)).astype(np.int64), self.key & KEY
 
     def windows_of(self, runs: np.ndarray) -> np.ndarray:
         """The distinct windows of the chosen runs, with their least and greatest document."""
@@ -224,7 +240,9 @@ def _bytes_rows(rows: list[tuple], names: tuple[str, ...]) -> pa.Table:
                      for n, c in zip(names, columns, strict=True)})
 
 
-BINARY = ("keys", "common", "texts", "lengths", "docs", "answers", "windows")
+BINARY = ("keys", "common", "same", "texts", "lengths", "docs", "runs", "answers", "windows", "gone")
+
+ANSWERS = ("block", "answers", "windows", "gone")
 
 
 def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -235,65 +253,73 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
     blocks = buckets = 1 + size // BLOCK_BYTES
     common_blocks = COMMON_BLOCKS
-    dealt = docs.withColumn("block_", F.pmod(F.coalesce(
-        F.xxhash64(F.when(F.col(doc_id).isNotNull(), F.col(doc_id))), F.xxhash64(text)), F.lit(blocks)))
+    dealt = docs.withColumn("block_", F.pmod(
+        F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id)), F.lit(blocks)))
 
     def anchor_keys(group: pa.Table) -> pa.Table:
         block = Block(group, doc_id, text)
         number = group["block_"][0].as_py()
         bucket, low = block.split_keys(buckets)
-        both = np.unique(bucket.astype(np.uint64) << np.uint64(40) | low)
-        bucket, low = (both >> np.uint64(40)).astype(np.int64), both & np.uint64((1 << 40) - 1)
+        both, _, least, most = _spread(bucket.astype(np.uint64) << KEY_BITS | low, block.content)
+        # Three bytes of the run's hash; zero if the block has several runs for the key.
+        check = np.where(least == most, np.maximum(least >> KEY_BITS, np.uint64(1)), np.uint64(0))
+        bucket, low = (both >> KEY_BITS).astype(np.int64), both & KEY | check << KEY_BITS
         cuts = np.flatnonzero(np.diff(bucket)) + 1
-        return _bytes_rows([(int(b[0]), number, _pack(k)) for b, k in zip(
+        return _bytes_rows([(int(b[0]), number, _pack(k, 8)) for b, k in zip(
             np.split(bucket, cuts), np.split(low, cuts), strict=True) if len(b)],
             ("bucket", "block", "keys"))
 
     def shared_keys(group: pa.Table) -> pa.Table:
         bucket = group["bucket"][0].as_py()
-        each = [_unpack(x) for x in group["keys"].to_pylist()]
-        every = np.sort(np.concatenate(each))
-        shared, times = np.unique(every, return_counts=True)
-        common, shared = shared[times > common_blocks], shared[times > 1]
-        return _bytes_rows([(block, bucket, _pack(own), _pack(
-            np.intersect1d(own, common, assume_unique=True))) for block, keys in zip(
-            group["block"].to_pylist(), each, strict=True)
-            if len(own := np.intersect1d(keys, shared, assume_unique=True))],
-            ("block", "bucket", "keys", "common"))
+        each = [_unpack(x, 8) for x in group["keys"].to_pylist()]
+        every = np.concatenate(each)
+        key, times, least, most = _spread(every & KEY, every >> KEY_BITS)
+        alike = (least == most) & (least > 0)
+        kinds = (key[(times > 1) & ~alike], key[(times > common_blocks) & ~alike], key[(times > 1) & alike])
+        rows = []
+        for block, keys in zip(group["block"].to_pylist(), each, strict=True):
+            own = [np.intersect1d(keys & KEY, kind, assume_unique=True) for kind in kinds]
+            if len(own[0]) or len(own[2]):
+                rows.append((block, bucket, *map(_pack, own)))
+        return _bytes_rows(rows, ("block", "bucket", "keys", "common", "same"))
 
     def run_texts(group: pa.Table, shared: pa.Table) -> pa.Table:
-        names = ("bucket", "block", "texts", "lengths", "docs", "windows")
+        names = ("bucket", "block", "texts", "lengths", "docs", "runs", "windows")
         if not group.num_rows:
             return _bytes_rows([], names)
         block = Block(group, doc_id, text)
         bucket, low = block.split_keys(buckets)
-        both = bucket.astype(np.uint64) << np.uint64(40) | low
-        known, common = ([np.uint64(b) << np.uint64(40) | _unpack(k) for b, k in zip(
-            shared["bucket"].to_pylist(), shared[c].to_pylist(), strict=True)] for c in ("keys", "common"))
+        both = bucket.astype(np.uint64) << KEY_BITS | low
+        known, common, alike = ([np.uint64(b) << KEY_BITS | _unpack(k) for b, k in zip(
+            shared["bucket"].to_pylist(), shared[c].to_pylist(), strict=True)] for c in ("keys", "common", "same"))
         often = np.isin(both, np.concatenate([np.zeros(0, np.uint64), *common]))
         # One of each content, with its least document; then those whose key others have.
         content, first, same = np.unique(block.content, return_index=True, return_inverse=True)
         least = np.full(len(content), NO_ID)
         np.minimum.at(least, same, block.doc)
+        data, number = block.data.tobytes(), group["block_"][0].as_py()
+        settled = np.isin(both[first], np.concatenate([np.zeros(0, np.uint64), *alike]))
+        runs, to = np.rec.fromarrays([content[settled], least[settled]], dtype=RUN), bucket[first[settled]]
+        order = np.argsort(to, kind="stable")
+        rows = [(int(to[part[0]]), number, b"", b"", b"", runs[part].tobytes(), b"") for part in np.split(
+            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)]
         keys, times = np.unique(both[first], return_counts=True)
         wanted = np.isin(both[first], np.concatenate([keys[times > 1], *known])) & ~often[first]
         first, least = first[wanted], least[wanted]
         order = np.argsort(bucket[first], kind="stable")
         first, least = first[order], least[order]
-        data, number = block.data.tobytes(), group["block_"][0].as_py()
-        rows = []
         for part in np.split(np.arange(len(first)), np.flatnonzero(np.diff(bucket[first])) + 1):
             if len(part):
                 own = first[part]
                 ends = block.place[own] + block.length[own] + WIDTH - 1
                 rows.append((int(bucket[own[0]]), number, b"".join([data[a:b] for a, b in zip(
                     block.place[own].tolist(), ends.tolist(), strict=True)]),
-                    block.length[own].astype(np.uint8).tobytes(), least[part].tobytes(), b""))
+                    block.length[own].astype(np.uint8).tobytes(), least[part].tobytes(), b"", b""))
         # Buckets of windows have negative numbers.
         windows = block.windows_of(np.flatnonzero(often))
         to = (windows["window"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(to, kind="stable")
-        rows += [(-1 - int(to[part[0]]), number, b"", b"", b"", windows[part].tobytes()) for part in np.split(
+        rows += [(-1 - int(to[part[0]]), number, b"", b"", b"", b"", windows[part].tobytes()) for part in np.split(
             order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)]
         return _bytes_rows(rows, names)
 
@@ -303,12 +329,22 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         rows = []
         for block, own in zip(group["block"].to_pylist(), each, strict=True):
             said = every[np.searchsorted(every["window"], own["window"])]
-            rows.append((block, b"", said[said["least"] < own["most"]].tobytes()))
-        return _bytes_rows(rows, ("block", "answers", "windows"))
+            rows.append((block, b"", said[said["least"] < own["most"]].tobytes(), b""))
+        return _bytes_rows(rows, ANSWERS)
+
+    def earlier_runs(group: pa.Table) -> list[tuple]:
+        """For each block its runs that an earlier document in another has."""
+        each = [np.frombuffer(x, RUN) for x in group["runs"].to_pylist()]
+        run, _, least, _ = _spread(*(np.concatenate([x[c] for x in each]) for c in ("run", "doc")))
+        return [(block, b"", b"", own["run"][least[np.searchsorted(run, own["run"])] < own["doc"]].tobytes())
+                for block, own in zip(group["block"].to_pylist(), each, strict=True) if len(own)]
 
     def earlier_windows(group: pa.Table) -> pa.Table:
         if group["bucket"][0].as_py() < 0:
             return common_windows(group)
+        settled, group = earlier_runs(group), group.filter(pa.array(map(bool, group["lengths"].to_pylist())))
+        if not group.num_rows:
+            return _bytes_rows(settled, ANSWERS)
         texts, docs_of, block_of, length_of = [], [], [], []
         for block, data, lengths, own in zip(*(group[c].to_pylist() for c in (
                 "block", "texts", "lengths", "docs")), strict=True):
@@ -345,14 +381,15 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         answers, to, use = map(np.concatenate, (found, blocks, better))
         answers, to = answers[use], to[use]
         order = np.argsort(to, kind="stable")
-        return _bytes_rows([(int(to[part[0]]), answers[part].tobytes(), b"") for part in np.split(
-            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)], ("block", "answers", "windows"))
+        return _bytes_rows(settled + [(int(to[part[0]]), answers[part].tobytes(), b"", b"") for part in np.split(
+            order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)], ANSWERS)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
         if group.num_rows:
             block = Block(group, doc_id, text)
             same = np.unique(block.content, return_inverse=True)[1]
-            gone = _least(same, block.doc) < block.doc
+            earlier = np.frombuffer(b"".join(answers["gone"].to_pylist()), np.uint64)
+            gone = (_least(same, block.doc) < block.doc) | np.isin(block.content, earlier)
             first, end = [block.place[gone]], [(block.place + block.length)[gone]]
             said = np.frombuffer(b"".join(answers["answers"].to_pylist()), ANSWER)
             order = np.argsort(block.content, kind="stable")
@@ -390,11 +427,11 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     by_block = dealt.groupBy("block_")
     keys = by_block.applyInArrow(anchor_keys, "bucket bigint, block bigint, keys binary")
-    shared = keys.groupBy("bucket").applyInArrow(shared_keys, "block bigint, bucket bigint, keys binary, common binary")
+    shared = keys.groupBy("bucket").applyInArrow(shared_keys, "block bigint, bucket bigint, keys binary, common binary, same binary")
     runs = by_block.cogroup(shared.groupBy("block")).applyInArrow(
         run_texts, "bucket bigint, block bigint, texts binary, lengths binary, docs binary, "
-        "windows binary")
-    answers = runs.groupBy("bucket").applyInArrow(earlier_windows, "block bigint, answers binary, windows binary")
+        "runs binary, windows binary")
+    answers = runs.groupBy("bucket").applyInArrow(earlier_windows, "block bigint, answers binary, windows binary, gone binary")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return by_block.cogroup(answers.groupBy("block")).applyInArrow(
         cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes bigint, n_removed bigint, n_spans bigint")
