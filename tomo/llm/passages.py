@@ -157,6 +157,15 @@ def _least(groups: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
+def _send(records: np.ndarray) -> bytes:
+    """Records byte by byte: the high bytes of most numbers are zero, and together compress well."""
+    return np.ascontiguousarray(records.view(np.uint8).reshape(-1, records.dtype.itemsize).T).tobytes()
+
+
+def _receive(data: bytes, kind: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
 KEY_BITS = np.uint64(40)
 KEY = np.uint64((1 << 40) - 1)
 
@@ -214,12 +223,18 @@ class Block:
     def places_of(self, said: np.ndarray) -> np.ndarray:
         """The places of windows that an earlier document has, by ``said`` (sorted)."""
         found = [np.zeros(0, np.int64)]
+        # Most places are ruled out by a few bits of their hash.
+        bits = np.uint64((1 << 22) - 1)
+        possible = np.zeros(1 << 22, bool)
+        possible[said["window"] & bits] = True
         for a in range(0, int(self.starts[-1]) if len(said) else 0, PLACES_AT_ONCE):
             own = _windows(self.data, a, min(a + PLACES_AT_ONCE, int(self.starts[-1])))
-            row = np.minimum(np.searchsorted(said["window"], own), len(said) - 1)
-            at = np.flatnonzero(said["window"][row] == own)
+            at = np.flatnonzero(possible[own & bits])
+            row = np.minimum(np.searchsorted(said["window"], own[at]), len(said) - 1)
+            same = said["window"][row] == own[at]
+            at, row = at[same], row[same]
             text = np.searchsorted(self.starts, at + a, side="right") - 1
-            gone = (said["least"][row[at]] < self.ids[text]) & (at + a + WIDTH < self.starts[text + 1])
+            gone = (said["least"][row] < self.ids[text]) & (at + a + WIDTH < self.starts[text + 1])
             found.append(at[gone] + a)
         return np.concatenate(found)
 
@@ -301,7 +316,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         settled = np.isin(both[first], np.concatenate([np.zeros(0, np.uint64), *alike]))
         runs, to = np.rec.fromarrays([content[settled], least[settled]], dtype=RUN), bucket[first[settled]]
         order = np.argsort(to, kind="stable")
-        rows = [(int(to[part[0]]), number, b"", b"", b"", runs[part].tobytes(), b"") for part in np.split(
+        rows = [(int(to[part[0]]), number, b"", b"", b"", _send(runs[part]), b"") for part in np.split(
             order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)]
         keys, times = np.unique(both[first], return_counts=True)
         wanted = np.isin(both[first], np.concatenate([keys[times > 1], *known])) & ~often[first]
@@ -319,22 +334,22 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         windows = block.windows_of(np.flatnonzero(often))
         to = (windows["window"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(to, kind="stable")
-        rows += [(-1 - int(to[part[0]]), number, b"", b"", b"", b"", windows[part].tobytes()) for part in np.split(
+        rows += [(-1 - int(to[part[0]]), number, b"", b"", b"", b"", _send(windows[part])) for part in np.split(
             order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)]
         return _bytes_rows(rows, names)
 
     def common_windows(group: pa.Table) -> pa.Table:
-        each = [np.frombuffer(x, WINDOW) for x in group["windows"].to_pylist()]
+        each = [_receive(x, WINDOW) for x in group["windows"].to_pylist()]
         every = _merge(np.concatenate(each))
         rows = []
         for block, own in zip(group["block"].to_pylist(), each, strict=True):
             said = every[np.searchsorted(every["window"], own["window"])]
-            rows.append((block, b"", said[said["least"] < own["most"]].tobytes(), b""))
+            rows.append((block, b"", _send(said[said["least"] < own["most"]]), b""))
         return _bytes_rows(rows, ANSWERS)
 
     def earlier_runs(group: pa.Table) -> list[tuple]:
         """For each block its runs that an earlier document in another has."""
-        each = [np.frombuffer(x, RUN) for x in group["runs"].to_pylist()]
+        each = [_receive(x, RUN) for x in group["runs"].to_pylist()]
         run, _, least, _ = _spread(*(np.concatenate([x[c] for x in each]) for c in ("run", "doc")))
         return [(block, b"", b"", own["run"][least[np.searchsorted(run, own["run"])] < own["doc"]].tobytes())
                 for block, own in zip(group["block"].to_pylist(), each, strict=True) if len(own)]
@@ -381,7 +396,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         answers, to, use = map(np.concatenate, (found, blocks, better))
         answers, to = answers[use], to[use]
         order = np.argsort(to, kind="stable")
-        return _bytes_rows(settled + [(int(to[part[0]]), answers[part].tobytes(), b"", b"") for part in np.split(
+        return _bytes_rows(settled + [(int(to[part[0]]), _send(answers[part]), b"", b"") for part in np.split(
             order, np.flatnonzero(np.diff(to[order])) + 1) if len(part)], ANSWERS)
 
     def cut(group: pa.Table, answers: pa.Table) -> pa.Table:
@@ -391,7 +406,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             earlier = np.frombuffer(b"".join(answers["gone"].to_pylist()), np.uint64)
             gone = (_least(same, block.doc) < block.doc) | np.isin(block.content, earlier)
             first, end = [block.place[gone]], [(block.place + block.length)[gone]]
-            said = np.frombuffer(b"".join(answers["answers"].to_pylist()), ANSWER)
+            said = np.concatenate([_receive(x, ANSWER) for x in [b"", *answers["answers"].to_pylist()]])
             order = np.argsort(block.content, kind="stable")
             ranked = block.content[order]
             low, high = (np.searchsorted(ranked, said["run"], side=s) for s in ("left", "right"))
@@ -400,7 +415,8 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             use = said["doc"][row] < block.doc[run]
             first.append((block.place[run] + said["first"][row])[use])
             end.append((block.place[run] + said["end"][row])[use])
-            places = block.places_of(_merge(np.frombuffer(b"".join(answers["windows"].to_pylist()), WINDOW)))
+            places = block.places_of(_merge(np.concatenate(
+                [_receive(x, WINDOW) for x in [b"", *answers["windows"].to_pylist()]])))
             first.append(places)
             end.append(places + 1)
             first, end = np.concatenate(first), np.concatenate(end) + WIDTH - 1
