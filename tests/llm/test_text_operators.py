@@ -73,10 +73,10 @@ def brute_cut(rows: dict[int, bytes]) -> dict[int, tuple]:
     return found
 
 
-@pytest.mark.parametrize("common", [1, 3, 32])
+@pytest.mark.parametrize("common", [1, 5, 10_000])
 def test_passages_match_a_search_of_every_string(spark, monkeypatch, common):
     monkeypatch.setattr(passages, "BLOCK_BYTES", 4000)
-    monkeypatch.setattr(passages, "COMMON_BLOCKS", common)
+    monkeypatch.setattr(passages, "COMMON_RUNS", common)
     rng = random.Random(0)
     shared = [prose(i, 40) for i in range(6)] + ["ab" * 200]
     rows = {d: " ".join(rng.choice(shared)[rng.randint(0, 60):][:rng.randint(40, 220)] + word(rng)

@@ -15,8 +15,8 @@ can match travel:
    refinement: buckets of equal 8-byte strings are refined by sorting on the buckets of the
    places 8 bytes later, those again on the new buckets 16 bytes later, and so on up to
    ``WIDTH``. Windows in one bucket are equal, and the least document id among them is known.
-   Keys that over ``COMMON_BLOCKS`` blocks have may come with a different run in every
-   document, so of those each distinct window is sent instead, as a hash. They are dealt out
+   A key may come with a different run in every document that has a passage. Of keys with over
+   ``COMMON_RUNS`` runs each distinct window is sent instead, as a hash. They are dealt out
    by that hash, and no task gets all runs of such a key.
 4. Blocks learn which windows stand in an earlier document, and cut.
 
@@ -38,12 +38,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WIDTH = 50
-GRAM = 24
+# Long enough to be rare by chance, and more than half a window, so that two cover it.
+GRAM = 32
 # Windows of one run, which also bounds runs in repetitive text.
 LONGEST_RUN = 32
 BLOCK_BYTES = 10 << 20
 PLACES_AT_ONCE = 1 << 19
-COMMON_BLOCKS = 32
+COMMON_RUNS = 10_000
 NO_ID = np.iinfo(np.int64).max
 ANSWER = np.dtype([("run", "<u8"), ("first", "u1"), ("end", "u1"), ("doc", "<i8")])
 RUN = np.dtype([("run", "<u8"), ("doc", "<i8")])
@@ -76,20 +77,19 @@ def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _grams(data: np.ndarray) -> np.ndarray:
     eights = _eights(data)
-    return _mix(eights[:-16], eights[8:-8], eights[16:])
+    return _mix(eights[:-24], eights[8:-16], eights[16:-8], eights[24:])
 
 
 def _windows(data: np.ndarray, start: int, stop: int) -> np.ndarray:
     """A hash of the ``WIDTH`` bytes at every place from ``start`` to ``stop``."""
     grams, n = _grams(data[start:stop + WIDTH + 8]), stop - start
-    return _mix(grams[:n], grams[GRAM:GRAM + n], grams[WIDTH - GRAM:WIDTH - GRAM + n])
+    return _mix(grams[:n], grams[WIDTH - GRAM:WIDTH - GRAM + n])
 
 
 def _content(grams: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """A hash of all bytes of each run: its first and last window cover it."""
     last, step = first + length - 1, WIDTH - GRAM
-    return _mix(grams[first], grams[first + GRAM], grams[first + step], grams[last],
-                grams[last + GRAM], grams[last + step], length.astype(np.uint64))
+    return _mix(grams[first], grams[first + step], grams[last], grams[last + step], length.astype(np.uint64))
 
 
 def describe_runs(texts: list[bytes], length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -167,7 +167,9 @@ def _receive(data: bytes, kind: np.dtype) -> np.ndarray:
 
 
 KEY_BITS = np.uint64(40)
-KEY = np.uint64((1 << 40) - 1)
+KEY = np.uint64((1 << 32) - 1)
+# Says that a block has one run for a key; the bits below check its bytes. Else they count runs.
+ONE_RUN = np.uint64(1 << 23)
 
 
 def _pack(keys: np.ndarray, size: int = 5) -> bytes:
@@ -267,7 +269,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     characters that a cut goes through."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).head()[0]
     blocks = buckets = 1 + size // BLOCK_BYTES
-    common_blocks = COMMON_BLOCKS
+    common_runs = COMMON_RUNS
     dealt = docs.withColumn("block_", F.pmod(
         F.when(F.col(doc_id).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id)), F.lit(blocks)))
 
@@ -275,9 +277,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         block = Block(group, doc_id, text)
         number = group["block_"][0].as_py()
         bucket, low = block.split_keys(buckets)
-        both, _, least, most = _spread(bucket.astype(np.uint64) << KEY_BITS | low, block.content)
-        # Three bytes of the run's hash; zero if the block has several runs for the key.
-        check = np.where(least == most, np.maximum(least >> KEY_BITS, np.uint64(1)), np.uint64(0))
+        content, first = np.unique(block.content, return_index=True)
+        both, runs, least, _ = _spread((bucket.astype(np.uint64) << KEY_BITS | low)[first], content)
+        check = np.where(runs == 1, least >> np.uint64(41) | ONE_RUN, np.minimum(runs, int(ONE_RUN) - 1).astype(np.uint64))
         bucket, low = (both >> KEY_BITS).astype(np.int64), both & KEY | check << KEY_BITS
         cuts = np.flatnonzero(np.diff(bucket)) + 1
         return _bytes_rows([(int(b[0]), number, _pack(k, 8)) for b, k in zip(
@@ -288,9 +290,12 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         bucket = group["bucket"][0].as_py()
         each = [_unpack(x, 8) for x in group["keys"].to_pylist()]
         every = np.concatenate(each)
-        key, times, least, most = _spread(every & KEY, every >> KEY_BITS)
-        alike = (least == most) & (least > 0)
-        kinds = (key[(times > 1) & ~alike], key[(times > common_blocks) & ~alike], key[(times > 1) & alike])
+        check = every >> KEY_BITS
+        key, times, least, most = _spread(every & KEY, check)
+        alike = (least == most) & (least >= ONE_RUN)
+        runs = np.bincount(np.searchsorted(key, every & KEY), np.where(check < ONE_RUN, check, 1), len(key))
+        shared = times > 1
+        kinds = (key[shared & ~alike], key[shared & ~alike & (runs > common_runs)], key[shared & alike])
         rows = []
         for block, keys in zip(group["block"].to_pylist(), each, strict=True):
             own = [np.intersect1d(keys & KEY, kind, assume_unique=True) for kind in kinds]
