@@ -38,7 +38,7 @@ from tomo.session import pin
 CAPACITY = 2048
 END_ID = 0
 # Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 700_000
 SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -58,8 +58,8 @@ class WordEncoder:
         self.ends_word[[i for token, i in tokens.items() if token.endswith("</w>")]] = True
         # Their text stands for one id each, wherever it occurs, but not in capitals.
         self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.ids: dict[bytes, bytes] = {}
-        self.parts: dict[bytes, bytes] = {b"": b""}
+        # Whole words, and the parts that others are made of.
+        self.ids: dict[bytes, bytes] = {b"": b""}
 
     def split(self, word: bytes) -> tuple[bytes, bytes]:
         """The word in lower case, and the signs behind its last letter, which have tokens of
@@ -83,19 +83,19 @@ class WordEncoder:
             found = encoding.ids
             ends = np.searchsorted(encoding.word_ids, np.arange(1, len(parts) + 1))
         ids, ends = np.array(found, "<u4").tobytes(), (4 * ends).tolist()
-        self.parts.update(zip(parts, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
+        self.ids.update(zip(parts, map(ids.__getitem__, map(slice, [0, *ends], ends)), strict=False))
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words that are not known yet."""
         splits = list(map(self.split, words))
-        new = {part for split in splits for part in split if part not in self.parts}
+        new = {part for split in splits for part in split if part not in self.ids}
         # Nearly all words of letters alone are one word for the tokenizer too.
         plain = [part for part in new if part.isalpha() or part.decode().isalpha()]
         for own in (plain, list(new.difference(plain))):
             for i in range(0, len(own), 1000):
                 self._encode_parts(own[i:i + 1000], own is plain)
         for word, (stem, signs) in zip(words, splits, strict=True):
-            self.ids[word] = self.parts[stem] + self.parts[signs]
+            self.ids[word] = self.ids[stem] + self.ids[signs]
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
@@ -107,11 +107,10 @@ class WordEncoder:
             except KeyError:
                 self.learn([w for w in set(words) if w not in ids])
                 yield b"".join([ids[w] for w in words])
-            for known in (ids, self.parts):
-                if len(known) > REMEMBERED_WORDS:
-                    # Frequent words come early.
-                    for word in list(known)[REMEMBERED_WORDS // 2:]:
-                        del known[word]
+            if len(ids) > REMEMBERED_WORDS:
+                # Frequent words come early.
+                for word in list(ids)[REMEMBERED_WORDS // 2:]:
+                    del ids[word]
 
 
 @cache

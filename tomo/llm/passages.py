@@ -42,7 +42,7 @@ WIDTH = 50
 GRAM = 32
 # Windows of one run, which also bounds runs in repetitive text.
 LONGEST_RUN = 32
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 7 << 20
 PLACES_AT_ONCE = 1 << 19
 COMMON_RUNS = 10_000
 NO_ID = np.iinfo(np.int64).max
