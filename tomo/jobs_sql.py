@@ -137,12 +137,6 @@ WHERE e.language = {q(jobs.DEFAULT_LANGUAGE)}""")
 PUBLISHER_DISCOUNT_PERIODS_SQL = with_store(f"""
 SELECT start_date, end_date FROM discounts
 WHERE isbn IN (SELECT isbn FROM editions WHERE editorial_name = {q(jobs.DEFAULT_PUBLISHER)})""")
-USERS_WITHOUT_FORMAT_SQL = with_store(f"""
-SELECT DISTINCT id FROM users
-EXCEPT
-SELECT s.user_id FROM priced_sales s
-WHERE s.user_id IS NOT NULL
-  AND s.isbn IN (SELECT isbn FROM editions WHERE contains(info, {q(jobs.DEFAULT_PATTERN)}))""")
 REVENUE_BY_PUBLISHER_SQL = with_store("""
 SELECT e.editorial_name, count(*) AS units, CAST(sum(s.price) AS DECIMAL(22,2)) AS revenue
 FROM priced_sales s JOIN editions e ON e.isbn = s.isbn GROUP BY e.editorial_name""")
