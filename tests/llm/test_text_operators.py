@@ -291,3 +291,15 @@ def test_word_encoder_equals_tokenizer():
     expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
     for _ in range(2):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(t.encode() for t in texts)] == expected
+
+
+def test_scores_stay_finite_with_very_many_counted_pieces(spark):
+    """A long word of letters that no piece has, after 10 ** 12 counted pieces."""
+    pieces = ["▁a", "a", "b"]
+    counts = np.full((len(pieces) + 1, 2), 0.5)
+    counts[0] = 1e12, 2e12
+    docs = spark.createDataFrame([(1, "ж" * 32), (2, "²½ 12 ٣"), (3, "x²")], DOCS)
+    found = {r.doc_id: r for r in language.predict_languages(
+        docs, pieces, ["en", "es"], counts / counts.sum(axis=0)).collect()}
+    assert all(0 <= r.score <= 1 for r in found.values())
+    assert found[2].lang_pred == "und" != found[3].lang_pred

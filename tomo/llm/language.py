@@ -19,6 +19,7 @@ teach nothing.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -33,7 +34,9 @@ LONGEST = 32
 SMOOTHING = 0.5
 UNKNOWN = "und"
 WORDS_AT_ONCE = 50_000
-LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
+# Digits, and numerals like ² and ½, which regular expressions count as word characters too.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W_{NUMERALS}]{{1,{LONGEST}}}")
 WORD_START = "▁"
 
 
@@ -119,8 +122,11 @@ class Segmenter:
         start = np.repeat(first[:-1], np.diff(first))
         total = np.zeros((first[-1], chance.shape[1]))
         total[first[:-1]] = 1.0
-        self._flow(source, target, chance[piece], target - start[source], total)
-        return np.log(total[first[1:] - 1])
+        # A factor for each letter keeps long words of rare pieces within the range of numbers.
+        scale = chance.min() ** -0.5
+        weight = chance[piece] * (scale ** (target - source))[:, None]
+        self._flow(source, target, weight, target - start[source], total)
+        return np.log(total[first[1:] - 1]) - (np.diff(first) - 1)[:, None] * np.log(scale)
 
     def expected(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Pieces expected in the words' segmentations if all pieces are equally likely;
