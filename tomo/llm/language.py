@@ -34,7 +34,8 @@ LONGEST = 32
 SMOOTHING = 0.5
 UNKNOWN = "und"
 WORDS_AT_ONCE = 50_000
-# Digits, and numerals like ² and ½, which regular expressions count as word characters too.
+WORD = re.compile(rf"[^\W\d_]{{1,{LONGEST}}}")
+# The same without numerals like ² and ½, which takes several times as long.
 NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha())
 LETTERS = re.compile(rf"[^\W_{NUMERALS}]{{1,{LONGEST}}}")
 WORD_START = "▁"
@@ -124,7 +125,7 @@ class Segmenter:
         total[first[:-1]] = 1.0
         # A factor for each letter keeps long words of rare pieces within the range of numbers.
         scale = chance.min() ** -0.5
-        weight = chance[piece] * (scale ** (target - source))[:, None]
+        weight = chance[piece] * (scale ** np.arange(LONGEST + 1))[target - source, None]
         self._flow(source, target, weight, target - start[source], total)
         return np.log(total[first[1:] - 1]) - (np.diff(first) - 1)[:, None] * np.log(scale)
 
@@ -149,7 +150,10 @@ def _words(texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
     number: dict[str, int] = {}
     every, ends, total = [], [], 0
     for text in texts:
-        words = LETTERS.findall((text or "").lower())
+        text = (text or "").lower()
+        words = WORD.findall(text)
+        if words and not "".join(words).isalpha():
+            words = LETTERS.findall(text)
         for word in set(words):
             number.setdefault(word, len(number))
         every.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
