@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomo.functions import DEFAULT_AUTHOR_RULES, DEFAULT_FORMAT_RULES
-from tomo.plans import catalog, commerce, ratings, reports, sales, staging
+from tomo.plans import catalog, commerce, names, ratings, reports, sales, staging
 from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS
 from tomo.sources import RawTables
 
 
 class Bookstore:
     def __init__(self, raw: RawTables, author_rules=DEFAULT_AUTHOR_RULES,
-                 format_rules=DEFAULT_FORMAT_RULES):
+                 format_rules=DEFAULT_FORMAT_RULES, author_spellings: DataFrame | None = None):
+        """``author_spellings`` is a table of ``(spelling, name)`` applied after the rules."""
         self.raw = raw
         self.spark: SparkSession = raw.spark
         self.author_rules = author_rules
         self.format_rules = format_rules
+        self.author_spellings = author_spellings
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **kwargs) -> "Bookstore":
@@ -34,7 +36,8 @@ class Bookstore:
     # -- staging -------------------------------------------------------------
     @cached_property
     def staged_books(self) -> DataFrame:
-        return staging.stage_book_rows(self.raw.book_rows, self.author_rules, self.format_rules)
+        rows = staging.stage_book_rows(self.raw.book_rows, self.author_rules, self.format_rules)
+        return rows if self.author_spellings is None else names.apply_spellings(rows, self.author_spellings)
 
     @cached_property
     def staged_prices(self) -> DataFrame:

@@ -257,6 +257,12 @@ def users_without_format(spark: SparkSession, root: str,
     return reports.users_without_format(s.users, s.usable_sales, s.edition_facts, pattern)
 
 
+def buyer_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct registered buyers per publisher, language and year, and for every combination."""
+    s = _store(spark, root)
+    return reports.buyer_cube(s.usable_sales, s.edition_facts)
+
+
 def revenue_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return reports.revenue_by_publisher(s.isbn_sales, s.edition_facts)
@@ -642,6 +648,19 @@ def author_variant_pairs(spark: SparkSession, root: str) -> DataFrame:
     return names.author_variant_pairs(_store(spark, root).authors)
 
 
+def author_merge(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store each author once: names that differ only in case, accents, punctuation or word order
+    become the commonest of them. The store gets the new authors and relations, and the rule
+    table ``author_spellings``, which ``Bookstore`` applies to later deliveries."""
+    s = Bookstore.from_folder(spark, root)
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    rules = spark.read.parquet(store.write_unpublished(
+        "author_spellings", names.accepted_spellings(s.authors, s.staged_books)))
+    merged = Bookstore.from_folder(spark, root, author_spellings=rules)
+    store.write_tables({"author_spellings": rules, "authors": merged.authors, "relations": merged.relations})
+    return names.merged_authors(store.scan_table("authors"), store.scan_table("relations"), s.authors, rules)
+
+
 # -- the next price list --------------------------------------------------------
 
 def edition_price_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -672,6 +691,22 @@ def _old_tables(spark: SparkSession, root: str) -> list[DataFrame]:
     return [spark.read.parquet(f"{root}/old_{name}_rows.parquet") for name in ("edition", "copy", "sale")]
 
 
+def old_store_migration(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Carry the per-copy store's editions and sales into the current store, written under
+    ``out_root``; returns the merged editions with their sales."""
+    s = _store(spark, root)
+    old_editions, copies, old_sales = _old_tables(spark, root)
+    last_book = s.books.agg(F.max("id")).first()[0] or 0
+    new = legacy.missing_editions(old_editions, s.editions, last_book + 1)
+    _, last_sale = sales.max_invoice_and_id(s.sales)
+    store = TableStore(spark, out_root or scratch_path(spark, "store"))
+    store.write_tables({
+        "books": s.books.unionByName(new.withColumnRenamed("book_id", "id").select(*s.books.columns)),
+        "editions": s.editions.unionByName(new.select(*s.editions.columns)),
+        "sales": s.sales.unionByName(legacy.moved_sales(old_sales, copies, last_sale + 1))})
+    return legacy.edition_results(*map(store.scan_table, ("editions", "books", "sales")))
+
+
 def copy_stock(spark: SparkSession, root: str) -> DataFrame:
     """Copies held, sold and left of every edition of the per-copy store."""
     return legacy.copy_stock(*_old_tables(spark, root))

@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomo.functions import parse_date, parse_price
+from tomo.operators import assign_ids
+from tomo.schemas import STORE_SCHEMAS
 
 TOTAL = "decimal(22,2)"
+# Languages of the older store by their code; other codes stay.
+LANGUAGES = {"ES": "Español", "EN": "Inglés", "FR": "Francés", "DE": "Alemán", "IT": "Italiano",
+             "CA": "Catalán", "PT": "Portugués"}
 
 
 def typed_sales(sales: DataFrame) -> DataFrame:
@@ -53,3 +58,34 @@ def copy_stock(editions: DataFrame, copies: DataFrame, sales: DataFrame) -> Data
         F.count_if(F.col("times") > 1).alias("resold"))
     return counts.select("isbn", "copies", "sold", (F.col("copies") - F.col("sold")).alias("in_stock"),
                          "resold")
+
+
+def missing_editions(old_editions: DataFrame, editions: DataFrame, first_book: int) -> DataFrame:
+    """The older store's editions that ``editions`` lacks, each with a new book numbered from
+    ``first_book``. Rows that share an ISBN become one edition with the least of each value."""
+    language = F.col("language_iso")
+    for code, name in LANGUAGES.items():
+        language = F.when(F.col("language_iso") == code, name).otherwise(language)
+    values = {"title": F.col("name"), "publication_date": parse_date("edition_date"), "language": language,
+              "editorial_name": F.col("editorial_name"), "price": parse_price("price"), "info": F.col("info")}
+    merged = old_editions.groupBy(F.rtrim("isbn").alias("isbn")).agg(
+        *[F.min(value).alias(name) for name, value in values.items()])
+    return assign_ids(merged.join(editions.select("isbn"), "isbn", "left_anti"), ["isbn"], "book_id", first_book)
+
+
+def moved_sales(sales: DataFrame, copies: DataFrame, first_id: int) -> DataFrame:
+    """The older store's sales as rows of the current one, at their own prices and without an
+    invoice, which that store did not have."""
+    typed = resolve_product_sales(typed_sales(sales), copies).select(
+        F.lit(None).cast("bigint").alias("invoiceid"), "user_id", "isbn", "price",
+        F.lit(None).cast("bigint").alias("discount_id"), "payment_method", "sale_date", "sale_id")
+    return assign_ids(typed, ["sale_id"], start=first_id).drop("sale_id").to(STORE_SCHEMAS["sales"])
+
+
+def edition_results(editions: DataFrame, books: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every edition with its book's title and date, copies sold and revenue."""
+    sold = sales.groupBy("isbn").agg(F.count(F.lit(1)).alias("units"), F.sum("price").cast(TOTAL).alias("revenue"))
+    return editions.join(books.withColumnRenamed("id", "book_id"), "book_id", "left").join(
+        sold, "isbn", "left").select(
+        "isbn", "title", "publication_date", "editorial_name", "language", "price", "info",
+        F.coalesce("units", F.lit(0)).alias("units"), "revenue")

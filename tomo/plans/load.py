@@ -45,6 +45,15 @@ def store_constraints(tables: dict[str, DataFrame], strict: bool = False) -> Dat
     return check_constraints(tables, STORE_RULES, strict=strict)
 
 
+def quarantine_tables(bookstore) -> dict[str, DataFrame]:
+    """The rows and lines of a delivery that the store cannot take."""
+    raw = bookstore.raw
+    tables = {"user_row_rejects": staging.user_row_rejects(raw.user_rows),
+              "sale_row_rejects": staging.sale_row_rejects(raw.sale_rows)}
+    malformed = raw.malformed_lines()
+    return tables if malformed is None else tables | {"malformed_lines": malformed}
+
+
 def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Write the store and its quarantine tables under ``out_root``.
 
@@ -61,14 +70,7 @@ def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFram
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
     report = store_constraints(written, strict=strict)
     report = spark.createDataFrame(report.collect(), report.schema)
-    quarantine = {
-        "user_row_rejects": staging.user_row_rejects(bookstore.raw.user_rows),
-        "sale_row_rejects": staging.sale_row_rejects(bookstore.raw.sale_rows),
-    }
-    malformed = bookstore.raw.malformed_lines()
-    if malformed is not None:
-        quarantine["malformed_lines"] = malformed
-    for name, df in quarantine.items():
+    for name, df in quarantine_tables(bookstore).items():
         path = store.new_snapshot_path(name)
         df.write.parquet(path)
         paths[name] = path
@@ -80,4 +82,4 @@ def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFram
     return spark.createDataFrame(counts, schema), report
 
 
-__all__ = ["STORE_RULES", "load_store", "store_constraints"]
+__all__ = ["STORE_RULES", "load_store", "quarantine_tables", "store_constraints"]

@@ -30,6 +30,36 @@ def folded_names(authors: DataFrame) -> DataFrame:
         .where("form <> ''")
 
 
+def accepted_spellings(authors: DataFrame, staged_books: DataFrame) -> DataFrame:
+    """``(spelling, name)`` for every author whose name another one replaces: of the authors with
+    one folded form, that on most catalogue rows, then the least."""
+    rows = staged_books.groupBy(F.col("author_name").alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+    names = folded_names(authors).join(rows, "name")
+    chosen = names.groupBy("form").agg(F.min(F.struct(-F.col("rows"), "name"))["name"].alias("chosen"))
+    return names.join(chosen, "form").where("name <> chosen").select(
+        F.col("name").alias("spelling"), F.col("chosen").alias("name"))
+
+
+def apply_spellings(staged_books: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The catalogue rows with each spelling in the rule table replaced by its name."""
+    rules = spellings.select(F.col("spelling").alias("author_name"), F.col("name").alias("_name"))
+    return staged_books.join(rules, "author_name", "left").withColumn(
+        "author_name", F.coalesce("_name", "author_name")).select(*staged_books.columns)
+
+
+def merged_authors(authors: DataFrame, relations: DataFrame, before: DataFrame,
+                   spellings: DataFrame) -> DataFrame:
+    """``(name, spellings, books)`` of every author after a merge: how many of the authors
+    ``before`` it stands for, and its books."""
+    replaced = before.join(spellings.select(F.col("spelling").alias("name"), F.col("name").alias("_name")),
+                           "name", "left").groupBy(F.coalesce("_name", "name").alias("_name")).agg(
+        F.count(F.lit(1)).alias("spellings"))
+    books = relations.groupBy("author_id").agg(F.count_distinct("book_id").alias("books"))
+    return authors.join(replaced, F.col("name").eqNullSafe(F.col("_name"))).join(
+        books, F.col("id") == F.col("author_id"), "left").select(
+        "name", "spellings", F.coalesce("books", F.lit(0)).alias("books"))
+
+
 def _close_forms(forms: DataFrame) -> DataFrame:
     """``(form, other_form)`` one insertion, removal, replacement or swap apart, both ways."""
     drops = forms.select("form", F.explode(F.sequence(F.lit(0), F.length("form"))).alias("at"))

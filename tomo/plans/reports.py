@@ -284,6 +284,20 @@ def _report_rows(results: DataFrame, subject: str | None, **columns: str) -> Dat
         for report, column in columns.items()])).alias("r")).select("r.report", "subject", "r.value")
 
 
+def buyer_cube(sales: DataFrame, editions: DataFrame) -> DataFrame:
+    """Distinct registered buyers for every choice of publisher, language and year of sale.
+    ``by_*`` tells which columns a row's level uses; the others are NULL. Sales are reduced to
+    one row per buyer, ISBN and year before they are joined and counted."""
+    columns = {"editorial_name": "by_publisher", "language": "by_language", "year": "by_year"}
+    bought = sales.where("user_id is not null").select(
+        "user_id", "isbn", F.year("sale_date").alias("year")).distinct()
+    bought = bought.join(editions.select("isbn", "editorial_name", "language"), "isbn").select(
+        "user_id", *columns).distinct()
+    return bought.cube(*columns).agg(
+        *[(F.grouping(c) == 0).alias(by) for c, by in columns.items()],
+        F.count_distinct("user_id").alias("buyers")).select(*columns.values(), *columns, "buyers")
+
+
 def standard_reports(store, pattern: str) -> DataFrame:
     """``(report, subject, value)`` of the standard reports for every title, author, publisher
     and language of a ``StoredBookstore``, those without sales included."""
