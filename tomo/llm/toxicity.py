@@ -9,7 +9,7 @@ the step goes back on it instead.
 
 The classifier is linear over the presence of up to ``FEATURES`` word beginnings of three
 to eight letters, which also find inflected forms: those whose share of confirmed toxic
-texts is several times, and significantly, their share of unlabelled ones. It is fitted in
+texts is several times, and significantly, their share of all different texts. It is fitted in
 numpy on bounded samples of distinct texts: up to ``MOST_TOXIC`` toxic and
 ``MOST_UNLABELLED`` unlabelled ones, chosen by a hash of the id. Every text is then scored
 whole, by all its words.
@@ -68,8 +68,30 @@ def training_sample(docs: DataFrame, toxic_ids: DataFrame) -> DataFrame:
         "toxic", "text")
 
 
-def telling_beginnings(sample: DataFrame) -> list[str]:
-    """The word beginnings that mark toxic texts most clearly against unlabelled ones."""
+def texts_with(docs: DataFrame, words: list[str]) -> tuple[int, np.ndarray]:
+    """How many different texts ``docs`` has, and how many of them have each word beginning. Only
+    a text's hash and the numbers of its words travel."""
+    number = {w: i for i, w in enumerate(words)}
+
+    def find(batch: pa.RecordBatch) -> dict:
+        return {"same": batch.column(0), "found": [
+            [-1, *(number[w] for w in beginnings(t, number))] for t in batch.column(1).to_pylist()]}
+
+    texts = map_columns(
+        docs.where("text <> ''").select(F.xxhash64("text").alias("same"), "text"), find,
+        "same bigint, found array<int>", pa.schema([("same", pa.int64()), ("found", pa.list_(pa.int32()))]))
+    counts = texts.groupBy("same").agg(F.min("found").alias("found")).select(
+        F.explode("found").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    total = np.zeros(len(words) + 1, np.int64)
+    # One row for each of the words, and one (-1) for all texts.
+    for r in counts.collect():
+        total[r.word] = r.n
+    return int(total[-1]), total[:-1]
+
+
+def telling_beginnings(sample: DataFrame, docs: DataFrame) -> list[str]:
+    """The word beginnings that mark toxic texts most clearly against all texts of ``docs``. The
+    sample only names those worth counting, by half the limits."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
         for batch in batches:
@@ -88,8 +110,14 @@ def telling_beginnings(sample: DataFrame) -> list[str]:
     deviations = (p - u) / F.sqrt(both * (1 - both) * (1 / toxic + 1 / other))
     counts = sample.mapInArrow(count, "word string, p bigint, u bigint").groupBy("word").agg(
         F.sum("p").alias("p"), F.sum("u").alias("u")).where("p >= 5")
-    clear = counts.where((p >= LEAST_RATIO * u) & (deviations >= LEAST_DEVIATIONS))
-    return [r.word for r in clear.orderBy(deviations.desc(), "word").limit(FEATURES).collect()]
+    near = counts.where((p >= LEAST_RATIO / 2 * u) & (deviations >= LEAST_DEVIATIONS / 2)).collect()
+    words, share = [r.word for r in near], np.array([r.p for r in near]) / toxic
+    texts, having = texts_with(docs, words)
+    both = (share * toxic + having + 1) / (toxic + texts + 2)
+    apart = (share - having / max(texts, 1)) / np.sqrt(both * (1 - both) * (1 / toxic + 1 / max(texts, 1)))
+    clear = (share >= LEAST_RATIO * having / max(texts, 1)) & (apart >= LEAST_DEVIATIONS)
+    ranked = sorted((-a, w) for a, w, c in zip(apart.tolist(), words, clear.tolist(), strict=True) if c)
+    return [w for _, w in ranked[:FEATURES]]
 
 
 def presence(texts: Iterable[str | None], words: list[str]) -> np.ndarray:
@@ -132,7 +160,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.nd
     sample = pin(training_sample(docs.select("doc_id", "text"), labels.where("toxic = 1")))
     if not prior or not sample.where("toxic").count():
         return [], np.array([-np.inf])
-    words = telling_beginnings(sample)
+    words = telling_beginnings(sample, docs)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
