@@ -8,7 +8,7 @@ from tomo.llm import toxicity
 
 def test_counts_equal_plain_ones(spark):
     texts = [None, "", "12 !", *(prose(i, 12) for i in range(40)), *[prose(3, 12)] * 20]
-    words = ["ka", "lom", "tuv", "dor", "sha", "none"]
+    words = ["kal", "lom", "tuv", "dor", "sha", "none"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     total, having = toxicity.texts_with(docs, words)
     different = {t for t in texts if t}
