@@ -227,6 +227,16 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, bench).collect()) == [2, 3, 4]
 
 
+def test_benchmark_items_in_a_very_long_text(spark):
+    """A text with many hits takes no memory for its length times its hits. All texts are made up."""
+    items = [(i, prose(2000 + i, 60)) for i in range(40)]
+    text = " ".join(f"{prose(3000 + i, 5000)} {item}" for i, item in items)
+    docs = spark.createDataFrame([(1, text), (2, items[3][1])], DOCS)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.first_word for r in decontamination.contaminated_documents(docs, bench).collect()}
+    assert found == {(1, i): 5000 + 5060 * i for i in range(40)} | {(2, 3): 0}
+
+
 def test_licence_phrases_and_notices(spark):
     texts = ["MIT license, mit License", None, "x Apache-License y CC BY-NC 4.0", "submit license",
              "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"]

@@ -58,23 +58,29 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, keep: list[str],
     every verified hit. ``items`` has ``item_id`` and ``text``."""
     known = pin(items.select("item_id", words_of("text").alias("words")).distinct()
                 .withColumn("item", F.monotonically_increasing_id()))
-    seeds = pin(_seeds(known).select("item", "seed", F.col("at").alias("item_at")))
+    # The item's word from which on a hit at ``item_at`` is compared.
+    first = F.greatest(F.lit(0), F.least(F.col("at") - WINDOW // 2, F.size("words") - WINDOW))
+    seeds = pin(_seeds(known).select("item", "seed", F.col("at").alias("item_at"), first.alias("first")))
     blocks = max(1, math.ceil(seeds.count() / SEEDS_AT_ONCE))
     found = []
     for block in range(blocks):
         part = F.pmod(F.xxhash64("item"), F.lit(blocks)) == block
         rows = docs.select(*[F.col(c).alias(f"_{c}") for c in keep], words_of(text).alias("words"))
         hits = _seeds(rows).join(F.broadcast(seeds.where(part)), "seed")
-        hits = hits.join(F.broadcast(known.where(part).withColumnRenamed("words", "own")), "item")
-        first = F.greatest(F.lit(0), F.least(F.col("item_at") - WINDOW // 2, F.size("own") - WINDOW))
+        # A hit takes along only the words it is compared with: long texts have many hits.
         start = F.col("at") - F.col("item_at")
+        begin = start + F.col("first")
+        missing = F.least(begin, F.lit(0))
+        hits = hits.select(*[f"_{c}" for c in keep], "item", "first", start.alias("start"),
+                           missing.alias("missing"),
+                           F.slice("words", begin - missing + 1, missing + WINDOW).alias("near"))
+        hits = hits.join(F.broadcast(known.where(part).withColumnRenamed("words", "own")), "item")
         same = F.aggregate(
-            F.transform(F.slice("own", first + 1, WINDOW),
-                        lambda w, i: (F.when(start + first + i >= 0,
-                                             F.get("words", start + first + i)) == w).cast("int")),
+            F.transform(F.slice("own", F.col("first") + 1, WINDOW),
+                        lambda w, i: (F.get("near", F.col("missing") + i) == w).cast("int")),
             F.lit(0), lambda n, x: n + F.coalesce(x, F.lit(0)))
         found.append(hits.select(
-            *[F.col(f"_{c}").alias(c) for c in keep], "item_id", start.alias("start"),
+            *[F.col(f"_{c}").alias(c) for c in keep], "item_id", "start",
             same.alias("same"), F.least(F.size("own"), F.lit(WINDOW)).alias("compared")))
     return functools.reduce(DataFrame.unionByName, found).where(
         F.col("same") >= LEAST_SHARE * F.col("compared"))
