@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from fractions import Fraction
@@ -124,3 +125,10 @@ def test_valid_discounts_equal_plain_lookup(spark):
         spark.createDataFrame(sold * 2, "isbn string, sale_date date"),
         spark.createDataFrame(discounts, "id long, isbn string, discount int, start_date date, end_date date"))
     assert {(r.isbn, r.sale_date): r.discount_id for r in found.collect()} == expected and len(expected) < len(sold)
+
+
+def test_suggestions_are_added_up_where_their_buyer_is(spark):
+    """Only editions held are dealt out, not the many editions they put forward."""
+    plan = together.user_suggestions(spark.createDataFrame(sales_rows(3), SALES))._jdf.queryExecution().toString()
+    dealt = set(re.findall(r"hashpartitioning\(user_id#\w+(?:, ([a-z_]+)#)?", plan))
+    assert dealt <= {"", "isbn"}
