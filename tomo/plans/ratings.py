@@ -16,6 +16,9 @@ from tomo.functions import leading_int
 from tomo.operators import cluster_by_key
 
 MIN_SCORE, MAX_SCORE = 1, 100
+# Rows of matches that one task makes, as long as there are no more tasks than MOST_TASKS.
+MATCHES_AT_ONCE = 1_000_000
+MOST_TASKS = 20_000
 SCORE_COLUMNS = ["seq", "isbn", "title", "score", "book_id"]
 
 
@@ -107,11 +110,21 @@ def rating_suggestions_all(scores: DataFrame, relations: DataFrame, authors: Dat
 
 def title_score_matches(scores: DataFrame, title: str) -> DataFrame:
     """For each rating of ``title``: every rating with the same score, itself
-    included, with the matched rating's title. At most 100 join keys."""
-    rated = scores.where(F.col("title") == title).select("seq", "score")
+    included, with the matched rating's title.
+
+    There are only 100 scores, and a score's rows are the product of two counts, so its
+    matches are dealt out over as many tasks as its rows ask for."""
+    asked = F.col("title") == title
+    parts = scores.groupBy("score").agg(
+        F.ceil(F.count(F.lit(1)) * F.count_if(asked) / MATCHES_AT_ONCE).alias("parts")).where("parts > 0")
+    tasks = min(parts.agg(F.sum("parts")).first()[0] or 1, MOST_TASKS)
+    rated = scores.where(asked).select("seq", "score").join(F.broadcast(parts), "score").select(
+        "seq", "score", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     matches = scores.select(F.col("seq").alias("match_seq"), "score",
-                            F.col("title").alias("match_title"))
-    return rated.join(matches, "score").select(
+                            F.col("title").alias("match_title")).join(F.broadcast(parts), "score").select(
+        "match_seq", "score", "match_title", F.pmod(F.xxhash64("match_seq"), "parts").alias("part"))
+    dealt = [df.repartition(tasks, "score", "part") for df in (matches, rated)]
+    return dealt[0].join(dealt[1], ["score", "part"]).select(
         "seq", "match_seq", "score", F.col("match_title").alias("title"))
 
 
