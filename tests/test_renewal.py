@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 import tempfile
 from collections import Counter, defaultdict
 from decimal import Decimal as D
@@ -101,6 +102,17 @@ def test_buyers_of_every_level_equal_plain_sets(spark):
     assert sorted(spark_rows(found), key=repr) == sorted(((*k, len(v)) for k, v in expected.items()), key=repr)
 
 
+def test_buyers_are_not_dealt_out_once_per_level(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SALES_AT_ONCE", 10, raising=False)
+    found = reports.buyer_cube(
+        spark.createDataFrame([(i, "a", None) for i in range(40)], "user_id long, isbn string, sale_date date"),
+        spark.createDataFrame([("a", "P", "es")], "isbn string, editorial_name string, language string"))
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().toString())
+    assert dealt and not [keys for keys in dealt if "user_id" in keys and "language" in keys and "year" in keys
+                          and ("by_" in keys or "grouping" in keys)]
+    assert {r.buyers for r in found.collect()} == {40}
+
+
 def test_authors_are_stored_once(spark):
     """``Ruiz, ana`` has two rows of one book that Ana Ruiz has too, and one of another."""
     books = [("Ana Ruiz", "A", "1"), ("Ana Ruiz", "B", "2"), ("Ana Ruiz", "C", "3"), ("Ruiz, ana", "A", "1"),

@@ -17,6 +17,8 @@ of nothing is NULL.
 from __future__ import annotations
 
 import functools
+import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from tomo.plans import catalog
 from tomo.session import pin
 
 TOTAL = "decimal(22,2)"
+# Sales whose buyers one task counts for every level of the cube.
+SALES_AT_ONCE = 200_000
 
 
 # -- building blocks ----------------------------------------------------------
@@ -287,15 +291,19 @@ def _report_rows(results: DataFrame, subject: str | None, **columns: str) -> Dat
 def buyer_cube(sales: DataFrame, editions: DataFrame) -> DataFrame:
     """Distinct registered buyers for every choice of publisher, language and year of sale.
     ``by_*`` tells which columns a row's level uses; the others are NULL. Sales are reduced to
-    one row per buyer, ISBN and year before they are joined and counted."""
+    one row per buyer, ISBN and year before they are joined. All rows of a buyer then meet in one
+    task, which finds the combinations they count for, so that only counts leave it."""
     columns = {"editorial_name": "by_publisher", "language": "by_language", "year": "by_year"}
+    tasks = math.ceil(sales.count() / SALES_AT_ONCE) or 1
     bought = sales.where("user_id is not null").select(
         "user_id", "isbn", F.year("sale_date").alias("year")).distinct()
     bought = bought.join(editions.select("isbn", "editorial_name", "language"), "isbn").select(
-        "user_id", *columns).distinct()
-    return bought.cube(*columns).agg(
-        *[(F.grouping(c) == 0).alias(by) for c, by in columns.items()],
-        F.count_distinct("user_id").alias("buyers")).select(*columns.values(), *columns, "buyers")
+        "user_id", *columns).repartition(tasks, "user_id").distinct()
+    levels = [F.struct(*[F.lit(use).alias(by) for use, by in zip(uses, columns.values(), strict=True)],
+                       *[F.when(F.lit(use), F.col(c)).alias(c) for use, c in zip(uses, columns, strict=True)])
+              for uses in itertools.product((False, True), repeat=len(columns))]
+    return bought.select("user_id", F.inline(F.array(*levels))).distinct().groupBy(
+        *columns.values(), *columns).agg(F.count(F.lit(1)).alias("buyers"))
 
 
 def standard_reports(store, pattern: str) -> DataFrame:
