@@ -37,9 +37,20 @@ def root():
     return delivery("sf0.001")
 
 
+@pytest.fixture(scope="module")
+def text_root(spark, root):
+    """The same delivery as tab-separated text files."""
+    folder = tempfile.mkdtemp(prefix="tomo-text-")
+    for name in ("book_rows", "price_rows", "user_rows", "sale_rows"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        rows.select(F.concat_ws("\t", *[F.coalesce(F.translate(F.col(c).cast("string"), "\t\r\n", "   "), F.lit(""))
+                                        for c in rows.columns])).write.text(f"{folder}/{name}.txt")
+    return folder
+
+
 @pytest.mark.parametrize("name", JOB_NAMES)
-def test_no_python_udf_or_cartesian_product(spark, root, name):
-    text = plan_text(getattr(jobs, name)(spark, root))
+def test_no_python_udf_or_cartesian_product(spark, root, text_root, name):
+    text = plan_text(getattr(jobs, name)(spark, text_root if name == "load_text_delivery" else root))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in text, f"{name} plans a {bad}"
