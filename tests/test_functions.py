@@ -67,3 +67,11 @@ def test_cast_columns(spark):
                            T.StructField("d", T.DoubleType())])
     got = [tuple(r) for r in cast_columns(df, schema).collect()]
     assert got == [(42, dt.date(2001, 2, 3), D("3.50"), None), (None, None, None, 1.5)]
+
+
+def test_dates_are_read_without_a_pattern(spark):
+    """A pattern takes several times as long as a cast, for every sale."""
+    dates = spark.range(1).select(F.col("id").cast("string").alias("v")).select(parse_date("v"))
+    assert "timestamp" not in dates._jdf.queryExecution().toString()
+    assert one_column(spark, ["0000-01-01", "2016-2-29", "2017-2-29", "2017-1-1 ", "2017-1-1T"],
+                      lambda c: parse_date(c).cast("string")) == ["0000-01-01", "2016-02-29", None, None, None]

@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Four-digit year, one- or two-digit month and day: the accepted date shape.
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
-DATE_PATTERN = "yyyy-M-d"
 # A plain decimal number once the decimal comma has become a point.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 MONEY = "decimal(12,2)"
@@ -44,9 +43,10 @@ def leading_int(c: Column | str, type_name: str = "int") -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
-    """A ``yyyy-M-d`` date naming a real calendar day, else NULL."""
+    """A ``yyyy-M-d`` date naming a real calendar day, else NULL. A cast reads it several times
+    as fast as a date pattern."""
     text = _col(c)
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, DATE_PATTERN))
+    return F.when(text.rlike(DATE_TEXT), text.try_cast("date"))
 
 
 def parse_price(c: Column | str) -> Column:
