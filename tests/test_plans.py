@@ -100,6 +100,13 @@ def test_ids_start_where_asked_and_keep_nulls_first(spark):
     assert [r[1] for r in got] == [None, "a", "a", "b"]
 
 
+def test_columns_that_only_order_rows_are_not_stored(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 3), ("a", 1)], "name string, tie int")
+    numbered = assign_ids(df, ["name", "tie"], keep=["name"])
+    assert sorted(spark_rows(numbered)) == [(1, "a"), (2, "a"), (3, "b")]
+    assert "tie" not in numbered._jdf.queryExecution().toString()
+
+
 def test_adding_then_cancelling_an_invoice_restores_sales(spark, root):
     store = Bookstore.from_folder(spark, root)
     max_invoice, max_id = store.sales_extent

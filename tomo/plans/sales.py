@@ -30,10 +30,13 @@ def priced_sales(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame
     """
     extra = [c for c in usable_sales.columns if c.startswith("_")]
     return usable_sales.join(staged_prices, "isbn").select(
-        "invoiceid", "user_id", "isbn", "price",
-        F.lit(None).cast("bigint").alias("discount_id"),
-        F.lit(DEFAULT_PAYMENT_METHOD).cast("bigint").alias("payment_method"),
-        "sale_date", *extra)
+        "invoiceid", "user_id", "isbn", "price", *_loaded_terms(), "sale_date", *extra)
+
+
+def _loaded_terms() -> list:
+    """What all loaded sales have in common."""
+    return [F.lit(None).cast("bigint").alias("discount_id"),
+            F.lit(DEFAULT_PAYMENT_METHOD).cast("bigint").alias("payment_method")]
 
 
 def build_sales(priced: DataFrame, start: int = 1) -> DataFrame:
@@ -42,10 +45,12 @@ def build_sales(priced: DataFrame, start: int = 1) -> DataFrame:
 
     Exact copies of a sale are interchangeable; when the input carries a raw
     row key it breaks their ties, so the range sort can split even a huge
-    group of copies across tasks.
+    group of copies across tasks. Only columns that differ between loaded sales
+    are sorted and stored for the numbering.
     """
     order = SALES_ID_ORDER + [c for c in priced.columns if c == ROW_KEY]
-    return assign_ids(priced, order, start=start).select(*SALES_COLUMNS)
+    return assign_ids(priced.select(*order), order, start=start, keep=SALES_ID_ORDER).select(
+        "*", *_loaded_terms()).select(*SALES_COLUMNS)
 
 
 def unpriced_sale_rows(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame:
