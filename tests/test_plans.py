@@ -14,8 +14,9 @@ from tests.conftest import delivery, spark_rows
 from tomo import jobs
 from tomo.bookstore import Bookstore
 from tomo.functions import parse_price, strict_long
-from tomo.operators import assign_ids
-from tomo.plans import commerce, ratings
+from tomo.operators import assign_ids, ids
+from tomo.plans import catalog, commerce, ratings, sales
+from tomo.session import pin
 from tomo.sources import TableStore
 
 STREAMS = {"rating_stream", "sales_feed_stream", "basket_stream", "campaign_stream"}
@@ -153,6 +154,28 @@ def test_invoice_lookup_takes_lists_of_any_length(spark, root):
     assert sorted(few, key=repr) == sorted((r for r in found if r[1] == every[0]), key=repr)
 
 
+def test_a_short_invoice_list_sorts_only_its_own_sales(spark, monkeypatch):
+    """Made-up sales: an ISBN listed twice, one that is not listed, and a negative invoice."""
+    usable = spark.createDataFrame(
+        [(i % 40 - 3, None if i % 5 == 0 else i % 7, f"0{i % 4}", None) for i in range(400)],
+        "invoiceid long, user_id long, isbn string, sale_date date")
+    prices = spark.createDataFrame([("00", 1), ("01", 2), ("01", 3), ("02", None)], "isbn string, price int").select(
+        "isbn", F.col("price").cast("decimal(12,2)").alias("price"))
+    priced = sales.priced_sales(usable, prices)
+    listed = [20, -3, 7, 7, 1000]
+    every = [r for r in spark_rows(sales.build_sales(priced)) if r[1] in listed]
+    most = []
+
+    def counting(df):
+        kept = pin(df)
+        most.append(kept.count())
+        return kept
+    monkeypatch.setattr(ids, "pin", counting)
+    found = spark_rows(sales.build_sales_of(listed, priced, usable, catalog.price_groups(prices)))
+    assert sorted(found, key=repr) == sorted(every, key=repr)
+    assert most == [len(every)]
+
+
 def test_write_jobs_keep_their_rows_and_refusals_in_the_store(spark, root, tmp_path):
     out = str(tmp_path / "store")
     first = spark_rows(jobs.discount_campaigns(spark, root, out_root=out))

@@ -18,6 +18,9 @@ from tomo.plans import catalog, commerce, names, ratings, reports, sales, stagin
 from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS
 from tomo.sources import RawTables
 
+# Invoices that are told apart by comparing each sale with all of them.
+SHORT_LIST = 50
+
 
 class Bookstore:
     def __init__(self, raw: RawTables, author_rules=DEFAULT_AUTHOR_RULES,
@@ -133,6 +136,14 @@ class Bookstore:
         """The loaded sales with consecutive ids."""
         return sales.build_sales(sales.priced_sales(self.usable_sales_keyed, self.staged_prices))
 
+    def sales_of(self, invoices: list[int]) -> DataFrame:
+        """The loaded sales of the listed invoices, with their ids. A short list does not need
+        the whole table numbered."""
+        if len(set(invoices)) > SHORT_LIST:
+            return commerce.invoice_lookup(self.sales, invoices)
+        priced = sales.priced_sales(self.usable_sales_keyed, self.staged_prices)
+        return sales.build_sales_of(invoices, priced, self.usable_sales, self.prices_by_isbn)
+
     @cached_property
     def sales_extent(self) -> tuple[int, int]:
         """(greatest invoice number, greatest id) of the loaded sales; ids run

@@ -307,7 +307,7 @@ def discount_periods_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 def invoice_lookup(spark: SparkSession, root: str,
                    invoices: Sequence[int] = DEFAULT_INVOICES) -> DataFrame:
     """All loaded sales rows of the listed invoices, with their ids."""
-    return commerce.invoice_lookup(_store(spark, root).sales, list(invoices))
+    return _store(spark, root).sales_of(list(invoices))
 
 
 def user_by_nick(spark: SparkSession, root: str, nicks: Sequence[str] = DEFAULT_NICKS) -> DataFrame:

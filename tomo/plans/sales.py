@@ -7,11 +7,16 @@ is collapsed inside each task before anything is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import accumulate
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomo.operators import assign_ids
 from tomo.schemas import SALES_COLUMNS, STORE_SCHEMAS, USERS_COLUMNS
+from tomo.session import pin
 from tomo.sources.raw import ROW_KEY
 
 # Ordering of the sales ids; equal rows are interchangeable.
@@ -53,6 +58,27 @@ def build_sales(priced: DataFrame, start: int = 1) -> DataFrame:
         "*", *_loaded_terms()).select(*SALES_COLUMNS)
 
 
+def build_sales_of(invoices: list[int], priced: DataFrame, usable_sales: DataFrame,
+                   prices_by_isbn: DataFrame) -> DataFrame:
+    """The rows of ``build_sales`` that belong to ``invoices``, with the same ids.
+
+    Only these rows are sorted. The others are counted by the gap between listed
+    invoices they fall in, and each invoice's ids move up by all rows in the gaps before it.
+    """
+    listed = sorted({int(i) for i in invoices})
+    is_listed = F.col("invoiceid").isin(listed)
+    gap = reduce(add, [(F.col("invoiceid") > i).cast("int") for i in listed], F.lit(0))
+    others = usable_sales.where(~is_listed).groupBy("isbn", gap.alias("gap")).agg(F.count(F.lit(1)).alias("n"))
+    # At most one row more than there are listed invoices.
+    rows = dict(others.join(prices_by_isbn.select("isbn", "listings"), "isbn").groupBy("gap").agg(
+        F.sum(F.col("n") * F.col("listings"))).collect())
+    before = accumulate(rows.get(i, 0) for i in range(len(listed)))
+    moved = reduce(lambda found, one: F.when(F.col("invoiceid") == one[0], F.lit(one[1])).otherwise(found),
+                   zip(listed, before), F.lit(0)).cast("bigint")
+    # Pinned, so that sorting does not read all sales again.
+    return build_sales(pin(priced.where(is_listed))).withColumn("id", F.col("id") + moved)
+
+
 def unpriced_sale_rows(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """Usable sales whose ISBN has no price-list row (a NULL price still lists)."""
     return usable_sales.join(staged_prices.select("isbn"), "isbn", "left_anti").select(

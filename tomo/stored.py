@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomo.plans import reports, sales
+from tomo.plans import commerce, reports, sales
 from tomo.sources import TableStore
 
 
@@ -68,6 +68,9 @@ class StoredBookstore:
     def sales(self) -> DataFrame:
         return self._scan("sales")
 
+    def sales_of(self, invoices: list[int]) -> DataFrame:
+        return commerce.invoice_lookup(self.sales, invoices)
+
     # Stored sales are priced already, and hold the feed's and the baskets' sales too.
     @property
     def usable_sales(self) -> DataFrame:
