@@ -13,7 +13,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tomo.plans import campaigns, commerce, together
+from tomo.plans import campaigns, catalog, commerce, sales, together
 
 SALES = "invoiceid long, user_id long, isbn string, price decimal(12,2), sale_date date"
 FIRST = dt.date(2019, 1, 1)
@@ -104,6 +104,19 @@ def test_campaigns_equal_plain_counts(spark):
     assert {r.campaign_id: (r.units, r.revenue, r.units_before) for r in found.collect()} == expected
 
 
+def test_sales_by_day_equal_those_of_priced_sales(spark):
+    """Made-up sales, counted before pricing: listed twice, without a price, and not listed."""
+    day = [FIRST, FIRST + dt.timedelta(1), None]
+    usable = spark.createDataFrame([(i, None, f"0{i % 5}", day[i % 3]) for i in range(100)],
+                                   "invoiceid long, user_id long, isbn string, sale_date date")
+    prices = spark.sql("""select isbn, cast(price as decimal(12,2)) price from values
+        ('00', 1.25), ('01', 2), ('01', null), ('02', null), ('03', 3), ('03', 4) as t(isbn, price)""")
+    priced = sales.priced_sales(usable, prices).where("sale_date is not null").groupBy("isbn", "sale_date").agg(
+        F.count(F.lit(1)), F.count("price"), F.sum("price"))
+    found = sales.sales_by_day(usable, catalog.price_groups(prices)).collect()
+    assert sorted(map(tuple, found)) == sorted(map(tuple, priced.collect())) and len(found) == 8
+
+
 def test_valid_discounts_equal_plain_lookup(spark):
     """Made-up periods of one day to a thousand years, open, reversed and store-wide."""
     rng = random.Random(3)

@@ -144,6 +144,11 @@ class Bookstore:
         priced = sales.priced_sales(self.usable_sales_keyed, self.staged_prices)
         return sales.build_sales_of(invoices, priced, self.usable_sales, self.prices_by_isbn)
 
+    @cached_property
+    def sales_by_day(self) -> DataFrame:
+        """Copies and revenue per ISBN and day of the loaded sales."""
+        return sales.sales_by_day(self.usable_sales, self.prices_by_isbn)
+
     @cached_property
     def sales_extent(self) -> tuple[int, int]:
         """(greatest invoice number, greatest id) of the loaded sales; ids run

@@ -629,7 +629,7 @@ def user_suggestions(spark: SparkSession, root: str, top: int = DEFAULT_TOP) ->
 def campaign_results(spark: SparkSession, root: str) -> DataFrame:
     """What every campaign's editions sold while it ran and just before."""
     s = _store(spark, root)
-    return campaigns.campaign_results(s.raw.discount_requests, s.edition_facts, s.priced_sales)
+    return campaigns.results_by_day(s.raw.discount_requests, s.edition_facts, s.sales_by_day)
 
 
 def user_spend_by_month(spark: SparkSession, root: str) -> DataFrame:

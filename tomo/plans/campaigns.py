@@ -2,7 +2,8 @@
 
 Campaigns may cover the whole store or have no first or last day. Sales are summed per edition
 and day, and each campaign reads running totals at the ends of its periods, so no sale is ever
-joined to the days or campaigns that cover it, however long they run.
+joined to the days or campaigns that cover it, however long they run. Totals of single
+editions are only kept for those that some campaign lists.
 """
 
 from __future__ import annotations
@@ -22,12 +23,18 @@ def _day(column: str):
 
 
 def campaign_results(campaigns: DataFrame, editions: DataFrame, sales: DataFrame) -> DataFrame:
+    """``results_by_day`` over single sales."""
+    return results_by_day(campaigns, editions, sales.where("sale_date is not null").groupBy("isbn", "sale_date").agg(
+        F.count(F.lit(1)).alias("units"), F.count("price").alias("priced"), F.sum("price").alias("revenue")))
+
+
+def results_by_day(campaigns: DataFrame, editions: DataFrame, daily: DataFrame) -> DataFrame:
     """``(campaign_id, units, revenue, units_before)`` for every campaign. An empty list of ISBNs
-    covers all editions; a date that cannot be read sets no limit."""
+    covers all editions; a date that cannot be read sets no limit. ``daily`` has the sales of each
+    ISBN and day: ``(isbn, sale_date, units, priced, revenue)``."""
     known = editions.select("isbn").distinct()
-    per_day = sales.where("sale_date is not null").groupBy("isbn", _day("sale_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("units"), F.count("price").alias("priced"),
-        F.sum("price").cast(TOTAL).alias("revenue")).join(known, "isbn", "left_semi")
+    per_day = daily.select("isbn", _day("sale_date").alias("day"), "units", "priced",
+                           F.col("revenue").cast(TOTAL).alias("revenue")).join(known, "isbn", "left_semi")
     all_editions = per_day.groupBy(F.lit(WHOLE_STORE).alias("isbn"), "day").agg(
         F.sum("units").alias("units"), F.sum("priced").alias("priced"), F.sum("revenue").cast(TOTAL).alias("revenue"))
 
@@ -45,7 +52,8 @@ def campaign_results(campaigns: DataFrame, editions: DataFrame, sales: DataFrame
         "campaign_id", "isbn", "end.*")
 
     until = Window.partitionBy("isbn").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = per_day.unionByName(all_editions).unionByName(points, allowMissingColumns=True).select(
+    of_listed = per_day.join(listed.select("isbn").distinct(), "isbn", "left_semi")
+    totals = of_listed.unionByName(all_editions).unionByName(points, allowMissingColumns=True).select(
         "campaign_id", "during", "before", *[F.coalesce(F.sum(c).over(until), F.lit(0)).cast(TOTAL).alias(c)
                                              for c in ("units", "priced", "revenue")])
     sums = totals.where("campaign_id is not null").groupBy("campaign_id").agg(

@@ -91,11 +91,12 @@ def build_relations(pairs: DataFrame) -> DataFrame:
 
 
 def price_groups(staged_prices: DataFrame) -> DataFrame:
-    """Per listed ISBN: the least non-null price, the number of listings and the exact sum
-    of their prices."""
+    """Per listed ISBN: the least non-null price, the number of listings, of those with a
+    price, and the exact sum of their prices."""
     return staged_prices.groupBy("isbn").agg(
         F.min("price").alias("price"),
         F.count(F.lit(1)).alias("listings"),
+        F.count("price").alias("priced_listings"),
         F.sum("price").alias("price_sum"))
 
 

@@ -155,6 +155,17 @@ def isbn_sales(usable_sales: DataFrame, prices_by_isbn: DataFrame) -> DataFrame:
                          F.col("_revenue").alias("revenue"))
 
 
+def sales_by_day(usable_sales: DataFrame, prices_by_isbn: DataFrame) -> DataFrame:
+    """Per ISBN and day of the loaded sales: ``(isbn, sale_date, units, priced, revenue)``,
+    ``priced`` being the copies that have a price. Sales without a date are left out."""
+    counts = usable_sales.where("sale_date is not null").groupBy("isbn", "sale_date").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return counts.join(prices_by_isbn.select("isbn", "listings", "priced_listings", "price_sum"), "isbn").select(
+        "isbn", "sale_date", (F.col("_n") * F.col("listings")).alias("units"),
+        (F.col("_n") * F.col("priced_listings")).alias("priced"),
+        (F.col("price_sum") * F.col("_n")).cast(REVENUE).alias("revenue"))
+
+
 def registered_sales_before_pricing(usable_sales: DataFrame,
                                     prices_by_isbn: DataFrame) -> DataFrame:
     """``registered_sales`` of the loaded sales, from copy counts per ISBN."""
