@@ -176,6 +176,12 @@ def test_a_short_invoice_list_sorts_only_its_own_sales(spark, monkeypatch):
     assert most == [len(every)]
 
 
+def test_ratings_are_resolved_once(spark, root):
+    """Storing the accepted and the refused ones does not build the books again."""
+    for ratings_table in Bookstore.from_folder(spark, root).rating_intake:
+        assert "Join" not in plan_text(ratings_table)
+
+
 def test_write_jobs_keep_their_rows_and_refusals_in_the_store(spark, root, tmp_path):
     out = str(tmp_path / "store")
     first = spark_rows(jobs.discount_campaigns(spark, root, out_root=out))

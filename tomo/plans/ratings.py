@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tomo.functions import leading_int
 from tomo.operators import cluster_by_key
+from tomo.session import pin
 
 MIN_SCORE, MAX_SCORE = 1, 100
 # Rows of matches that one task makes, as long as there are no more tasks than MOST_TASKS.
@@ -45,7 +46,9 @@ def rating_intake(requests: DataFrame, books: DataFrame,
     book title exactly, and the least-id such book needs an edition (its least
     ISBN is recorded). Rating a title again adds another row.
     """
-    resolved = _resolved(requests, books, editions)
+    # Accepted and refused ratings are stored one after the other, and the accepted ones are
+    # sorted, which reads them twice.
+    resolved = pin(_resolved(requests, books, editions))
     accepted = resolved.where(F.col("reason").isNull()).select(
         F.col("req_id").alias("seq"), "isbn", "title", F.col("score").cast("int"), "book_id")
     return accepted, rejects_of(resolved)
