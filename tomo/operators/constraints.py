@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,22 @@ def _count(df: DataFrame, rule: Rule) -> DataFrame:
                      F.col("violations").cast("bigint"))
 
 
+def _all_differ(df: DataFrame, column: str) -> bool:
+    """Whether a whole-number column has no NULL and no value twice. Every 64 neighbouring numbers
+    share one row with a bit for each, so that consecutive ids are told apart inside each task
+    and hardly any row is moved."""
+    key = F.col(column)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    groups = df.groupBy(F.shiftright(key, 6).alias("k")).agg(F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("seen"))
+    repeated = F.col("k").isNull() | (F.col("n") > F.bit_count("seen"))
+    return not groups.agg(F.count_if(repeated)).first()[0]
+
+
 def _primary_key(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
-    key = F.col(rule.column)
-    groups = tables[rule.table].groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    df, key = tables[rule.table], F.col(rule.column)
+    if isinstance(df.schema[rule.column].dataType, T.LongType) and _all_differ(df, rule.column):
+        return _count(df.sparkSession.createDataFrame([(0,)], "violations bigint"), rule)
+    groups = df.groupBy(key.alias("k")).agg(F.count(F.lit(1)).alias("n"))
     bad = F.when(F.col("k").isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)
     return _count(groups.agg(F.coalesce(F.sum(bad), F.lit(0)).alias("violations")), rule)
 
