@@ -236,8 +236,9 @@ class Bookstore:
         return self.rating_intake[0]
 
     # -- the whole store -----------------------------------------------------
-    def store_tables(self) -> dict[str, DataFrame]:
-        """The eight tables of a nightly load, in their declared schemas."""
+    def store_tables(self, sold: DataFrame | None = None) -> dict[str, DataFrame]:
+        """The eight tables of a nightly load, in their declared schemas. Expenses are added up
+        from ``sold``, the priced sales, if they are at hand."""
         payment = self.spark.createDataFrame(sales.PAYMENT_METHODS,
                                              STORE_SCHEMAS["payment_methods"])
         discounts = self.spark.createDataFrame([], STORE_SCHEMAS["discounts"])
@@ -246,7 +247,8 @@ class Bookstore:
             "editions": self.editions,
             "authors": self.authors,
             "relations": self.relations,
-            "users": self.loaded_users,
+            "users": self.loaded_users if sold is None else sales.refresh_user_expenses(
+                self.users, sales.user_expenses(sold)),
             "payment_methods": payment,
             "sales": self.sales,
             "discounts": discounts,

@@ -15,6 +15,7 @@ from tomo.operators import ConstraintRule as R
 from tomo.operators import check_constraints
 from tomo.plans import staging
 from tomo.plans.daily import APPLIED, DAY_TABLES
+from tomo.schemas import STORE_SCHEMAS
 from tomo.sources import TableStore
 
 # Declared keys, foreign keys, required columns and length limits of the store.
@@ -62,11 +63,11 @@ def load_store(bookstore, out_root: str, strict: bool = False) -> tuple[DataFram
     """
     spark: SparkSession = bookstore.spark
     store = TableStore(spark, out_root)
-    paths = {}
-    for name, df in bookstore.store_tables().items():
-        path = store.new_snapshot_path(name)
-        df.write.parquet(path)
-        paths[name] = path
+    paths = {"sales": store.write_unpublished("sales", bookstore.sales.to(STORE_SCHEMAS["sales"]))}
+    # The stored sales have their prices, so expenses need no second reading of the delivery.
+    for name, df in bookstore.store_tables(sold=spark.read.parquet(paths["sales"])).items():
+        if name not in paths:
+            paths[name] = store.write_unpublished(name, df)
     written = {name: spark.read.parquet(path) for name, path in paths.items()}
     report = store_constraints(written, strict=strict)
     report = spark.createDataFrame(report.collect(), report.schema)
