@@ -10,6 +10,15 @@ from tomo.plans import load
 from tomo.sources import TableStore
 
 
+def test_numbered_sales_tell_their_extent(spark):
+    root = write_edge_store(spark)
+    expected = Bookstore.from_folder(spark, root).sales_extent
+    store = Bookstore.from_folder(spark, root)
+    assert store.sales.count() == expected[1]
+    store.usable_sales = None
+    assert store.sales_extent == expected
+
+
 def test_load_takes_expenses_from_the_stored_sales(spark):
     root = write_edge_store(spark)
     expected = sorted(map(str, Bookstore.from_folder(spark, root).loaded_users.collect()))

@@ -152,7 +152,10 @@ class Bookstore:
     @cached_property
     def sales_extent(self) -> tuple[int, int]:
         """(greatest invoice number, greatest id) of the loaded sales; ids run
-        1..N, so the greatest id is the row count."""
+        1..N, so the greatest id is the row count. Sales that are numbered already
+        are not read from the delivery again."""
+        if "sales" in vars(self):
+            return sales.max_invoice_and_id(self.sales)
         per_isbn = (self.usable_sales.groupBy("isbn")
                     .agg(F.count(F.lit(1)).alias("_n"), F.max("invoiceid").alias("_inv"))
                     .join(self.prices_by_isbn.select("isbn", "listings"), "isbn"))
