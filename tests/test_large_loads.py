@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 
 from tests.edge_store import write_edge_store
+from tests.test_plans import plan_text
 from tomo.bookstore import Bookstore
-from tomo.plans import load
+from tomo.plans import load, reports, sales
 from tomo.sources import TableStore
 
 
@@ -27,3 +28,17 @@ def test_load_takes_expenses_from_the_stored_sales(spark):
     out = tempfile.mkdtemp(prefix="tomo-load-")
     load.load_store(store, out)
     assert sorted(map(str, TableStore(spark, out).scan_table("users").collect())) == expected
+
+
+def test_sales_are_not_sorted_to_find_prices_in_a_long_list(spark, monkeypatch):
+    root = write_edge_store(spark)
+    expected = sorted(map(str, reports.monthly_sales(Bookstore.from_folder(spark, root).priced_sales).collect()))
+    monkeypatch.setattr(sales, "SHORT_PRICE_LIST", 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        months = reports.monthly_sales(Bookstore.from_folder(spark, root).priced_sales)
+        assert "SortMergeJoin" not in plan_text(months)
+        assert sorted(map(str, months.collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -46,6 +46,10 @@ class Bookstore:
     def staged_prices(self) -> DataFrame:
         return staging.stage_price_rows(self.raw.price_rows)
 
+    @cached_property
+    def price_lookup(self) -> DataFrame:
+        return sales.price_lookup(self.staged_prices)
+
     @cached_property
     def usable_sales(self) -> DataFrame:
         return staging.usable_sale_rows(self.raw.sale_rows)
@@ -104,7 +108,7 @@ class Bookstore:
     @cached_property
     def priced_sales(self) -> DataFrame:
         """The loaded sales without ids, for reports that only aggregate."""
-        return sales.priced_sales(self.usable_sales, self.staged_prices)
+        return sales.priced_sales(self.usable_sales, self.price_lookup)
 
     @cached_property
     def prices_by_isbn(self) -> DataFrame:
@@ -134,14 +138,14 @@ class Bookstore:
     @cached_property
     def sales(self) -> DataFrame:
         """The loaded sales with consecutive ids."""
-        return sales.build_sales(sales.priced_sales(self.usable_sales_keyed, self.staged_prices))
+        return sales.build_sales(sales.priced_sales(self.usable_sales_keyed, self.price_lookup))
 
     def sales_of(self, invoices: list[int]) -> DataFrame:
         """The loaded sales of the listed invoices, with their ids. A short list does not need
         the whole table numbered."""
         if len(set(invoices)) > SHORT_LIST:
             return commerce.invoice_lookup(self.sales, invoices)
-        priced = sales.priced_sales(self.usable_sales_keyed, self.staged_prices)
+        priced = sales.priced_sales(self.usable_sales_keyed, self.price_lookup)
         return sales.build_sales_of(invoices, priced, self.usable_sales, self.prices_by_isbn)
 
     @cached_property

@@ -21,11 +21,20 @@ from tomo.sources.raw import ROW_KEY
 
 # Ordering of the sales ids; equal rows are interchangeable.
 SALES_ID_ORDER = ["invoiceid", "user_id", "isbn", "sale_date", "price"]
+# Listings up to which Spark chooses how to join sales to the price list.
+SHORT_PRICE_LIST = 1_000_000
 DEFAULT_PAYMENT_METHOD = 0
 # Seeded payment methods of the store.
 PAYMENT_METHODS = [(0, "Credit Card"), (1, "Cash"), (2, "Bitcoin")]
 
 
+def price_lookup(staged_prices: DataFrame) -> DataFrame:
+    """The price list for joining sales to it. One too long to be broadcast is hashed in parts, so
+    that the sales, which are far more, need not be sorted by ISBN."""
+    long = staged_prices.count() > SHORT_PRICE_LIST
+    return staged_prices.hint("shuffle_hash") if long else staged_prices
+
+
 def priced_sales(usable_sales: DataFrame, staged_prices: DataFrame) -> DataFrame:
     """Every usable raw sale paired with each price-list row of its ISBN.
 
