@@ -13,6 +13,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_plans import plan_text
 from tomo.plans import campaigns, catalog, commerce, sales, together
 
 SALES = "invoiceid long, user_id long, isbn string, price decimal(12,2), sale_date date"
@@ -35,6 +36,13 @@ def ranked(scores: dict, top: int = 10) -> list:
     return sorted(scores.items(), key=lambda item: (-item[1], item[0]))[:top]
 
 
+def test_only_editions_are_joined_to_find_pairs(spark):
+    """How many editions an invoice has is counted beside them, not looked up."""
+    bought = spark.createDataFrame(sales_rows(1), SALES).select("invoiceid", "isbn").distinct()
+    joins = re.findall(r"^\(\d+\) \w+Join", plan_text(together.pair_counts(bought)), re.MULTILINE)
+    assert len(joins) == 1
+
+
 @pytest.mark.parametrize("at_once", [4, 500])
 def test_pairs_equal_plain_counts(spark, monkeypatch, at_once):
     """With few editions at once, the large invoice is dealt out over several tasks."""

@@ -26,9 +26,9 @@ def _pairs(bought: DataFrame, *facts: str) -> DataFrame:
     """``(isbn, other_isbn, invoices)`` for every two editions on a common invoice, the lesser ISBN
     first. ``bought`` holds distinct ``(invoiceid, isbn)`` and columns ``facts`` about the edition,
     which come along as themselves and as ``other_...``."""
-    parts = bought.groupBy("invoiceid").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "invoiceid", F.ceil(F.col("n") / EDITIONS_AT_ONCE).alias("parts"))
-    items = bought.join(parts, "invoiceid")
+    on_invoice = F.count(F.lit(1)).over(Window.partitionBy("invoiceid"))
+    items = bought.withColumn("size", on_invoice).where("size > 1").withColumn(
+        "parts", F.ceil(F.col("size") / EDITIONS_AT_ONCE))
     one = items.select("invoiceid", "isbn", *facts, F.pmod(F.xxhash64("isbn"), "parts").alias("part"))
     all_others = items.select("invoiceid", *[F.col(c).alias(f"other_{c}") for c in ("isbn", *facts)],
                               F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
